@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import from_matrix, to_matrix
 from reelrank.operators.joins import lookup
-from reelrank.runtime import materialise
+from reelrank.runtime import checkpointed, materialise
 
 ITERATIONS = 5
 SEED = 42
@@ -143,7 +143,7 @@ class _Blocks:
         sent = lookup(self.needs, fixed.select(F.col(self.other).alias("needed"), "features"), ["needed"])
         sent = sent.repartitionById(self.n_blocks, "to_block")
         schema = f"id bigint, n_ratings bigint, features {vector_type}, part bigint, equations array<double>"
-        results = materialise(
+        results = checkpointed(
             self.rows.groupBy("block")
             .cogroup(sent.groupBy("to_block"))
             .applyInArrow(lambda rows, vectors: _solve_block(rows, vectors, settings), schema)
@@ -151,7 +151,7 @@ class _Blocks:
         solved = results.where(F.col("part").isNull()).select("id", "n_ratings", "features")
         if self.most_parts > 1:
             joined = _join_parts(results.where(F.col("part").isNotNull()).drop("features"), self.most_parts, settings)
-            solved = solved.unionByName(materialise(joined.withColumn("features", joined.features.cast(vector_type))))
+            solved = solved.unionByName(checkpointed(joined.withColumn("features", joined.features.cast(vector_type))))
         return solved.withColumnRenamed("id", self.own)
 
 

@@ -9,6 +9,7 @@ from reelrank.operators.joins import lookup
 from reelrank.operators.ranking import unnest
 from reelrank.operators.ratings import latest_scores
 from reelrank.operators.vector_search import VectorSearch, find_matches
+from reelrank.runtime import spread
 
 USER_LIST_LENGTH = 20
 SIMILAR_ABOVE = 0.6
@@ -18,7 +19,7 @@ def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "left") -> Dat
     """Add ``user_vector`` and ``movie_vector`` to rows with ``uid`` and ``mid``."""
     users = model.users.select("uid", F.col("features").alias("user_vector"))
     movies = model.movies.select("mid", F.col("features").alias("movie_vector"))
-    return lookup(lookup(pairs, users, ["uid"], how), movies, ["mid"], how)
+    return lookup(lookup(spread(pairs), users, ["uid"], how), movies, ["mid"], how)
 
 
 def predict(pairs: DataFrame, model: FactorModel, keep_unknown: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.accounts import calls_to
 from reelrank.operators.catalog import search_documents
 from reelrank.operators.joins import adjust_totals, matching
-from reelrank.operators.search import more_like_this
+from reelrank.operators.search import full_text, fuzzy_genres, more_like_this
 from reelrank.operators.text_index import TextIndex, catalogue_postings, field_statistics, term_statistics
 from reelrank.runtime import run_together
 from reelrank.sources import tables
@@ -68,6 +68,16 @@ def refresh_index(store: Warehouse, requests: DataFrame) -> None:
     )
 
 
+def answer_text_searches(store: Warehouse, requests: DataFrame) -> DataFrame:
+    """Answer each ``search`` request from the stored index."""
+    return full_text(calls_to(requests, "search"), read_index(store))
+
+
+def answer_genre_searches(store: Warehouse, requests: DataFrame) -> DataFrame:
+    """Answer each ``genres`` request from the stored index."""
+    return fuzzy_genres(calls_to(requests, "genres"), read_index(store))
+
+
 def publish_alike_lists(store: Warehouse, k: int) -> None:
     """Replace each movie's list of the ``k`` movies that best share its telling words, cast and tags."""
     store.replace(tables.ALIKE_LISTS, more_like_this(read_index(store), k))

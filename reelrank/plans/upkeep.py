@@ -14,7 +14,7 @@ from reelrank.operators.parsing import accepted, rating_log_lines, refused
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.realtime import advance_queues
 from reelrank.plans.search import refresh_documents
-from reelrank.runtime import run_together
+from reelrank.runtime import materialise, run_together
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
 
@@ -112,4 +112,4 @@ def delete_users(store: Warehouse, requests: DataFrame) -> None:
 def _begin(store: Warehouse, job: str, requests: DataFrame, *endpoints: str) -> tuple[Warehouse, DataFrame]:
     """The job's step for these requests, and the requests checked against the accounts."""
     step = store.step_for(job, calls_to(requests, *endpoints))
-    return step, accounts.check_requests(requests, step.before(tables.ACCOUNTS), *endpoints)
+    return step, materialise(accounts.check_requests(requests, step.before(tables.ACCOUNTS), *endpoints))

@@ -17,6 +17,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lists and texts are exploded after a shuffle, so even a small partition can be a task's worth of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording a call site per column makes plans five times slower to build, in every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -52,6 +57,20 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a reliable checkpoint. For wide vectors that is much faster than a table."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of rows that come from fewer files than there are cores, ahead of costly work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -7,15 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reelrank.runtime import SESSION_SETTINGS
 from reelrank.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import awkward_rows, write_tables
+from tests.brute_force import table_rows
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.ui.enabled": "false",
+        **SESSION_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
@@ -34,6 +35,32 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in awkward_rows()})
+
+
+@pytest.fixture(scope="session")
+def delivery(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The smallest sample delivery as three text files."""
+    folder, paths = tmp_path_factory.mktemp("delivery"), {}
+    for kind in ("movie", "rating", "tag"):
+        lines = table_rows(data_root / "sf0.001", f"{kind}_lines", "line")
+        (folder / kind).write_text("".join(f"{line}\n" for (line,) in lines), encoding="utf-8")
+        paths[f"{kind}s"] = str(folder / kind)
+    return paths
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -18,11 +18,15 @@ def at(seconds: float) -> datetime:
     return datetime.fromtimestamp(seconds, UTC)
 
 
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows as an Arrow table with a Spark schema. Columns that a row leaves out at its end are null."""
+    struct = StructType.fromDDL(schema)
+    return pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A small DataFrame. Going through Arrow spares each use of it a Python worker."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
