@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
 from reelrank.operators.als import SEED, FactorModel, fold_in
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, salted_lookup
 from reelrank.operators.ranking import unnest
 from reelrank.operators.ratings import latest_scores
 from reelrank.operators.vector_search import VectorSearch, find_matches
@@ -19,7 +19,8 @@ def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "left") -> Dat
     """Add ``user_vector`` and ``movie_vector`` to rows with ``uid`` and ``mid``."""
     users = model.users.select("uid", F.col("features").alias("user_vector"))
     movies = model.movies.select("mid", F.col("features").alias("movie_vector"))
-    return lookup(lookup(spread(pairs), users, ["uid"], how), movies, ["mid"], how)
+    with_user = salted_lookup(spread(pairs), users, "uid", how, census=pairs)
+    return salted_lookup(with_user, movies, "mid", how, census=pairs)
 
 
 def predict(pairs: DataFrame, model: FactorModel, keep_unknown: bool = True) -> DataFrame:

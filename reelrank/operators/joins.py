@@ -1,11 +1,18 @@
 """Joins and running totals that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.runtime import materialise, will_be_broadcast
+
+# A key with fewer rows is never worth splitting.
+MIN_HOT_ROWS = 10_000
+_CENSUS_ROWS = 1_000_000
+MAX_LISTED_IDS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to ``table``.
@@ -20,16 +27,64 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_route")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", census: DataFrame | None = None
+) -> DataFrame:
+    """:func:`lookup` by an integer key, for when each matched row then takes real work.
+
+    Adaptive execution judges skew by a task's input bytes, and cannot see that every row
+    will be multiplied with a vector or exploded into a list. So unless the table is small
+    enough to broadcast, the hot keys are counted first, in ``census`` if that is cheaper to
+    read than ``rows``. Each is spread over as many tasks as its share of the rows deserves.
+    """
+    salts_of = {} if will_be_broadcast(table) else _hot_keys(rows if census is None else census, key)
+    if not salts_of:
+        return lookup(rows, table, [key], how)
+    wanted = F.map_from_arrays(F.lit(list(salts_of)).cast("array<bigint>"), F.lit(list(salts_of.values())))
+    salts = F.when(F.col(key).isin(*salts_of), wanted[F.col(key)]).otherwise(1)
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. A null matches nothing."""
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def keys_in(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """:func:`matching` as a filter that can be applied to several tables."""
+    return partial(matching, wanted=wanted, keys=keys)
+
+
+def ids_in(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """:func:`keys_in` for one integer key, which for a small batch becomes a plain ``IN`` list.
+
+    That needs no join, and reaches the file reader, which skips the pages of a sorted table that lack the ids.
+    """
+    ids = wanted.select(key).dropna().distinct().take(MAX_LISTED_IDS + 1)
+    if not 0 < len(ids) <= MAX_LISTED_IDS:
+        return keys_in(wanted, [key])
+    is_wanted = F.expr(f"{key} IN ({', '.join(f'{value}L' for (value,) in ids)})")
+    return lambda rows: rows.where(is_wanted)
+
+
 def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``. A null matches nothing."""
     return lookup(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
+def number_distinct(rows: DataFrame, column: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Number the distinct values of a column, so that work on a value is done once for all its copies.
+
+    Returns the rows with the number ``name`` in the place of the column, and the table of
+    values with their number and their count of ``copies``.
+    """
+    values = rows.groupBy(column).agg(F.count("*").alias("copies"))
+    values = materialise(values.withColumn(name, F.monotonically_increasing_id()))
+    return lookup(rows, values.drop("copies"), [column]).drop(column), values
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -38,14 +93,22 @@ def stack(*parts: DataFrame) -> DataFrame:
 def adjust_totals(
     totals: DataFrame, keys: Sequence[str], added: DataFrame, removed: DataFrame | None = None
 ) -> DataFrame:
-    """The new totals of just those keys that ``added`` or ``removed`` mention.
-
-    Every column of ``added`` other than the keys is a measure. The rest of ``totals`` is
-    scanned but not shuffled as long as the changes are few.
-    """
+    """``totals`` plus ``added`` minus ``removed``, per key. Every other column of ``added`` is a measure."""
     measures = [name for name in added.columns if name not in keys]
-    changes = added
+    parts = [totals.select(*keys, *measures), added]
     if removed is not None:
-        changes = stack(added, removed.select(*keys, *((-F.col(name)).alias(name) for name in measures)))
-    before = matching(totals.select(*keys, *measures), changes, keys)
-    return stack(before, changes).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+        parts.append(removed.select(*keys, *((-F.col(name)).alias(name) for name in measures)))
+    return stack(*parts).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """How many of the work's equal pieces each key fills, for the keys that fill more than one."""
+    n_pieces, keys = 16 * rows.sparkSession.sparkContext.defaultParallelism, rows.select(key)
+    n_rows = keys.count()
+    if n_rows < MIN_HOT_ROWS:
+        return {}
+    fraction = min(1.0, _CENSUS_ROWS / n_rows)
+    sizes = keys.dropna().sample(fraction, seed=0).groupBy(key).agg((F.count("*") / fraction).alias("size"))
+    # Fewer than n_pieces keys can each fill more than one piece, which bounds what is collected.
+    hot = sizes.where(F.col("size") > max(n_rows / n_pieces, MIN_HOT_ROWS))
+    return dict(hot.select(key, F.ceil(F.col("size") * n_pieces / n_rows)).collect())

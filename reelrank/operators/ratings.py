@@ -42,11 +42,6 @@ def merge_ratings(stored: DataFrame, events: DataFrame | None = None) -> DataFra
     return merged.select(*PAIR, "last.score", "first.ts", "first.first_seq", "last.last_seq")
 
 
-def merge_touched(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """:func:`merge_ratings` for only the pairs that have an event."""
-    return merge_ratings(matching(stored, events, PAIR), events)
-
-
 def with_outcome(merged: DataFrame) -> DataFrame:
     """Tell for merged rows whether events ``inserted`` or ``updated`` them, or they were ``kept``."""
     touched = F.when(F.col("first_seq").isNull(), "updated").otherwise("inserted")

@@ -90,10 +90,11 @@ def route(queries: DataFrame, cells: Cells, unit: bool, probes: int | None) -> D
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, vectors in _chunks(batches, unit):
-            ceiling = vectors @ centres.T + np.outer(np.linalg.norm(vectors, axis=1), radii)
+            promise = vectors @ centres.T
+            ceiling = promise + np.outer(np.linalg.norm(vectors, axis=1), radii)
             wanted = ceiling >= batch["floor"].to_numpy()[:, None] - TIE_MARGIN
             if probes is not None:
-                wanted &= cell_ranks(vectors, centres) < probes
+                wanted &= promise >= np.partition(promise, -probes, axis=1)[:, [-probes]]
             offsets = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))]).astype(np.int32)
             chosen = pa.ListArray.from_arrays(offsets, np.nonzero(wanted)[1].astype(np.int32))
             yield batch.append_column("cells", chosen)

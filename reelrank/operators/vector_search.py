@@ -11,7 +11,7 @@ the cells per query, to the number that reaches the wanted recall on a sample of
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +28,10 @@ from reelrank.runtime import materialise
 
 _LISTS_SCHEMA = "qid bigint, recs array<struct<mid:bigint,score:double>>"
 _TILE_QUERIES = 16_384
-_TILE_MATCHES = 4_000_000
+# A task scores about this many pairs, unless each core would then get more than _MAX_WAVES tasks.
 _TASK_PAIRS = 2**30
+_MAX_WAVES = 64
+# The scores that a task holds at one time.
 _CHUNK_PAIRS = 2**19
 _CALIBRATION_QUERIES = 1024
 
@@ -136,11 +138,11 @@ def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden:
     for cell, count in visits.groupBy("cell").count().collect():
         visitors[cell] = count
     cores = routed.sparkSession.sparkContext.defaultParallelism
-    longest_list = np.clip(cells.sizes, 1, min(search.k or search.shard_size, search.shard_size))
-    block_size = np.clip(_TILE_MATCHES // longest_list, 1, min(_TILE_QUERIES, visitors.sum() // cores + 1))
+    block_size = min(_TILE_QUERIES, visitors.sum() // cores + 1)
     n_blocks, n_shards = -(-visitors // block_size), -(-cells.sizes // search.shard_size)
     n_tiles = n_blocks * n_shards
-    n_tasks = int(max(1, min(n_tiles.sum(), max(cores, visitors @ cells.sizes.astype(float) / _TASK_PAIRS), 64 * cores)))
+    waves = np.clip(visitors @ cells.sizes.astype(float) // (_TASK_PAIRS * cores), 1, _MAX_WAVES)
+    n_tasks = int(np.clip(n_tiles.sum(), 1, waves * cores))
 
     blocks, shards, first_tile = map(_of_cell, (n_blocks, n_shards, np.cumsum(n_tiles) - n_tiles))
     own_block, own_shard = F.pmod(F.xxhash64("qid"), blocks), F.pmod(F.xxhash64("mid"), shards)
@@ -150,53 +152,54 @@ def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden:
         tile = first_tile + F.col("block") * shards + F.col("shard")
         return placed.withColumn("tile", tile).drop("cell", "block", "shard")
 
-    query_side = in_tiles(visits, own_block, F.explode(F.sequence(F.lit(0), shards - 1)))
-    movie_side = in_tiles(cells.members, F.explode(F.sequence(F.lit(0), blocks - 1)), own_shard)
+    parts = [
+        in_tiles(visits, own_block, F.explode(F.sequence(F.lit(0), shards - 1))),
+        in_tiles(cells.members, F.explode(F.sequence(F.lit(0), blocks - 1)), own_shard),
+    ]
     if hidden is not None:
-        located = lookup(hidden, cells.members.select("mid", "cell"), ["mid"])
-        movie_side = stack(movie_side, in_tiles(located, own_block, own_shard).withColumnRenamed("qid", "hidden_from"))
-    task = (F.col("tile") % n_tasks).cast("int")
-    # toDF gives each side columns of its own; a cogroup loses those that both sides take from one table.
-    left, right = (
-        side.toDF(*side.columns).withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tile")
-        for side in (query_side, movie_side)
-    )
-    return left.cogroup(right).applyInArrow(lambda block, shard: _score_tile(block, shard, search), _LISTS_SCHEMA)
+        parts.append(in_tiles(lookup(hidden, cells.members.select("mid", "cell"), ["mid"]), own_block, own_shard))
+
+    def score(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _score_tile(pa.Table.from_batches(tile), search)
+
+    # Tiles are dealt to tasks in turn; hashing so few keys would leave some tasks with several and others idle.
+    dealt = stack(*parts).withColumn("task", (F.col("tile") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "tile").applyInArrow(score, _LISTS_SCHEMA)
 
 
 def _of_cell(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})[cell]")
 
 
-def _score_tile(block: pa.Table, shard: pa.Table, search: VectorSearch) -> pa.Table:
-    block, movies = block.sort_by("qid"), shard.filter(shard["features"].is_valid()).sort_by("mid")
-    qids, mids = block["qid"].to_numpy(), movies["mid"].to_numpy()
-    found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))]
-    if len(qids) and len(mids):
-        left, right = points(block["features"], search.cosine), points(movies["features"], search.cosine)
-        floors = block["floor"].to_numpy()
-        barred_rows, barred_columns = _barred_pairs(shard, qids, mids, search.cosine)
-        step = max(64, _CHUNK_PAIRS // len(mids))
-        for start in range(0, len(qids), step):
-            scores = left[start : start + step] @ right.T
-            barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
-            scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
-            rows, columns = _winners(scores, floors[start : start + step], search)
-            found.append((rows + start, columns, scores[rows, columns]))
-    rows, columns, scores = map(np.concatenate, zip(*found))
-    lengths = np.bincount(rows, minlength=len(qids))
-    offsets = np.concatenate([[0], np.cumsum(lengths[lengths > 0])]).astype(np.int32)
-    # The last bits of a matrix product depend on its shape, so they are not passed on.
-    entries = pa.StructArray.from_arrays([mids[columns], scores.round(12)], ["mid", "score"])
-    return pa.table({"qid": qids[lengths > 0], "recs": pa.ListArray.from_arrays(offsets, entries)})
-
-
-def _barred_pairs(shard: pa.Table, qids: np.ndarray, mids: np.ndarray, own_id: bool) -> tuple[np.ndarray, np.ndarray]:
+def _score_tile(tile: pa.Table, search: VectorSearch) -> Iterator[pa.RecordBatch]:
+    """Score a tile a few queries at a time. A row is a query, a movie or, if it has both ids, a hidden pair."""
+    queries = tile.select(["qid", "features", "floor"]).drop_null().sort_by("qid")
+    movies = tile.select(["mid", "features"]).drop_null().sort_by("mid")
+    if not queries.num_rows or not movies.num_rows:
+        return
+    qids, mids, floors = queries["qid"].to_numpy(), movies["mid"].to_numpy(), queries["floor"].to_numpy()
+    left, right = points(queries["features"], search.cosine), points(movies["features"], search.cosine)
+    barred_rows, barred_columns = _barred_pairs(tile.select(["qid", "mid"]).drop_null(), qids, mids, search.cosine)
+    step = max(64, _CHUNK_PAIRS // len(mids))
+    buffer = np.empty((min(step, len(qids)), len(mids)))
+    for start in range(0, len(qids), step):
+        chunk = slice(start, start + step)
+        scores = np.matmul(left[chunk], right.T, out=buffer[: len(qids[chunk])])
+        barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
+        scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
+        rows, columns = _winners(scores, floors[chunk], search)
+        offsets = np.flatnonzero(np.diff(rows, prepend=-1, append=step)).astype(np.int32)
+        # The last bits of a matrix product depend on its shape, so they are not passed on.
+        entries = pa.StructArray.from_arrays([mids[columns], scores[rows, columns].round(12)], ["mid", "score"])
+        yield pa.record_batch(
+            {"qid": qids[chunk][rows[offsets[:-1]]], "recs": pa.ListArray.from_arrays(offsets, entries)}
+        )
+
+
+def _barred_pairs(hidden: pa.Table, qids: np.ndarray, mids: np.ndarray, own_id: bool) -> tuple[np.ndarray, np.ndarray]:
     """The matrix positions, in row order, of hidden pairs and, if ``own_id``, of pairs with equal ids."""
-    qid = mid = qids if own_id else qids[:0]
-    if "hidden_from" in shard.column_names:
-        hidden = shard.select(["hidden_from", "mid"]).drop_null()
-        qid, mid = np.append(qid, hidden["hidden_from"].to_numpy()), np.append(mid, hidden["mid"].to_numpy())
+    own = qids if own_id else qids[:0]
+    qid, mid = np.append(own, hidden["qid"].to_numpy()), np.append(own, hidden["mid"].to_numpy())
     present = np.flatnonzero(np.isin(qid, qids) & np.isin(mid, mids))
     present = present[np.argsort(qid[present])]
     return np.searchsorted(qids, qid[present]), np.searchsorted(mids, mid[present])

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.accounts import calls_to
 from reelrank.operators.catalog import search_documents
-from reelrank.operators.joins import adjust_totals, matching
+from reelrank.operators.joins import adjust_totals, keys_in, stack
 from reelrank.operators.search import full_text, fuzzy_genres, more_like_this
 from reelrank.operators.text_index import TextIndex, catalogue_postings, field_statistics, term_statistics
-from reelrank.runtime import run_together
+from reelrank.runtime import materialise, run_together
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
 
@@ -23,8 +23,7 @@ def refresh_documents(store: Warehouse, touched: DataFrame) -> None:
     if not store.version(tables.SEARCH_DOCUMENTS):
         publish_documents(store)
         return
-    movies, tags = (matching(store.read(table), touched, ["mid"]) for table in (tables.MOVIES, tables.MOVIE_TAGS))
-    store.upsert(tables.SEARCH_DOCUMENTS, search_documents(movies, tags))
+    store.upsert(tables.SEARCH_DOCUMENTS, search_documents(*_movies_and_tags(store, touched)))
 
 
 def read_index(store: Warehouse) -> TextIndex:
@@ -52,12 +51,13 @@ def refresh_index(store: Warehouse, requests: DataFrame) -> None:
     changes = calls_to(requests, "newtag", "remove_tag", "remove_movie")
     step = store.step_for("refresh-index", changes)
     touched = changes.select("mid").dropna().distinct()
-    old = matching(step.before(tables.POSTINGS), touched, ["mid"])
-    movies, tags = (matching(step.read(table), touched, ["mid"]) for table in (tables.MOVIES, tables.MOVIE_TAGS))
-    new = step.upsert(tables.POSTINGS, catalogue_postings(movies, tags), remove=touched)
-    terms = adjust_totals(
-        step.before(tables.TERM_STATISTICS), ["term", "field"], term_statistics(new), term_statistics(old)
+    old, new = run_together(
+        store.spark,
+        lambda: materialise(step.before(tables.POSTINGS, only=keys_in(touched, ["mid"]))),
+        lambda: step.upsert(tables.POSTINGS, catalogue_postings(*_movies_and_tags(step, touched)), remove=touched),
     )
+    known = step.before(tables.TERM_STATISTICS, only=keys_in(stack(old, new), ["term", "field"]))
+    terms = adjust_totals(known, ["term", "field"], term_statistics(new), term_statistics(old))
     fields = adjust_totals(
         step.before(tables.FIELD_STATISTICS), ["field"], field_statistics(new), field_statistics(old)
     )
@@ -81,3 +81,7 @@ def answer_genre_searches(store: Warehouse, requests: DataFrame) -> DataFrame:
 def publish_alike_lists(store: Warehouse, k: int) -> None:
     """Replace each movie's list of the ``k`` movies that best share its telling words, cast and tags."""
     store.replace(tables.ALIKE_LISTS, more_like_this(read_index(store), k))
+
+
+def _movies_and_tags(store: Warehouse, touched: DataFrame) -> list[DataFrame]:
+    return [store.read(table, only=keys_in(touched, ["mid"])) for table in (tables.MOVIES, tables.MOVIE_TAGS)]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from reelrank.operators import accounts, ratings
 from reelrank.operators.accounts import calls_to
 from reelrank.operators.catalog import TAG_KEY, tag_rows
-from reelrank.operators.joins import matching, without
+from reelrank.operators.joins import keys_in, without
 from reelrank.operators.parsing import accepted, rating_log_lines, refused
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.realtime import advance_queues
@@ -24,8 +24,8 @@ def submit_ratings(store: Warehouse, requests: DataFrame) -> None:
     step, checked = _begin(store, "submit-ratings", requests, "rate")
     submissions = accepted(checked)
     events = ratings.submitted_events(submissions)
-    stored = matching(step.before(tables.RATINGS), submissions, PAIR)
-    queues = step.before(tables.SUBMISSION_QUEUES, missing_ok=True)
+    stored = step.before(tables.RATINGS, only=keys_in(submissions, PAIR))
+    queues = step.before(tables.SUBMISSION_QUEUES, missing_ok=True, only=keys_in(submissions, ["uid"]))
     run_together(
         store.spark,
         lambda: step.append(tables.REFUSED_REQUESTS, refused(checked)),

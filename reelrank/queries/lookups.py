@@ -7,6 +7,7 @@ from reelrank.operators.catalog import cards
 from reelrank.operators.joins import lookup, matching
 from reelrank.operators.ratings import PAIR, current_ratings
 from reelrank.operators.statistics import movie_averages
+from reelrank.runtime import materialise
 from reelrank.sources import tables
 from reelrank.sources.tables import MOVIE_TEXTS
 from reelrank.sources.warehouse import Warehouse
@@ -39,7 +40,8 @@ def rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rating, if any, that each request to rate a movie or withdraw a rating would change."""
     store = Warehouse.scratch(spark, data_dir)
     asked = lookup(_calls(store, "rate", "remove_rating"), _names(store), ["username"]).select("request_id", *PAIR)
-    return current_ratings(store.read(tables.RATINGS), asked, PAIR).select("request_id", *PAIR, "score", "ts")
+    found = current_ratings(store.read(tables.RATINGS), materialise(asked), PAIR)
+    return found.select("request_id", *PAIR, "score", "ts")
 
 
 def movie_tag_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied model's error and coverage over all ratings."""
     store = Warehouse.scratch(spark, data_dir)
-    return evaluation.error_summary(collaborative.predict(store.read(tables.RATINGS), models.read_model(store)))
+    ratings = store.read(tables.RATINGS).select(*PAIR, "score")
+    return evaluation.error_summary(collaborative.predict(ratings, models.read_model(store)))
 
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

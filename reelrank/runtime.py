@@ -71,6 +71,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's size limit for broadcast joins."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at the same time and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -154,7 +154,9 @@ FIELD_STATISTICS = Table("field_statistics", ("field",), {"field": "string", "n_
 
 # State of the streaming jobs.
 SIMILARITY_SNAPSHOT = Table(
-    "similarity_snapshot", ("mid",), {"mid": "bigint", **_FEATURES, "norm": "double", **_RECS, "is_cut": "boolean"}
+    "similarity_snapshot",
+    ("mid",),
+    {"mid": "bigint", **_FEATURES, "norm": "double", **_RECS, "is_cut": "boolean", "is_crowded": "boolean"},
 )
 RATING_QUEUES = Table("rating_queues", ("uid",), _QUEUE)
 SCORER_QUEUES = Table("scorer_queues", ("uid",), _QUEUE)

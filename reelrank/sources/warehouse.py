@@ -35,6 +35,7 @@ _LABEL = r"[\w.-]*"
 _FOLDER = re.compile(rf"v(\d+)-from(\d+)-[0-9a-f]+-?({_LABEL})")
 
 Job = Callable[["Warehouse"], object]
+KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -94,16 +95,20 @@ class Warehouse:
         live = self._live(self._folders(table))
         return live[0].last if live else 0
 
-    def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
-        """The table's rows. One that is neither written nor given is an error, or empty if ``missing_ok``."""
-        return self._assemble(table, self._folders(table), missing_ok)
+    def read(self, table: Table, missing_ok: bool = False, only: KeyFilter | None = None) -> DataFrame:
+        """The table's rows. One that is neither written nor given is an error, or empty if ``missing_ok``.
 
-    def before(self, table: Table, missing_ok: bool = False) -> DataFrame:
+        ``only`` narrows the rows by key columns before changes are folded in, so that reading
+        a few keys never shuffles the rest of the table.
+        """
+        return self._assemble(table, self._folders(table), missing_ok, only)
+
+    def before(self, table: Table, missing_ok: bool = False, only: KeyFilter | None = None) -> DataFrame:
         """Like :meth:`read`, but without this step's own write and any after it."""
         folders = self._folders(table)
         if own := self._own(folders):
             folders = [folder for folder in folders if folder.last < own.last]
-        return self._assemble(table, folders, missing_ok)
+        return self._assemble(table, folders, missing_ok, only)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -136,15 +141,17 @@ class Warehouse:
         """The folders that make up the table now, newest first. Older ones may be expired."""
         return [folder.path for folder in self._live(self._folders(table))]
 
-    def _assemble(self, table: Table, folders: list[_Folder], missing_ok: bool) -> DataFrame:
+    def _assemble(self, table: Table, folders: list[_Folder], missing_ok: bool, only: KeyFilter | None) -> DataFrame:
         live = self._live(folders)
         changes = [folder for folder in live if folder.first > 0]
         if len(changes) < len(live):
             rows = self._scan(table, live[-1].path)
         else:
             rows = self._given(table, missing_ok or bool(changes))
+        if only:
+            rows = only(rows).select(*table.columns)
         if changes:
-            added, cleared = self._net_effect(table, changes)
+            added, cleared = self._net_effect(table, changes, only)
             if table.key:
                 rows = rows.join(cleared, list(table.key), "left_anti")
             rows = rows.unionByName(added).select(*table.columns)
@@ -184,12 +191,16 @@ class Warehouse:
         rows.write.format(table.format).options(**options).save(path)
         return _Folder(path, last, first, label)
 
-    def _net_effect(self, table: Table, folders: list[_Folder]) -> tuple[DataFrame, DataFrame | None]:
+    def _net_effect(
+        self, table: Table, folders: list[_Folder], only: KeyFilter | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
         """The rows that change folders leave in the table, and the keys whose older rows they remove."""
         paths = [folder.path for folder in folders]
         if not table.key:
             return self._scan(table, paths), None
         changes = self.spark.read.load(paths, table.format, f"{table.schema}, _change string, _version bigint")
+        if only:
+            changes = only(changes)
         key = list(table.key)
         added = changes.where(F.col("_change") != _DROP)
         cleared = changes.where(F.col("_change") != _ADD)

@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.times import utc_day, utc_yearmonth
 from reelrank.operators.collaborative import predict
-from reelrank.operators.joins import adjust_totals, matching, stack
+from reelrank.operators.joins import adjust_totals, keys_in, stack
 from reelrank.operators.ratings import PAIR, latest_scores
 from reelrank.operators.statistics import with_average
 from reelrank.plans.models import read_model
 from reelrank.sources import tables
+from reelrank.sources.tables import Table
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.batches import for_each_batch
 
@@ -27,10 +28,10 @@ def keep_movie_statistics(store: Warehouse, events: DataFrame, checkpoint: str,
         return scores.selectExpr("mid", "0 AS n_events", "1 AS n_ratings", "score AS score_sum")
 
     def apply(step: Warehouse, batch: DataFrame) -> None:
-        old = matching(step.before(tables.LATEST_SCORES, missing_ok=True), batch, PAIR)
+        old = _state(step, tables.LATEST_SCORES, batch, PAIR)
         new = step.upsert(tables.LATEST_SCORES, latest_scores(stack(old, batch)))
         added = stack(standing(new), batch.selectExpr("mid", "1 AS n_events"))
-        stored = step.before(tables.LIVE_MOVIE_STATISTICS, missing_ok=True)
+        stored = _state(step, tables.LIVE_MOVIE_STATISTICS, batch, ["mid"])
         totals = adjust_totals(stored, ["mid"], added, standing(old))
         step.upsert(tables.LIVE_MOVIE_STATISTICS, with_average(totals, "n_ratings"))
 
@@ -44,11 +45,11 @@ def keep_monthly_counts(store: Warehouse, events: DataFrame, checkpoint: str, li
         return firsts.selectExpr("mid", "yearmonth", "1 AS n")
 
     def apply(step: Warehouse, batch: DataFrame) -> None:
-        old = matching(step.before(tables.FIRST_RATINGS, missing_ok=True), batch, PAIR)
+        old = _state(step, tables.FIRST_RATINGS, batch, PAIR)
         pairs = stack(old, batch.withColumn("yearmonth", utc_yearmonth(F.col("ts")))).groupBy(PAIR)
         firsts = pairs.agg(F.min_by("yearmonth", "seq").alias("yearmonth"), F.min("seq").alias("seq"))
         new = step.upsert(tables.FIRST_RATINGS, firsts)
-        stored = step.before(tables.LIVE_MONTHLY_COUNTS, missing_ok=True)
+        stored = _state(step, tables.LIVE_MONTHLY_COUNTS, batch, ["mid"])
         totals = adjust_totals(stored, ["mid", "yearmonth"], counted(new), counted(old))
         step.upsert(tables.LIVE_MONTHLY_COUNTS, totals, remove_if=F.col("n") == 0)
 
@@ -60,13 +61,19 @@ def keep_daily_errors(store: Warehouse, events: DataFrame, checkpoint: str, live
     model = read_model(store)
 
     def apply(step: Warehouse, batch: DataFrame) -> None:
-        days = predict(batch, model).groupBy(utc_day(F.col("ts")).alias("day"))
+        dated = batch.withColumn("day", utc_day(F.col("ts")))
+        days = predict(dated, model).groupBy("day")
         added = days.agg(
             F.count("*").alias("n_events"),
             F.count("prediction").alias("n_scored"),
             F.sum(F.pow(F.col("score") - F.col("prediction"), 2)).alias("squared_error"),
         )
-        totals = adjust_totals(step.before(tables.DAILY_ERRORS, missing_ok=True), ["day"], added)
+        totals = adjust_totals(_state(step, tables.DAILY_ERRORS, dated, ["day"]), ["day"], added)
         step.upsert(tables.DAILY_ERRORS, totals.withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_scored"))))
 
     return for_each_batch(events, store, apply, checkpoint, live)
+
+
+def _state(step: Warehouse, table: Table, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """What earlier batches left in a table for the keys of this one."""
+    return step.before(table, missing_ok=True, only=keys_in(batch, keys))

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators.accounts import calls_to, check_requests
 from reelrank.operators.catalog import TAG_KEY, tag_rows
-from reelrank.operators.joins import lookup, matching, stack
+from reelrank.operators.joins import keys_in, lookup, stack
 from reelrank.operators.parsing import accepted
-from reelrank.operators.ratings import merge_ratings, merge_touched
+from reelrank.operators.ratings import PAIR, merge_ratings
 from reelrank.plans.search import publish_documents, refresh_documents
 from reelrank.runtime import materialise
 from reelrank.sources import tables
@@ -23,7 +23,7 @@ def keep_ratings(store: Warehouse, events: DataFrame, checkpoint: str, live: boo
     store.step("one-row-per-pair").replace(tables.RATINGS, merge_ratings(store.read(tables.RATINGS, missing_ok=True)))
 
     def apply(step: Warehouse, batch: DataFrame) -> None:
-        step.upsert(tables.RATINGS, merge_touched(step.before(tables.RATINGS), batch))
+        step.upsert(tables.RATINGS, merge_ratings(step.before(tables.RATINGS, only=keys_in(batch, PAIR)), batch))
 
     return for_each_batch(events, store, apply, checkpoint, live)
 
@@ -39,13 +39,14 @@ def keep_tags(store: Warehouse, requests: DataFrame, checkpoint: str, live: bool
 
     def apply(step: Warehouse, batch: DataFrame) -> None:
         changes = materialise(accepted(check_requests(batch, step.read(tables.ACCOUNTS), *_TAG_ENDPOINTS)))
-        touched = changes.withColumnRenamed("arg", "tag")
-        earlier = matching(step.before(tables.TAG_REMOVALS, missing_ok=True), touched, TAG_KEY)
+        touched = keys_in(changes.withColumnRenamed("arg", "tag"), TAG_KEY)
+        earlier = step.before(tables.TAG_REMOVALS, missing_ok=True, only=touched)
         withdrawals = stack(earlier, tag_rows(changes, "remove_tag").withColumnRenamed("request_id", "removed_at"))
-        last = step.upsert(tables.TAG_REMOVALS, withdrawals.groupBy(TAG_KEY).agg(F.max("removed_at").alias("removed_at")))
-        rows = stack(matching(step.before(tables.MOVIE_TAGS), touched, TAG_KEY), tag_rows(changes, "newtag"))
+        latest = withdrawals.groupBy(TAG_KEY).agg(F.max("removed_at").alias("removed_at"))
+        last = step.upsert(tables.TAG_REMOVALS, latest)
+        rows = stack(step.before(tables.MOVIE_TAGS, only=touched), tag_rows(changes, "newtag"))
         survives = F.col("removed_at").isNull() | (F.col("request_id") > F.col("removed_at"))
         step.upsert(tables.MOVIE_TAGS, lookup(rows, last, TAG_KEY, "left").where(survives), remove=last)
-        refresh_documents(step, touched)
+        refresh_documents(step, changes)
 
     return for_each_batch(calls_to(requests, *_TAG_ENDPOINTS), store, apply, checkpoint, live)

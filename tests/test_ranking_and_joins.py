@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import adjust_totals, lookup, matching, without
+from reelrank.operators import joins
+from reelrank.operators.joins import adjust_totals, ids_in, lookup, matching, salted_lookup, without
 from reelrank.operators.ranking import nest_in_pages, number_rows, top_overall, top_per_group, unnest
+from reelrank.runtime import materialise
 from tests.support import configured, frame, plan_of, rows_of
 
 # Thresholds scaled down, so that a test table is treated as a large one would be.
@@ -84,8 +86,25 @@ def test_paged_lists_are_bounded_and_unpack_to_the_same_ranking(spark):
     assert rows_of(unnest(pages, 6)) == ranked[:6]
 
 
-def test_only_touched_totals_are_returned(spark):
+def test_totals_move_by_the_difference(spark):
     totals, added, removed = (
         frame(spark, "key int, n bigint", rows) for rows in ([(1, 5), (2, 5), (3, 5)], [(1, 2), (4, 1)], [(2, 5)])
     )
-    assert rows_of(adjust_totals(totals, ["key"], added, removed)) == [(1, 7), (2, 0), (4, 1)]
+    assert rows_of(adjust_totals(totals, ["key"], added, removed)) == [(1, 7), (2, 0), (3, 5), (4, 1)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_a_hot_key_and_matches_the_same_rows(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
+    table = spark.range(400).selectExpr("id AS key", "id * 2 AS value")
+    with configured(spark, {**LIKE_A_LARGE_TABLE, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        salted = salted_lookup(skewed, table, "key", how)
+        assert largest_task_share(salted) < 0.15 < largest_task_share(skewed.join(table, "key", how))
+        assert rows_of(salted) == rows_of(skewed.join(table, "key", how))
+
+
+@pytest.mark.parametrize("n_ids", [0, 3, 2000])
+def test_few_ids_reach_the_file_reader_and_many_are_joined(spark, skewed, n_ids):
+    found = ids_in(skewed.where(F.col("mid") < n_ids), "mid")(materialise(skewed))
+    assert rows_of(found, "mid") == [(mid,) for mid in range(n_ids)]
+    assert ("PushedFilters: [In(mid" in plan_of(found)) == (n_ids == 3)

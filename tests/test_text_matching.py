@@ -6,7 +6,7 @@ import random
 import pytest
 
 from reelrank.operators import term_matching
-from reelrank.operators.content import genre_term_counts
+from reelrank.operators.content import genre_weights
 from reelrank.operators.search import close_terms
 from reelrank.queries import models
 from tests import brute_force
@@ -61,7 +61,7 @@ def test_the_edit_distance_join_finds_every_close_term(spark):
 
 def test_known_hash_slots(spark):
     movies = frame(spark, "mid bigint, genres string", [(1, "Drama"), (2, "Action|ADVENTURE"), (3, None), (4, "|")])
-    assert rows_of(genre_term_counts(movies, 50)) == [(1, 44, 1), (2, 33, 2)]
+    assert rows_of(genre_weights(movies, 50), "mid", "term", "tf") == [(1, 44, 1), (2, 33, 2)]
 
 
 @pytest.mark.parametrize("data_set", ["sample_dir", "awkward_dir"])
