@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import from_matrix, to_matrix
 from reelrank.operators.joins import lookup
-from reelrank.runtime import checkpointed, materialise
+from reelrank.runtime import cached, checkpointed, core_count, materialise
 
 ITERATIONS = 5
 SEED = 42
@@ -56,7 +56,9 @@ class FactorModel:
     movies: DataFrame
 
 
-def fit(ratings: DataFrame, setting: Setting = Setting(), iterations: int = ITERATIONS, seed: int = SEED) -> FactorModel:
+def fit(
+    ratings: DataFrame, setting: Setting = Setting(), iterations: int = ITERATIONS, seed: int = SEED
+) -> FactorModel:
     """Fit a model to every ``(uid, mid, score)`` row, repeats included."""
     return fit_side_by_side(ratings, [setting], iterations, seed)
 
@@ -164,20 +166,17 @@ def _blocks(pairs: DataFrame, own: str, other: str, settings: Sequence[Setting])
     )
     sizes = pairs.groupBy("id").count().withColumn("parts", F.ceil(F.col("count") / block_rows))
     n_pairs, most_parts = sizes.agg(F.sum("count"), F.max("parts")).fillna(0).first()
-    n_blocks = max(pairs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_pairs / block_rows))
+    n_blocks = max(core_count(pairs), math.ceil(n_pairs / block_rows))
     if most_parts > 1:
         pairs = lookup(pairs, materialise(sizes.where(F.col("parts") > 1).drop("count")), ["id"], "left")
         pairs = pairs.withColumn("part", F.pmod(F.hash("other"), "parts")).drop("parts")
     else:
         pairs = pairs.withColumn("part", F.lit(None).cast("bigint"))
     block = (F.pmod(F.xxhash64("id"), F.lit(n_blocks)) + F.coalesce("part", F.lit(0))) % n_blocks
-    rows = pairs.withColumn("block", block.cast("int")).repartitionById(n_blocks, "block").persist()
-    needs = rows.select(F.col("block").alias("to_block"), F.col("other").alias("needed")).distinct().persist()
-    try:
+    rows = pairs.withColumn("block", block.cast("int")).repartitionById(n_blocks, "block")
+    needs = rows.select(F.col("block").alias("to_block"), F.col("other").alias("needed")).distinct()
+    with cached(rows), cached(needs):
         yield _Blocks(own, other, settings, rows, needs, n_blocks, most_parts)
-    finally:
-        needs.unpersist()
-        rows.unpersist()
 
 
 def _join_parts(parts: DataFrame, most_parts: int, settings: Sequence[Setting]) -> DataFrame:

@@ -76,5 +76,5 @@ def most_similar_pairs(
     search = VectorSearch(above, cosine=True, recall={above: recall, (1 + above) / 2: close_recall}, seed=seed)
     found = unnest(find_matches(movies.withColumnRenamed("mid", "qid"), movies, search))
     once = found.groupBy(F.least("qid", "mid").alias("low"), F.greatest("qid", "mid").alias("high"))
-    directions = [F.struct(F.col(a).alias("src_mid"), F.col(b).alias("mid")) for a, b in (("low", "high"), ("high", "low"))]
-    return once.agg(F.max("score").alias("score")).select(F.inline(F.array(*directions)), "score")
+    pairs = once.agg(F.max("score").alias("score"))
+    return pairs.selectExpr("stack(2, low, high, high, low) AS (src_mid, mid)", "score")

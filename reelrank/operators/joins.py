@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.runtime import materialise, will_be_broadcast
+from reelrank.runtime import core_count, fits_broadcast, materialise
 
 # A key with fewer rows is never worth splitting.
 MIN_HOT_ROWS = 10_000
@@ -22,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     an aggregation before or after the join shares them. Joining on one more column,
     derived from the key, rules that sharing out and matches the same rows.
     """
-    route = F.hash(F.col(keys[0]).cast("string"))
+    route = F.expr(f"hash(CAST(`{keys[0]}` AS string))")
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
@@ -37,14 +37,17 @@ def salted_lookup(
     enough to broadcast, the hot keys are counted first, in ``census`` if that is cheaper to
     read than ``rows``. Each is spread over as many tasks as its share of the rows deserves.
     """
-    salts_of = {} if will_be_broadcast(table) else _hot_keys(rows if census is None else census, key)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    salts_of = _hot_keys(rows if census is None else census, key)
     if not salts_of:
         return lookup(rows, table, [key], how)
     wanted = F.map_from_arrays(F.lit(list(salts_of)).cast("array<bigint>"), F.lit(list(salts_of.values())))
     salts = F.when(F.col(key).isin(*salts_of), wanted[F.col(key)]).otherwise(1)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
+    # Were Spark to broadcast the rows instead, a hot key would be back in the one task that holds its table row.
+    return scattered.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,7 +106,7 @@ def adjust_totals(
 
 def _hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """How many of the work's equal pieces each key fills, for the keys that fill more than one."""
-    n_pieces, keys = 16 * rows.sparkSession.sparkContext.defaultParallelism, rows.select(key)
+    n_pieces, keys = 16 * core_count(rows), rows.select(key)
     n_rows = keys.count()
     if n_rows < MIN_HOT_ROWS:
         return {}

@@ -24,7 +24,7 @@ from reelrank.functions.vectors import is_nonzero
 from reelrank.operators.joins import lookup, stack
 from reelrank.operators.ranking import best_first, nest_in_pages, number_rows, top_per_group
 from reelrank.operators.vector_cells import Cells, cell_ranks, cluster, points, route, seeded_sample, single_cell
-from reelrank.runtime import materialise
+from reelrank.runtime import core_count, materialise
 
 _LISTS_SCHEMA = "qid bigint, recs array<struct<mid:bigint,score:double>>"
 _TILE_QUERIES = 16_384
@@ -137,7 +137,7 @@ def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden:
     visitors = np.zeros_like(cells.sizes)
     for cell, count in visits.groupBy("cell").count().collect():
         visitors[cell] = count
-    cores = routed.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(routed)
     block_size = min(_TILE_QUERIES, visitors.sum() // cores + 1)
     n_blocks, n_shards = -(-visitors // block_size), -(-cells.sizes // search.shard_size)
     n_tiles = n_blocks * n_shards

@@ -57,7 +57,8 @@ DELETE_MOVIES = "SELECT * FROM movies ANTI JOIN (FROM api_requests WHERE endpoin
 ADD_PREFERENCES = """WITH
 pieces AS (
     SELECT username, request_id,
-           CASE WHEN regexp_full_match(arg, ',+') THEN [] ELSE string_split(regexp_replace(arg, ',+$', ''), ',') END AS p
+           CASE WHEN regexp_full_match(arg, ',+') THEN []
+                ELSE string_split(regexp_replace(arg, ',+$', ''), ',') END AS p
     FROM api_requests WHERE endpoint = 'pref' AND arg IS NOT NULL),
 chosen AS (SELECT username, flatten(list(p ORDER BY request_id)) AS added FROM pieces GROUP BY username)
 SELECT username, uid, is_first AND added IS NULL AS is_first,

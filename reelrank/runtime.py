@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -58,20 +60,38 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a reliable checkpoint. For wide vectors that is much faster than a table."""
+    """Compute ``rows`` once, as a reliable checkpoint.
+
+    This is the choice inside loops and streams: it is faster than a table, and Spark itself
+    can clear it away once it is no longer used.
+    """
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors for the length of a block. Their lineage stays, so a lost part is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def core_count(rows: DataFrame) -> int:
+    """How many tasks the cluster behind a DataFrame runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that come from fewer files than there are cores, ahead of costly work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(rows)
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
-def will_be_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's size limit for broadcast joins."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

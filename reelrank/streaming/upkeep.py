@@ -1,5 +1,7 @@
 """The rating and tag tables, kept current batch by batch."""
 
+import zlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from reelrank.operators.joins import keys_in, lookup, stack
 from reelrank.operators.parsing import accepted
 from reelrank.operators.ratings import PAIR, merge_ratings
 from reelrank.plans.search import publish_documents, refresh_documents
-from reelrank.runtime import materialise
+from reelrank.runtime import cached
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
 from reelrank.streaming.batches import for_each_batch
@@ -19,8 +21,9 @@ _TAG_ENDPOINTS = ("newtag", "remove_tag")
 
 
 def keep_ratings(store: Warehouse, events: DataFrame, checkpoint: str, live: bool = False) -> StreamingQuery:
-    """Merge events into the rating table. The very first start collapses it to one row per user and movie."""
-    store.step("one-row-per-pair").replace(tables.RATINGS, merge_ratings(store.read(tables.RATINGS, missing_ok=True)))
+    """Merge events into the rating table. A stream's first start collapses it to one row per user and movie."""
+    first_start = store.step(f"collapse-{zlib.crc32(checkpoint.encode())}")
+    first_start.replace(tables.RATINGS, merge_ratings(store.read(tables.RATINGS, missing_ok=True)))
 
     def apply(step: Warehouse, batch: DataFrame) -> None:
         step.upsert(tables.RATINGS, merge_ratings(step.before(tables.RATINGS, only=keys_in(batch, PAIR)), batch))
@@ -38,15 +41,19 @@ def keep_tags(store: Warehouse, requests: DataFrame, checkpoint: str, live: bool
         publish_documents(store)
 
     def apply(step: Warehouse, batch: DataFrame) -> None:
-        changes = materialise(accepted(check_requests(batch, step.read(tables.ACCOUNTS), *_TAG_ENDPOINTS)))
-        touched = keys_in(changes.withColumnRenamed("arg", "tag"), TAG_KEY)
-        earlier = step.before(tables.TAG_REMOVALS, missing_ok=True, only=touched)
-        withdrawals = stack(earlier, tag_rows(changes, "remove_tag").withColumnRenamed("request_id", "removed_at"))
-        latest = withdrawals.groupBy(TAG_KEY).agg(F.max("removed_at").alias("removed_at"))
-        last = step.upsert(tables.TAG_REMOVALS, latest)
-        rows = stack(step.before(tables.MOVIE_TAGS, only=touched), tag_rows(changes, "newtag"))
-        survives = F.col("removed_at").isNull() | (F.col("request_id") > F.col("removed_at"))
-        step.upsert(tables.MOVIE_TAGS, lookup(rows, last, TAG_KEY, "left").where(survives), remove=last)
-        refresh_documents(step, changes)
+        with cached(accepted(check_requests(batch, step.read(tables.ACCOUNTS), *_TAG_ENDPOINTS))) as changes:
+            if changes.count():
+                _change_tags(step, changes)
+                refresh_documents(step, changes)
 
     return for_each_batch(calls_to(requests, *_TAG_ENDPOINTS), store, apply, checkpoint, live)
+
+
+def _change_tags(step: Warehouse, changes: DataFrame) -> None:
+    touched = keys_in(changes.withColumnRenamed("arg", "tag"), TAG_KEY)
+    earlier = step.before(tables.TAG_REMOVALS, missing_ok=True, only=touched)
+    withdrawals = stack(earlier, tag_rows(changes, "remove_tag").withColumnRenamed("request_id", "removed_at"))
+    last = step.upsert(tables.TAG_REMOVALS, withdrawals.groupBy(TAG_KEY).agg(F.max("removed_at").alias("removed_at")))
+    rows = stack(step.before(tables.MOVIE_TAGS, only=touched), tag_rows(changes, "newtag"))
+    survives = F.col("removed_at").isNull() | (F.col("request_id") > F.col("removed_at"))
+    step.upsert(tables.MOVIE_TAGS, lookup(rows, last, TAG_KEY, "left").where(survives), remove=last)

@@ -18,12 +18,12 @@ UIDS = [-(2**63), -2_000_000_000, -1, 0, 2112, *range(1, 12), 2**32 + 1, 2**63 -
 NAMES = ["ann", "Ann", "ann ", "zoë", "zoe\u0308", "😀", "", *(f"user{number}" for number in range(14))]
 STRANGERS = [None, "Aa", "BB", "AaAa", "BBBB", "no one 😀 with a long name"]
 WORDS = ["the", "the", "The", "of", "war", "WAR", "naïve", "東京", "r2", "٣٤", "sea", "king", "𝒜b", "x²", "it's", "-"]
-GENRES = ["Drama", "drama", " Drama", "Musical", "Sci-Fi", "Science Fiction", "Award Winner", "TV\tMovie", "Comédie", ""]
+GENRES = "Drama|drama| Drama|Musical|Sci-Fi|Science Fiction|Award Winner|TV\tMovie|Comédie|".split("|")
 TAGS = [None, "", " ", "b", "B", "b ", "a|b", "a,b", "😀", "\uffff", "the war of the king"]
-DATES = [None, "", "March 4, 2003", "march 04, 2003", "MAY 1, 1500", "February 29, 2001", "Mar 4, 2003", "May 1, 2020\n"]
+DATES = [None, *"|March 4, 2003|march 04, 2003|MAY 1, 1500|February 29, 2001|Mar 4, 2003|May 1, 2020\n".split("|")]
 SCORES = [-1.0, 0.0, 0.24, 0.25, 0.5, 2.5, 3.0, 3.0, 3.01, 4.15, 4.5, 5.0, 5.24, 5.25]
 EPOCHS = [-1, 0, 1580515199, 1580515200, 1580515199999, 1580515200000, 2**31 - 1, 10**11]
-ID_FIELDS = ["1", "2", "3", "+2", "003", " 4\t", "-7", "9223372036854775807"] * 3 + ["9223372036854775808", "1.0", "٣", ""]
+ID_FIELDS = ["1", "2", "3", "+2", "003", " 4\t", "-7", str(2**63 - 1)] * 3 + [str(2**63), "1.0", "٣", ""]
 SCORE_FIELDS = ["4", "4.5", "-1.0", "+3.00", " 2.5 "] * 4 + ["NaN", "1e1", "4.", ".5", "4.5d", "9" * 400, "4\u2028"]
 TIME_FIELDS = ["1580515199", "-1", "+5", "2147483647"] * 4 + ["2147483648", "1580515199999", "", "5\u0085"]
 ENDPOINTS = (

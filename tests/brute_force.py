@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 
 
 def table_rows(data_dir: Path, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(data_dir / f"{name}.parquet", columns=list(columns)).to_pylist()]
+    table = pq.read_table(data_dir / f"{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in table.to_pylist()]
 
 
 def as_vectors(rows) -> dict[int, np.ndarray]:
@@ -82,7 +83,8 @@ def hashed_genre_weights(movies, slots: int = 50) -> dict[int, np.ndarray]:
     """TF-IDF vectors for ``(mid, genres)`` rows."""
     counts = {}
     for mid, genres in movies:
-        used = Counter(murmur3(word.encode()) % slots for word in re.findall(r"[^|\s]+", (genres or "").lower(), re.ASCII))
+        words = re.findall(r"[^|\s]+", (genres or "").lower(), re.ASCII)
+        used = Counter(murmur3(word.encode()) % slots for word in words)
         counts[mid] = np.array([used[slot] for slot in range(slots)], dtype=float)
     spread = sum(vector > 0 for vector in counts.values())
     return {mid: vector * np.log((len(counts) + 1) / (spread + 1)) for mid, vector in counts.items()}

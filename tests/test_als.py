@@ -69,7 +69,8 @@ def test_new_users_are_folded_in_from_their_latest_scores(request, spark, data_s
     latest = {(uid, mid): score for _, uid, mid, score in events if uid not in known and mid in movies}
     users = brute_force.least_squares([(*pair, score) for pair, score in latest.items()], movies, 0.1)
     assert users
-    assert_rows(rows_of(models.fold_in_new_users(spark, str(data_dir))), brute_force.best_dot_products(users, movies, 20))
+    found = rows_of(models.fold_in_new_users(spark, str(data_dir)))
+    assert_rows(found, brute_force.best_dot_products(users, movies, 20))
 
 
 def test_the_stored_model_fits_the_ratings_and_its_movie_vectors_are_optimal(spark, sample_dir):

@@ -10,7 +10,11 @@ from tests.support import assert_rows, frame, rows_of
 
 CASES = {
     "stars": (scores.stars_from_ten_points, "double", {10: 5.0, 7: 3.5, 1: 0.5, 7.25: 3.63, 8.29: 4.15, -0.01: -0.01}),
-    "bucket": (scores.half_star_bucket, "double", {0.24: None, 0.25: 1, 0.5: 1, 0.75: 2, 5.0: 10, 5.25: None, 1e300: None}),
+    "bucket": (
+        scores.half_star_bucket,
+        "double",
+        {0.24: None, 0.25: 1, 0.5: 1, 0.75: 2, 5.0: 10, 5.25: None, 1e300: None},
+    ),
     "score_text": (scores.score_text, "double", {5: "5.0", 3.5: "3.5", 4.15: "4.15", -1: "-1.0", 1e7: "10000000.0"}),
     "exceeds": (
         lambda score: scores.exceeds(score, 0.6),

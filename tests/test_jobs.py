@@ -94,7 +94,8 @@ def test_submissions_reach_the_table_the_queue_the_log_and_the_quarantine(spark,
     for batch in (calls[:2], calls[2:], calls[:2]):
         upkeep.submit_ratings(store, frame(spark, tables.API_REQUESTS.schema, batch))
     assert rows_of(store.read(tables.RATINGS), "mid", "score", "ts") == [(1, 4.0, at(100)), (2, 3.63, at(300))]
-    assert rows_of(queue_entries(store.read(tables.SUBMISSION_QUEUES)), "pos", "score") == [(1, 3.63), (2, 1.0), (3, 4.0)]
+    queue = queue_entries(store.read(tables.SUBMISSION_QUEUES))
+    assert rows_of(queue, "pos", "score") == [(1, 3.63), (2, 1.0), (3, 4.0)]
     assert rows_of(store.read(tables.RATING_LOG)) == [
         (f"MOVIE_RATING_PREFIX:-7|{rest}",) for rest in ("1|4.0|200", "2|1.0|300", "2|3.63|250")
     ]
@@ -107,7 +108,8 @@ def test_exported_log_lines_parse_back_to_their_events(store):
         loading.export_rating_log(store)
     parsed = accepted(parse_payloads(rating_payloads(store.read(tables.RATING_LOG).selectExpr("0 AS seq", "line"))))
     events = rows_of(store.read(tables.RATING_EVENTS), "uid", "mid", "score", "ts")
-    assert_rows(rows_of(parsed, "uid", "mid", "score", "ts"), [(*rest, ts.replace(microsecond=0)) for *rest, ts in events])
+    expected = [(*rest, ts.replace(microsecond=0)) for *rest, ts in events]
+    assert_rows(rows_of(parsed, "uid", "mid", "score", "ts"), expected)
 
 
 def test_refreshed_statistics_equal_rebuilt_ones(store):
@@ -123,8 +125,9 @@ def test_refreshed_statistics_equal_rebuilt_ones(store):
 def test_a_refreshed_index_equals_a_rebuilt_one(store):
     requests = store.read(tables.API_REQUESTS)
     search.build_index(store)
-    for job in (upkeep.submit_tags, upkeep.delete_tags, upkeep.delete_movies, search.refresh_index, search.refresh_index):
+    for job in (upkeep.submit_tags, upkeep.delete_tags, upkeep.delete_movies, search.refresh_index):
         job(store, requests)
+    search.refresh_index(store, requests)
     refreshed = [store.read(table) for table in INDEX]
     search.build_index(store)
     for table, rows in zip(INDEX, refreshed):

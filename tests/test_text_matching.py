@@ -29,6 +29,7 @@ def test_pruning_never_changes_the_best_documents(spark, monkeypatch, k, above):
     monkeypatch.setattr(term_matching, "POSTINGS_PER_SALT", 50)
     draw = random.Random(k)
     documents, queries = sparse_vectors(draw, 400, 12), sparse_vectors(draw, 120, 20)
+    documents.update({mid: documents[1] for mid in range(0, 400, 3)})
     needed = {query: draw.choice([1, 1, 2, 3, 6]) for query in queries}
     expected = []
     for query, boosts in queries.items():
@@ -68,6 +69,6 @@ def test_known_hash_slots(spark):
 def test_hashed_weights_and_content_lists(request, spark, data_set):
     data_dir = request.getfixturevalue(data_set)
     vectors = brute_force.hashed_genre_weights(brute_force.table_rows(data_dir, "movies", "mid", "genres"))
-    weights = [(mid, slot, float(weight)) for mid, vector in vectors.items() for slot, weight in enumerate(vector) if weight]
+    weights = [(mid, slot, value) for mid, vector in vectors.items() for slot, value in enumerate(vector) if value]
     assert_rows(rows_of(models.genre_hashed_tfidf(spark, str(data_dir)), "mid", "slot", "weight"), weights)
     assert_rows(rows_of(models.content_recommender_job(spark, str(data_dir))), brute_force.neighbours(vectors, 20))
