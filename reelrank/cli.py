@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.als import SEED, Setting
+from reelrank.operators.collaborative import predict
 from reelrank.operators.content import HASH_SLOTS
 from reelrank.operators.feeds import SHELF_LENGTH
 from reelrank.operators.parsing import rating_payloads
 from reelrank.plans import feeds, loading, models, realtime, rebuild, search, statistics, upkeep
+from reelrank.queries import by_name
 from reelrank.runtime import build_session
 from reelrank.sources import streams, tables
 from reelrank.sources.tables import Table
@@ -45,6 +47,7 @@ ANSWERS = {
 
 STREAM_JOBS = {
     "lists": (recommender.score_events, tables.RATING_EVENTS),
+    "neighbours": (recommender.attach_neighbours, tables.RATING_EVENTS),
     "ratings": (keep_ratings, tables.RATING_EVENTS),
     "queues": (queues.keep_queues, tables.RATING_EVENTS),
     "movie-statistics": (aggregates.keep_movie_statistics, tables.RATING_EVENTS),
@@ -60,6 +63,7 @@ OPTIONS = {
     "--dump": {"required": True, "help": "ratings as JSON lines"},
     "--events": {"required": True, "help": "Parquet rating events"},
     "--requests": {"required": True, "help": "Parquet service requests"},
+    "--pairs": {"required": True, "help": "Parquet rows with uid and mid"},
     "--output": {"required": True, "help": "new folder for the result"},
     "--run-id": {"required": True, "help": "repeat an id to resume that run"},
     "--factors": {"type": int, "default": Setting.factors},
@@ -78,20 +82,21 @@ OPTIONS = {
     "change": {"choices": REQUEST_JOBS},
     "endpoint": {"choices": ANSWERS},
     "what": {"choices": STREAM_JOBS},
+    "name": {"choices": by_name(), "metavar": "QUERY"},
     "table": {"choices": tables.BY_NAME, "metavar": "TABLE"},
 }
 _FILES = ("--movies", "--ratings", "--tags")
 _MODEL = ("--factors", "--reg", "--seed")
 _STREAM = ("--source", "--checkpoint", "--live")
 
-COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+COMMANDS: dict[str, tuple[Command, Sequence[str], bool]] = {}
 
 
-def command(name: str, *options: str) -> Callable[[Command], Command]:
+def command(name: str, *options: str, needs_warehouse: bool = True) -> Callable[[Command], Command]:
     """Register a function as a sub-command that takes some of the ``OPTIONS``. Its docstring is the help text."""
 
     def register(run: Command) -> Command:
-        COMMANDS[name] = run, options
+        COMMANDS[name] = run, options, needs_warehouse
         return run
 
     return register
@@ -189,6 +194,12 @@ def _offline(store: Warehouse, args: Namespace) -> None:
     models.train_and_publish(store, _setting(args), args.seed, args.max_neighbours)
 
 
+@command("predict", "--pairs", "--output")
+def _predict(store: Warehouse, args: Namespace) -> None:
+    """Score pairs of user and movie with the stored model."""
+    predict(store.spark.read.parquet(args.pairs), models.read_model(store)).write.parquet(args.output)
+
+
 @command("user-lists", "--unseen", "--recall")
 def _user_lists(store: Warehouse, args: Namespace) -> None:
     """Publish each user's best movies under the stored model."""
@@ -245,7 +256,7 @@ def _backfill(store: Warehouse, args: Namespace) -> None:
     realtime.backfill_live_lists(store, _batch(store, tables.RATING_EVENTS, args.events))
 
 
-@command("filter-log", *_STREAM, "--sink", "--kafka")
+@command("filter-log", *_STREAM, "--sink", "--kafka", needs_warehouse=False)
 def _filter_log(store: Warehouse, args: Namespace) -> None:
     """Follow the server log and forward the payloads of its rating lines."""
     log = _text_stream(store.spark, tables.APP_LOG, args)
@@ -281,6 +292,12 @@ def _rollover(store: Warehouse, args: Namespace) -> None:
     recommender.roll_over(store, events, args.checkpoint, args.live, _setting(args), args.seed).awaitTermination()
 
 
+@command("query", "name", "--output", needs_warehouse=False)
+def _query(store: Warehouse, args: Namespace) -> None:
+    """Run any function of reelrank.queries on the --inputs folder."""
+    by_name()[args.name](store.spark, args.inputs).write.parquet(args.output)
+
+
 @command("compact", "table")
 def _compact(store: Warehouse, args: Namespace) -> None:
     """Rewrite a table and its changes as one folder."""
@@ -299,10 +316,10 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all sub-commands."""
     parser = argparse.ArgumentParser(prog="reelrank", description=__doc__)
     jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, (run, options) in COMMANDS.items():
+    for name, (run, options, needs_warehouse) in COMMANDS.items():
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
-        job.add_argument("--warehouse", required=run is not _filter_log, help="folder of the tables to read and write")
+        job.add_argument("--warehouse", required=needs_warehouse, help="folder of the tables to read and write")
         job.add_argument("--inputs", help="folder of <table>.parquet files for tables that the warehouse lacks")
         for option in options:
             job.add_argument(option, **OPTIONS[option])

@@ -4,23 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scores are compared at six decimals, so the order of a floating-point sum cannot change a ranking.
-SCORE_SCALE = 1e6
+DECIMALS = 6
 # Pruning keeps everything this close to a bound, since it could still tie at six decimals.
-TIE_MARGIN = 2 / SCORE_SCALE
+TIE_MARGIN = 2 / 10**DECIMALS
+# All the decimals of a dot product that are more than noise.
+FULL_DECIMALS = 12
 
 # A rating above this counts as liking the movie.
 LIKED_ABOVE = 3.0
 STAR_STEPS = tuple(step / 2 for step in range(1, 11))
 
 
-def comparable(score: Column) -> Column:
-    """The score in whole millionths, the form in which scores are ordered."""
-    return F.rint(score * SCORE_SCALE)
+def comparable(score: Column, decimals: int = DECIMALS) -> Column:
+    """The score in whole units of its last compared decimal, the form in which scores are ordered."""
+    return F.rint(score * 10.0**decimals)
 
 
 def exceeds(score: Column, threshold: float) -> Column:
     """Whether the score is strictly above the threshold at six decimals. NaN never is."""
-    return (comparable(score) > round(threshold * SCORE_SCALE)) & ~F.isnan(score)
+    return (comparable(score) > round(threshold * 10**DECIMALS)) & ~F.isnan(score)
 
 
 def stars_from_ten_points(ui_score: Column) -> Column:

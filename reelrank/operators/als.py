@@ -72,7 +72,8 @@ def fit_side_by_side(
     """
     pairs = _weighted_pairs(ratings)
     features = F.concat(*(_start_vector(setting.factors, seed) for setting in settings)).cast("array<float>")
-    start = pairs.groupBy("mid").agg(F.avg("score").alias("mean")).select("mid", features.alias("features"))
+    means = pairs.groupBy("mid").agg(F.avg("score").alias("mean")).repartition(core_count(pairs))
+    start = means.select("mid", features.alias("features"))
     return _alternate(pairs, materialise(start), settings, iterations)
 
 

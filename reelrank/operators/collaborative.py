@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.scores import DECIMALS, FULL_DECIMALS
 from reelrank.functions.vectors import dot
 from reelrank.operators.als import SEED, FactorModel, fold_in
 from reelrank.operators.joins import lookup, salted_lookup
@@ -35,14 +36,17 @@ def recommend(
     seen: DataFrame | None = None,
     recall: float | None = None,
     seed: int = SEED,
+    strict_order: bool = False,
 ) -> DataFrame:
     """Lists ``(uid, recs)`` of each user's ``k`` highest positive predictions.
 
     Movies that a user has a row for in ``seen`` are removed before the cut, so a heavy rater
     still gets a full list. With ``recall``, only about that share of the true entries is
-    found, from a fraction of the work; the scores are true either way.
+    found, from a fraction of the work; the scores are true either way. With
+    ``strict_order``, scores are compared in full and not at six decimals.
     """
-    search = VectorSearch(k=k, recall=None if recall is None else {0.0: recall}, seed=seed)
+    decimals = FULL_DECIMALS if strict_order else DECIMALS
+    search = VectorSearch(k=k, recall=None if recall is None else {0.0: recall}, decimals=decimals, seed=seed)
     hidden = None if seen is None else seen.select(F.col("uid").alias("qid"), "mid")
     lists = find_matches(model.users.withColumnRenamed("uid", "qid"), model.movies, search, hidden)
     return lists.select(F.col("qid").alias("uid"), "recs")

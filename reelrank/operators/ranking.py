@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import comparable
+from reelrank.functions.scores import DECIMALS, comparable
 from reelrank.operators.joins import lookup
 from reelrank.runtime import materialise
 
@@ -17,9 +17,9 @@ from reelrank.runtime import materialise
 _MAP_SIDE_LIMIT = 1000
 
 
-def best_first(score: str = "score", tie: str = "mid") -> list[Column]:
-    """The order of every recommendation list: score at six decimals, ties to the lower id."""
-    return [comparable(F.col(score)).desc(), F.asc(tie)]
+def best_first(score: str = "score", decimals: int = DECIMALS) -> list[Column]:
+    """The order of every recommendation list: rounded score descending, ties to the lower id."""
+    return [comparable(F.col(score), decimals).desc(), F.asc("mid")]
 
 
 def top_per_group(

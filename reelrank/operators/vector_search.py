@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import SCORE_SCALE, TIE_MARGIN
+from reelrank.functions.scores import DECIMALS, FULL_DECIMALS, TIE_MARGIN
 from reelrank.functions.vectors import is_nonzero
 from reelrank.operators.joins import lookup, stack
 from reelrank.operators.ranking import best_first, nest_in_pages, number_rows, top_per_group
@@ -41,10 +41,11 @@ class VectorSearch:
     """What counts as a match, and how hard to look.
 
     Attributes:
-        above: Scores must exceed this at six decimals. It is not negative, so zero vectors never match.
+        above: Scores must exceed this. It is not negative, so zero vectors never match.
         k: The most matches per query, or None for all.
         cosine: Score by cosine, and never match a query with the movie of its own id. Otherwise by dot product.
         recall: None for an exact search. Otherwise, per score level, the share of matches above it to find.
+        decimals: Scores that agree to this many decimals tie. It is at least six.
         seed: Fixes the clustering and the calibration sample.
         shard_size: The most movies in one tile, and the most matches in one output row.
     """
@@ -53,12 +54,13 @@ class VectorSearch:
     k: int | None = None
     cosine: bool = False
     recall: Mapping[float, float] | None = None
+    decimals: int = DECIMALS
     seed: int = 42
     shard_size: int = 32_768
 
     def __post_init__(self) -> None:
-        if self.above < 0 or (self.k is not None and self.k < 1):
-            raise ValueError("A search needs a threshold of at least 0 and a k of at least 1.")
+        if self.above < 0 or self.decimals < DECIMALS or (self.k is not None and self.k < 1):
+            raise ValueError("A search needs a threshold of at least 0, six or more decimals and a k of at least 1.")
 
 
 def find_matches(
@@ -83,10 +85,11 @@ def find_matches(
     else:
         cells, probes = _calibrated_cells(queries, movies, n_movies, search)
     partial_lists = _search_cells(queries, cells, probes, search, hidden)
+    order = best_first(decimals=search.decimals)
     if search.k is None:
-        ranked = number_rows(materialise(partial_lists).select("qid", F.inline("recs")), ["qid"], best_first())
+        ranked = number_rows(materialise(partial_lists).select("qid", F.inline("recs")), ["qid"], order)
     else:
-        ranked = top_per_group(partial_lists.select("qid", F.inline("recs")), ["qid"], search.k)
+        ranked = top_per_group(partial_lists.select("qid", F.inline("recs")), ["qid"], search.k, order)
     return nest_in_pages(ranked, "qid", search.shard_size)
 
 
@@ -190,7 +193,8 @@ def _score_tile(tile: pa.Table, search: VectorSearch) -> Iterator[pa.RecordBatch
         rows, columns = _winners(scores, floors[chunk], search)
         offsets = np.flatnonzero(np.diff(rows, prepend=-1, append=step)).astype(np.int32)
         # The last bits of a matrix product depend on its shape, so they are not passed on.
-        entries = pa.StructArray.from_arrays([mids[columns], scores[rows, columns].round(12)], ["mid", "score"])
+        values = scores[rows, columns].round(FULL_DECIMALS)
+        entries = pa.StructArray.from_arrays([mids[columns], values], ["mid", "score"])
         yield pa.record_batch(
             {"qid": qids[chunk][rows[offsets[:-1]]], "recs": pa.ListArray.from_arrays(offsets, entries)}
         )
@@ -213,9 +217,9 @@ def _winners(scores: np.ndarray, floors: np.ndarray, search: VectorSearch) -> tu
         peaks = np.maximum.reduceat(scores, np.arange(0, width, max(1, width // (4 * k))), axis=1)
         floors = np.maximum(floors, np.partition(peaks, -k, axis=1)[:, -k])
     rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None] - TIE_MARGIN), width)
-    keys = np.rint(scores[rows, columns] * SCORE_SCALE)
+    keys = np.rint(scores[rows, columns] * 10.0**search.decimals)
     order = np.lexsort((-keys, rows))
-    order = order[keys[order] > round(search.above * SCORE_SCALE)]
+    order = order[keys[order] > round(search.above * 10.0**search.decimals)]
     if k is not None:
         order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
     return rows[order], columns[order]

@@ -1,6 +1,7 @@
 """Training, judging and tuning the rating model, and publishing the lists that come from it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,12 @@ def tune_model(store: Warehouse, grid: Sequence[Setting] = evaluation.TUNING_GRI
     return store.replace(tables.TUNING_RESULTS, evaluation.tune(store.read(tables.RATINGS), grid, seed=seed))
 
 
-def publish_user_lists(store: Warehouse, seen: DataFrame | None = None, recall: float | None = None) -> None:
+def publish_user_lists(
+    store: Warehouse, seen: DataFrame | None = None, recall: float | None = None, strict_order: bool = False
+) -> None:
     """Replace each user's list by the stored model's best movies, leaving out the ``seen`` ones."""
-    store.replace(tables.USER_LISTS, collaborative.recommend(read_model(store), seen=seen, recall=recall))
+    lists = collaborative.recommend(read_model(store), seen=seen, recall=recall, strict_order=strict_order)
+    store.replace(tables.USER_LISTS, lists)
 
 
 def publish_neighbour_lists(store: Warehouse, k: int | None = None) -> None:
@@ -77,7 +81,7 @@ def train_and_publish(
     large catalogue give ``max_neighbours``, or the neighbour table grows with its square.
     """
     train_model(store, setting, seed)
-    run_together(store.spark, lambda: publish_user_lists(store), lambda: publish_neighbour_lists(store, max_neighbours))
+    store.run(partial(publish_user_lists, strict_order=True), partial(publish_neighbour_lists, k=max_neighbours))
 
 
 def retrain_with_events(store: Warehouse, events: DataFrame, setting: Setting = Setting(), seed: int = SEED) -> None:
@@ -86,7 +90,9 @@ def retrain_with_events(store: Warehouse, events: DataFrame, setting: Setting =
     model = train_model(store, setting, seed, history)
     error = evaluation.error_summary(collaborative.predict(history, model)).withColumn("side", F.lit("train"))
     run_together(
-        store.spark, lambda: store.replace(tables.MODEL_ERRORS, error), lambda: publish_user_lists(store, seen=history)
+        store.spark,
+        lambda: store.replace(tables.MODEL_ERRORS, error),
+        lambda: publish_user_lists(store, seen=history, strict_order=True),
     )
 
 

@@ -4,3 +4,20 @@ The input folder is only read. What a job writes goes to a new warehouse in the
 checkpoint folder, and results are read back from there. Each ``*_sql`` module states the
 same results as plain DuckDB SQL, which the tests compare with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelrank.queries import feeds, loading, lookups, models, realtime, search, statistics, upkeep
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (loading, statistics, models, search, upkeep, lookups, realtime, feeds)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

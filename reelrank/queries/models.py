@@ -94,7 +94,8 @@ def user_recommendations_unseen(spark: SparkSession, data_dir: str) -> DataFrame
 
 def user_recommendations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly every user's twenty best movies, without scoring all users against all movies."""
-    lists = collaborative.recommend(models.read_model(Warehouse.scratch(spark, data_dir)), recall=_LIST_RECALL)
+    model = models.read_model(Warehouse.scratch(spark, data_dir))
+    lists = collaborative.recommend(model, recall=_LIST_RECALL, strict_order=True)
     return unnest(lists).select("uid", "mid", "score", "rank")
 
 

@@ -18,18 +18,18 @@ def as_vectors(rows) -> dict[int, np.ndarray]:
     return {key: np.array(features, dtype=np.float64) for key, features in rows}
 
 
-def ranked(key, scores: dict[int, float], k: int | None = None, above: float = -math.inf) -> list[tuple]:
-    """``(key, rank, mid, score)`` by score at six decimals, ties to the lower id."""
-    kept = sorted((-round(score, 6), mid) for mid, score in scores.items() if round(score, 6) > above)
+def ranked(key, scores: dict, k: int | None = None, above: float = -math.inf, decimals: int = 6) -> list[tuple]:
+    """``(key, rank, mid, score)`` by rounded score, ties to the lower id."""
+    kept = sorted((-round(score, decimals), mid) for mid, score in scores.items() if round(score, decimals) > above)
     return [(key, rank, mid, float(scores[mid])) for rank, (_, mid) in enumerate(kept[:k], start=1)]
 
 
-def best_dot_products(users, movies, k: int | None, hidden=frozenset()) -> list[tuple]:
-    return [
-        row
-        for uid, user in users.items()
-        for row in ranked(uid, {mid: user @ movie for mid, movie in movies.items() if (uid, mid) not in hidden}, k, 0)
-    ]
+def best_dot_products(users, movies, k: int | None, hidden=frozenset(), decimals: int = 6) -> list[tuple]:
+    lists = []
+    for uid, user in users.items():
+        scores = {mid: user @ movie for mid, movie in movies.items() if (uid, mid) not in hidden}
+        lists += ranked(uid, scores, k, 0, decimals)
+    return lists
 
 
 def cosines(movies) -> dict[int, dict[int, float]]:

@@ -138,7 +138,8 @@ def test_both_offline_tables_come_from_the_one_stored_model(store):
     models.train_and_publish(store, Setting(5))
     users, movies = stored_vectors(store)
     assert rows_of(store.read(tables.MODEL_SETTINGS)) == [(5, 0.1, 5, 42)]
-    assert_rows(rows_of(unnest(store.read(tables.USER_LISTS))), brute_force.best_dot_products(users, movies, 20))
+    expected = brute_force.best_dot_products(users, movies, 20, decimals=12)
+    assert_rows(rows_of(unnest(store.read(tables.USER_LISTS))), expected)
     assert_rows(rows_of(unnest(store.read(tables.NEIGHBOUR_LISTS))), brute_force.neighbours(movies))
 
 
@@ -149,7 +150,7 @@ def test_retraining_learns_from_the_events_and_lists_only_unrated_movies(store,
     history = [row for row in table_rows(awkward_dir, "ratings", "uid", "mid", "score") if row[:2] not in latest]
     history += [(*pair, score) for pair, score in latest.items()]
     users, movies = stored_vectors(store)
-    expected = brute_force.best_dot_products(users, movies, 20, hidden={row[:2] for row in history})
+    expected = brute_force.best_dot_products(users, movies, 20, hidden={row[:2] for row in history}, decimals=12)
     assert_rows(rows_of(unnest(store.read(tables.USER_LISTS))), expected)
     error = np.sqrt(np.mean([(score - users[uid] @ movies[mid]) ** 2 for uid, mid, score in history]))
     assert_rows(rows_of(store.read(tables.MODEL_ERRORS)), [("train", len(history), 0, float(error))])
