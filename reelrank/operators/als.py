@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import from_matrix, to_matrix
 from reelrank.operators.joins import lookup
-from reelrank.runtime import cached, checkpointed, core_count, materialise
+from reelrank.runtime import MAX_TASKS_PER_CORE, cached, checkpointed, core_count, deal, materialise
 
 ITERATIONS = 5
 SEED = 42
@@ -137,18 +137,17 @@ class _Blocks:
     settings: Sequence[Setting]
     rows: DataFrame
     needs: DataFrame
-    n_blocks: int
+    n_tasks: int
     most_parts: int
 
     def solve(self, fixed: DataFrame) -> DataFrame:
         """One half-step: ``(own id, n_ratings, features)``, in the precision of the fixed vectors."""
         settings, vector_type = self.settings, fixed.schema["features"].dataType.simpleString()
         sent = lookup(self.needs, fixed.select(F.col(self.other).alias("needed"), "features"), ["needed"])
-        sent = sent.repartitionById(self.n_blocks, "to_block")
         schema = f"id bigint, n_ratings bigint, features {vector_type}, part bigint, equations array<double>"
         results = checkpointed(
-            self.rows.groupBy("block")
-            .cogroup(sent.groupBy("to_block"))
+            self.rows.groupBy("task", "block")
+            .cogroup(deal(sent, "to_block", self.n_tasks).groupBy("task", "to_block"))
             .applyInArrow(lambda rows, vectors: _solve_block(rows, vectors, settings), schema)
         )
         solved = results.where(F.col("part").isNull()).select("id", "n_ratings", "features")
@@ -167,17 +166,19 @@ def _blocks(pairs: DataFrame, own: str, other: str, settings: Sequence[Setting])
     )
     sizes = pairs.groupBy("id").count().withColumn("parts", F.ceil(F.col("count") / block_rows))
     n_pairs, most_parts = sizes.agg(F.sum("count"), F.max("parts")).fillna(0).first()
-    n_blocks = max(core_count(pairs), math.ceil(n_pairs / block_rows))
+    cores = core_count(pairs)
+    n_blocks = cores * (n_pairs // (cores * block_rows) + 1)
     if most_parts > 1:
         pairs = lookup(pairs, materialise(sizes.where(F.col("parts") > 1).drop("count")), ["id"], "left")
         pairs = pairs.withColumn("part", F.pmod(F.hash("other"), "parts")).drop("parts")
     else:
         pairs = pairs.withColumn("part", F.lit(None).cast("bigint"))
     block = (F.pmod(F.xxhash64("id"), F.lit(n_blocks)) + F.coalesce("part", F.lit(0))) % n_blocks
-    rows = pairs.withColumn("block", block.cast("int")).repartitionById(n_blocks, "block")
+    n_tasks = min(n_blocks, MAX_TASKS_PER_CORE * cores)
+    rows = deal(pairs.withColumn("block", block), "block", n_tasks)
     needs = rows.select(F.col("block").alias("to_block"), F.col("other").alias("needed")).distinct()
     with cached(rows), cached(needs):
-        yield _Blocks(own, other, settings, rows, needs, n_blocks, most_parts)
+        yield _Blocks(own, other, settings, rows, needs, n_tasks, most_parts)
 
 
 def _join_parts(parts: DataFrame, most_parts: int, settings: Sequence[Setting]) -> DataFrame:

@@ -7,9 +7,8 @@ from reelrank.functions.scores import DECIMALS, FULL_DECIMALS
 from reelrank.functions.vectors import dot
 from reelrank.operators.als import SEED, FactorModel, fold_in
 from reelrank.operators.joins import lookup, salted_lookup
-from reelrank.operators.ranking import unnest
 from reelrank.operators.ratings import latest_scores
-from reelrank.operators.vector_search import VectorSearch, find_matches
+from reelrank.operators.vector_search import VectorSearch, find_matches, find_pairs
 from reelrank.runtime import spread
 
 USER_LIST_LENGTH = 20
@@ -78,7 +77,7 @@ def most_similar_pairs(
     half of the range. A pair that either of its movies finds counts for both.
     """
     search = VectorSearch(above, cosine=True, recall={above: recall, (1 + above) / 2: close_recall}, seed=seed)
-    found = unnest(find_matches(movies.withColumnRenamed("mid", "qid"), movies, search))
+    found = find_pairs(movies.withColumnRenamed("mid", "qid"), movies, search)
     once = found.groupBy(F.least("qid", "mid").alias("low"), F.greatest("qid", "mid").alias("high"))
     pairs = once.agg(F.max("score").alias("score"))
     return pairs.selectExpr("stack(2, low, high, high, low) AS (src_mid, mid)", "score")

@@ -1,6 +1,6 @@
 """Movie vectors clustered into cells, so that a search can leave most of them unread.
 
-The vectors stay in a DataFrame. Only one centre, radius and size per cell is collected and
+The vectors stay in a DataFrame. Only each cell's centre, extent and size are collected and
 sent to the tasks, and there are never more than ``MAX_CELLS`` cells.
 """
 
@@ -22,14 +22,32 @@ _CLUSTERING_PASSES = 3
 _CHUNK_ROWS = 512
 
 
+@dataclass(frozen=True)
+class Shapes:
+    """Each cell lies in a cylinder around its centre: within ``reaches`` along ``axis`` and ``radii`` across it.
+
+    User vectors all point roughly one way. With that as the axis, the bound on a cell's
+    scores is far tighter than a ball's. An axis of zero makes the cylinders balls.
+    """
+
+    centres: np.ndarray
+    axis: np.ndarray
+    reaches: np.ndarray
+    radii: np.ndarray
+
+    def slack(self, vectors: np.ndarray) -> np.ndarray:
+        """For each query and cell, the most by which a member can outscore the centre."""
+        along, across = _lengths(vectors, self.axis)
+        return np.outer(along, self.reaches) + np.outer(across, self.radii)
+
+
 @dataclass(frozen=True)
 class Cells:
-    """``members`` gives each ``(mid, features)`` a ``cell``; the arrays describe the cells by number."""
+    """``members`` gives each ``(mid, features)`` a ``cell``; the other fields describe the cells by number."""
 
     members: DataFrame
     sizes: np.ndarray
-    centres: np.ndarray | None = None
-    radii: np.ndarray | None = None
+    shapes: Shapes | None = None
 
 
 def points(features: pa.Array | pa.ChunkedArray, unit: bool) -> np.ndarray:
@@ -48,30 +66,31 @@ def single_cell(movies: DataFrame, n_movies: int) -> Cells:
     return Cells(movies.withColumn("cell", F.lit(0)), np.array([n_movies]))
 
 
-def cluster(movies: DataFrame, n_cells: int, unit: bool, seed: int, metric: np.ndarray | None = None) -> Cells:
+def cluster(movies: DataFrame, n_cells: int, queries: np.ndarray, unit: bool, seed: int) -> Cells:
     """Group ``(mid, features)`` by a few passes of k-means.
 
-    With the queries' second moments as ``metric``, movies are close when queries give them
-    similar scores, which suits dot products far better than plain distance (Guo et al.,
-    "Quantization based fast inner product search", 2016).
+    Two movies count as close when a sample of ``queries`` gives them similar scores, which
+    suits dot products far better than plain distance does (Guo et al., "Quantization based
+    fast inner product search", 2016).
     """
+    metric = queries.T @ queries / len(queries)
+    axis = np.zeros(len(metric)) if unit else np.linalg.eigh(metric).eigenvectors[:, -1]
     start = seeded_sample(movies, "mid", min(n_cells, MAX_CELLS), seed)
     centres = np.unique(points(start["features"], unit), axis=0)
-    metric = np.eye(centres.shape[1]) if metric is None else metric
     for _ in range(_CLUSTERING_PASSES):
         centres = _recentre(movies, centres, metric, unit)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, vectors in _chunks(batches, unit):
             cell = _nearest(vectors, centres, metric)
-            distance = np.linalg.norm(vectors - centres[cell], axis=1)
-            yield batch.append_column("cell", pa.array(cell)).append_column("distance", pa.array(distance))
+            added = map(pa.array, (cell, *_lengths(vectors - centres[cell], axis)))
+            yield pa.record_batch([*batch.columns, *added], names=[*batch.column_names, "cell", "along", "across"])
 
-    members = materialise(movies.mapInArrow(place, f"{movies.schema.toDDL()}, cell int, distance double"))
-    sizes, radii = np.zeros(len(centres), dtype=np.int64), np.zeros(len(centres))
-    for cell, size, radius in members.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        sizes[cell], radii[cell] = size, radius
-    return Cells(members.drop("distance"), sizes, centres, radii)
+    members = materialise(movies.mapInArrow(place, f"{movies.schema.toDDL()}, cell int, along double, across double"))
+    sizes, (reaches, radii) = np.zeros(len(centres), dtype=np.int64), np.zeros((2, len(centres)))
+    for cell, *figures in members.groupBy("cell").agg(F.count("*"), F.max("along"), F.max("across")).collect():
+        sizes[cell], reaches[cell], radii[cell] = figures
+    return Cells(members.drop("along", "across"), sizes, Shapes(centres, axis, reaches, radii))
 
 
 def cell_ranks(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -79,20 +98,17 @@ def cell_ranks(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argsort(np.argsort(-vectors @ centres.T, axis=1, kind="stable"), axis=1)
 
 
-def route(queries: DataFrame, cells: Cells, unit: bool, probes: int | None) -> DataFrame:
+def route(queries: DataFrame, shapes: Shapes, unit: bool, probes: int | None) -> DataFrame:
     """List in ``cells`` where each ``(qid, features, floor)`` could find a score of at least its floor.
 
-    No member of a cell scores more than its centre does plus its radius times the query's
-    length, so leaving out the other cells loses nothing. ``probes`` further restricts a
-    query to that many of its most promising cells.
+    Leaving out the other cells loses nothing. ``probes`` further restricts a query to that
+    many of its most promising cells.
     """
-    centres, radii = cells.centres, cells.radii
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, vectors in _chunks(batches, unit):
-            promise = vectors @ centres.T
-            ceiling = promise + np.outer(np.linalg.norm(vectors, axis=1), radii)
-            wanted = ceiling >= batch["floor"].to_numpy()[:, None] - TIE_MARGIN
+            promise = vectors @ shapes.centres.T
+            wanted = promise + shapes.slack(vectors) >= batch["floor"].to_numpy()[:, None] - TIE_MARGIN
             if probes is not None:
                 wanted &= promise >= np.partition(promise, -probes, axis=1)[:, [-probes]]
             offsets = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))]).astype(np.int32)
@@ -109,6 +125,12 @@ def _chunks(batches: Iterator[pa.RecordBatch], unit: bool) -> Iterator[tuple[pa.
             yield chunk, points(chunk["features"], unit)
 
 
+def _lengths(vectors: np.ndarray, axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each vector goes along the axis, and how far across it."""
+    along = vectors @ axis
+    return np.abs(along), np.linalg.norm(vectors - np.outer(along, axis), axis=1)
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray, metric: np.ndarray) -> np.ndarray:
     weighted = centres @ metric
     return np.argmax(vectors @ weighted.T - (weighted * centres).sum(axis=1) / 2, axis=1).astype(np.int32)

@@ -24,16 +24,17 @@ from reelrank.functions.vectors import is_nonzero
 from reelrank.operators.joins import lookup, stack
 from reelrank.operators.ranking import best_first, nest_in_pages, number_rows, top_per_group
 from reelrank.operators.vector_cells import Cells, cell_ranks, cluster, points, route, seeded_sample, single_cell
-from reelrank.runtime import core_count, materialise
+from reelrank.runtime import MAX_TASKS_PER_CORE, core_count, deal, materialise
 
 _LISTS_SCHEMA = "qid bigint, recs array<struct<mid:bigint,score:double>>"
 _TILE_QUERIES = 16_384
-# A task scores about this many pairs, unless each core would then get more than _MAX_WAVES tasks.
+# The pairs that a task should score in all.
 _TASK_PAIRS = 2**30
-_MAX_WAVES = 64
 # The scores that a task holds at one time.
 _CHUNK_PAIRS = 2**19
-_CALIBRATION_QUERIES = 1024
+_SAMPLED_QUERIES = 1024
+# An exact search may send a query to every cell, so its cells are large enough to be worth the trip.
+_CELLS_PER_SHARD = 8
 
 
 @dataclass(frozen=True)
@@ -70,27 +71,39 @@ def find_matches(
 
     ``hidden`` holds ``(qid, mid)`` pairs that are taken out before the cut to ``k``.
     """
+    lists, are_whole = _partial_lists(queries, movies, search, hidden)
+    if are_whole:
+        return lists.select("qid", F.lit(1).alias("first_rank"), "recs")
+    order = best_first(decimals=search.decimals)
+    if search.k is None:
+        ranked = number_rows(materialise(lists).select("qid", F.inline("recs")), ["qid"], order)
+    else:
+        ranked = top_per_group(lists.select("qid", F.inline("recs")), ["qid"], search.k, order)
+    return nest_in_pages(ranked, "qid", search.shard_size)
+
+
+def find_pairs(queries: DataFrame, movies: DataFrame, search: VectorSearch) -> DataFrame:
+    """All matches as ``(qid, mid, score)``, without the cost of ranking them. ``search.k`` is ignored."""
+    lists, _ = _partial_lists(queries, movies, replace(search, k=None), hidden=None)
+    return lists.select("qid", F.inline("recs"))
+
+
+def _partial_lists(
+    queries: DataFrame, movies: DataFrame, search: VectorSearch, hidden: DataFrame | None
+) -> tuple[DataFrame, bool]:
+    """Sorted lists that together hold all matches, and whether there is just one per query."""
     queries = queries.where(is_nonzero(F.col("features"))).select(F.col("qid").cast("bigint"), "features")
     movies = movies.where(is_nonzero(F.col("features"))).select(F.col("mid").cast("bigint"), "features")
     if hidden is not None:
         hidden = hidden.select(F.col("qid").cast("bigint"), F.col("mid").cast("bigint")).distinct()
     n_movies = movies.count()
-    is_exact = search.recall is None or n_movies == 0 or queries.isEmpty()
-    if is_exact and n_movies <= search.shard_size:
-        return _search_everywhere(queries, movies, n_movies, search, hidden).select(
-            "qid", F.lit(1).alias("first_rank"), "recs"
-        )
-    if is_exact:
-        cells, probes = cluster(movies, math.ceil(8 * n_movies / search.shard_size), search.cosine, search.seed), None
-    else:
-        cells, probes = _calibrated_cells(queries, movies, n_movies, search)
-    partial_lists = _search_cells(queries, cells, probes, search, hidden)
-    order = best_first(decimals=search.decimals)
-    if search.k is None:
-        ranked = number_rows(materialise(partial_lists).select("qid", F.inline("recs")), ["qid"], order)
-    else:
-        ranked = top_per_group(partial_lists.select("qid", F.inline("recs")), ["qid"], search.k, order)
-    return nest_in_pages(ranked, "qid", search.shard_size)
+    if (search.recall is None and n_movies <= search.shard_size) or n_movies == 0 or queries.isEmpty():
+        return _search_everywhere(queries, movies, n_movies, search, hidden), True
+    sample = seeded_sample(queries, "qid", _SAMPLED_QUERIES, search.seed + 1).sort_by("qid")
+    n_cells = math.isqrt(n_movies) if search.recall else math.ceil(_CELLS_PER_SHARD * n_movies / search.shard_size)
+    cells = cluster(movies, n_cells, points(sample["features"], search.cosine), search.cosine, search.seed)
+    probes = _calibrate(sample, cells, search) if search.recall else None
+    return _search_cells(queries, cells, probes, search, hidden), False
 
 
 def _search_everywhere(
@@ -105,33 +118,32 @@ def _search_cells(
 ) -> DataFrame:
     queries = queries.withColumn("floor", F.lit(float(search.above)))
     if search.k is None:
-        return _score_tiles(materialise(route(queries, cells, search.cosine, probes)), cells, search, hidden)
-    at_home = materialise(route(queries, cells, search.cosine, probes=1))
+        return _score_tiles(materialise(route(queries, cells.shapes, search.cosine, probes)), cells, search, hidden)
+    at_home = materialise(route(queries, cells.shapes, search.cosine, probes=1))
     first_lists = materialise(_score_tiles(at_home, cells, search, hidden))
     floors = first_lists.groupBy("qid").agg(F.max(F.get("recs", search.k - 1)["score"]).alias("reached"))
     raised = at_home.join(floors, "qid", "left").select(
         "qid", "features", F.coalesce("reached", "floor").alias("floor"), F.col("cells").alias("visited")
     )
-    onward = route(raised, cells, search.cosine, probes).withColumn("cells", F.array_except("cells", "visited"))
-    return first_lists.unionByName(_score_tiles(materialise(onward), cells, search, hidden))
+    onward = route(raised, cells.shapes, search.cosine, probes)
+    elsewhere = materialise(onward.withColumn("cells", F.array_except("cells", "visited")))
+    return first_lists.unionByName(_score_tiles(elsewhere, cells, search, hidden))
 
 
-def _calibrated_cells(queries: DataFrame, movies: DataFrame, n_movies: int, search: VectorSearch) -> tuple[Cells, int]:
-    """Fine cells, and how many of them a query must visit for a sample's true matches to be found."""
-    sample = seeded_sample(queries, "qid", _CALIBRATION_QUERIES, search.seed + 1).sort_by("qid")
-    vectors = points(sample["features"], search.cosine)
-    cells = cluster(movies, math.isqrt(n_movies), search.cosine, search.seed, vectors.T @ vectors / len(vectors))
-    truth = _search_everywhere(queries.sparkSession.createDataFrame(sample), movies, n_movies, search)
+def _calibrate(sample: pa.Table, cells: Cells, search: VectorSearch) -> int:
+    """How many cells a query must visit for the wanted share of a sample's true matches to be found."""
+    queries, vectors = cells.members.sparkSession.createDataFrame(sample), points(sample["features"], search.cosine)
+    truth = _search_everywhere(queries, cells.members, int(cells.sizes.sum()), search)
     counts = [F.count_if(F.col("score") > level) for level in search.recall]
     homes = lookup(truth.select("qid", F.inline("recs")), cells.members.select("mid", "cell"), ["mid"])
     # At most one row per sampled query and cell.
     qid, cell, *per_level = (column.to_numpy() for column in homes.groupBy("qid", "cell").agg(*counts).toArrow())
-    rank = cell_ranks(vectors, cells.centres)[np.searchsorted(sample["qid"].to_numpy(), qid), cell]
+    rank = cell_ranks(vectors, cells.shapes.centres)[np.searchsorted(sample["qid"].to_numpy(), qid), cell]
     probes = 1
     for share, matches in zip(search.recall.values(), per_level):
         found_within = np.cumsum(np.bincount(rank, matches, minlength=1))
         probes = max(probes, int(np.searchsorted(found_within, share * found_within[-1])) + 1)
-    return cells, probes
+    return probes
 
 
 def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden: DataFrame | None) -> DataFrame:
@@ -144,7 +156,7 @@ def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden:
     block_size = min(_TILE_QUERIES, visitors.sum() // cores + 1)
     n_blocks, n_shards = -(-visitors // block_size), -(-cells.sizes // search.shard_size)
     n_tiles = n_blocks * n_shards
-    waves = np.clip(visitors @ cells.sizes.astype(float) // (_TASK_PAIRS * cores), 1, _MAX_WAVES)
+    waves = np.clip(visitors @ cells.sizes.astype(float) // (_TASK_PAIRS * cores), 1, MAX_TASKS_PER_CORE)
     n_tasks = int(np.clip(n_tiles.sum(), 1, waves * cores))
 
     blocks, shards, first_tile = map(_of_cell, (n_blocks, n_shards, np.cumsum(n_tiles) - n_tiles))
@@ -165,9 +177,7 @@ def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden:
     def score(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _score_tile(pa.Table.from_batches(tile), search)
 
-    # Tiles are dealt to tasks in turn; hashing so few keys would leave some tasks with several and others idle.
-    dealt = stack(*parts).withColumn("task", (F.col("tile") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
-    return dealt.groupBy("task", "tile").applyInArrow(score, _LISTS_SCHEMA)
+    return deal(stack(*parts), "tile", n_tasks).groupBy("task", "tile").applyInArrow(score, _LISTS_SCHEMA)
 
 
 def _of_cell(values: np.ndarray) -> Column:

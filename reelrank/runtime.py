@@ -9,8 +9,11 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Beyond this, a task takes several blocks of work one after another, and the shuffle stays manageable.
+MAX_TASKS_PER_CORE = 64
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -91,6 +94,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
 
+def deal(rows: DataFrame, number: str, n_tasks: int) -> DataFrame:
+    """Deal numbered groups to tasks in turn, and add the column ``task``.
+
+    Hashing so few keys would give some tasks several groups and leave others idle. Grouping
+    the result by ``task`` and the number needs no further shuffle.
+    """
+    return rows.withColumn("task", (F.col(number) % n_tasks).cast("int")).repartitionById(n_tasks, "task")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's size limit for broadcast joins."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
