@@ -10,6 +10,7 @@ from reelrank.runtime import core_count, fits_broadcast, materialise
 
 # A key with fewer rows is never worth splitting.
 MIN_HOT_ROWS = 10_000
+# Hot keys are spotted in a sample of about this size. The join itself always takes every row.
 _CENSUS_ROWS = 1_000_000
 MAX_LISTED_IDS = 1000
 
@@ -80,12 +81,10 @@ def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFr
 def number_distinct(rows: DataFrame, column: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Number the distinct values of a column, so that work on a value is done once for all its copies.
 
-    Returns the rows with the number ``name`` in the place of the column, and the table of
-    values with their number and their count of ``copies``.
+    Returns the rows with the number ``name`` in the place of the column, and the numbered values.
     """
-    values = rows.groupBy(column).agg(F.count("*").alias("copies"))
-    values = materialise(values.withColumn(name, F.monotonically_increasing_id()))
-    return lookup(rows, values.drop("copies"), [column]).drop(column), values
+    values = materialise(rows.select(column).distinct().withColumn(name, F.monotonically_increasing_id()))
+    return lookup(rows, values, [column]).drop(column), values
 
 
 def stack(*parts: DataFrame) -> DataFrame:

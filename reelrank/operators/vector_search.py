@@ -12,7 +12,7 @@ the cells per query, to the number that reaches the wanted recall on a sample of
 
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa

@@ -22,11 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if there is no such folder."""
+    """The names of a folder's entries, which must be free of commas; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    # One string, "{path,path}", crosses from the JVM far faster than thousands of entries one by one.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return [path.rpartition("/")[2] for path in listing[1:-1].split(",") if path]
 
 
 def _locate(spark: SparkSession, path: str):

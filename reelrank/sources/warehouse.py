@@ -52,8 +52,8 @@ class _Folder:
 class Warehouse:
     """The tables under ``root``.
 
-    A table that was never replaced starts from ``<inputs>/<name>.parquet`` if that
-    exists. The input folder is only read.
+    A table starts from ``<inputs>/<name>.parquet`` if that exists, and depends on that
+    file until it is replaced or compacted. The input folder is only read.
     """
 
     spark: SparkSession
@@ -147,7 +147,7 @@ class Warehouse:
         if len(changes) < len(live):
             rows = self._scan(table, live[-1].path)
         else:
-            rows = self._given(table, missing_ok or bool(changes))
+            rows = self._given(table, missing_ok and not changes)
         if only:
             rows = only(rows).select(*table.columns)
         if changes:
@@ -165,6 +165,10 @@ class Warehouse:
         if written is None:
             live = self._live(folders)
             version = live[0].last + 1 if live else 1
+            if not (whole or live or self._input_path(table)):
+                # With nothing to change, the changes are the whole table.
+                whole = True
+                rows = rows.where(F.col("_change") != _DROP).drop("_change") if table.key else rows
             written = self._write(table, rows, version, 0 if whole else version, self.label)
             self._merge_changes(table, [written] if whole else [written, *live])
         return self._scan(table, written.path) if written.first == 0 else self._net_effect(table, [written])[0]
@@ -209,12 +213,15 @@ class Warehouse:
             added = added.join(cleared, key, "left").where(F.col("_version") >= F.coalesce("_cleared_at", F.lit(0)))
         return added.select(*table.columns), cleared.select(key)
 
-    def _given(self, table: Table, missing_ok: bool) -> DataFrame:
+    def _input_path(self, table: Table) -> str | None:
         path = f"{self.inputs}/{table.name}.parquet"
-        if self.inputs and files.exists(self.spark, path):
+        return path if self.inputs and files.exists(self.spark, path) else None
+
+    def _given(self, table: Table, missing_ok: bool) -> DataFrame:
+        if path := self._input_path(table):
             return self.spark.read.schema(table.schema).parquet(path)
         if not missing_ok:
-            raise FileNotFoundError(f"Table {table.name} is neither in {self.root} nor among the inputs.")
+            raise FileNotFoundError(f"Table {table.name} is neither whole in {self.root} nor among the inputs.")
         nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 

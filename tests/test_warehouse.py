@@ -67,6 +67,8 @@ def test_changes_apply_on_top_of_an_input_that_stays_untouched(store, tmp_path):
     store.upsert(NOTES, notes(store, (1, ""), (2, "c"), (3, "d")), remove_if=F.col("text") == "")
     assert rows_of(store.read(NOTES)) == [(2, "c"), (3, "d")]
     assert rows_of(store.spark.read.parquet(given)) == [(1, "a"), (2, "b")]
+    with pytest.raises(FileNotFoundError):
+        Warehouse(store.spark, store.root).read(NOTES, missing_ok=True)
 
 
 def test_a_missing_table_is_an_error_unless_allowed(store):
