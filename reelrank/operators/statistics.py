@@ -91,7 +91,7 @@ def best_per_genre(
 
 def most_rated(counts: DataFrame, n: int = CHART_LENGTH) -> DataFrame:
     """The ``n`` movies with the most ratings of all time."""
-    return top_overall(counts.select("mid", "n"), n, most_rated_first())
+    return top_overall(counts, n, most_rated_first())
 
 
 def hot_movies(monthly: DataFrame, n: int = CHART_LENGTH) -> DataFrame:

@@ -19,11 +19,12 @@ def publish_documents(store: Warehouse) -> None:
 
 
 def refresh_documents(store: Warehouse, touched: DataFrame) -> None:
-    """Rewrite the documents of the movies in ``touched``, or publish the corpus if there is none yet."""
+    """Rewrite or remove the documents of the movies in ``touched``, or publish the corpus if there is none yet."""
     if not store.version(tables.SEARCH_DOCUMENTS):
         publish_documents(store)
         return
-    store.upsert(tables.SEARCH_DOCUMENTS, search_documents(*_movies_and_tags(store, touched)))
+    documents = search_documents(*_movies_and_tags(store, touched))
+    store.upsert(tables.SEARCH_DOCUMENTS, documents, remove=touched.select("mid").dropna().distinct())
 
 
 def read_index(store: Warehouse) -> TextIndex:

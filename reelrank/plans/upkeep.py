@@ -76,10 +76,12 @@ def delete_tags(store: Warehouse, requests: DataFrame) -> None:
 
 
 def delete_movies(store: Warehouse, requests: DataFrame) -> None:
-    """Remove withdrawn movies from the catalogue. Their ratings and tags stay."""
+    """Remove withdrawn movies from the catalogue and the search corpus. Their ratings and tags stay."""
     withdrawn = calls_to(requests, "remove_movie")
     step = store.step_for("delete-movies", withdrawn)
     step.replace(tables.MOVIES, without(step.before(tables.MOVIES), withdrawn, ["mid"]))
+    if step.version(tables.SEARCH_DOCUMENTS):
+        refresh_documents(step, withdrawn)
 
 
 def register_users(store: Warehouse, requests: DataFrame) -> None:

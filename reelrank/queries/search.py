@@ -11,7 +11,6 @@ from reelrank.operators.ranking import unnest
 from reelrank.operators.text_index import TextIndex, catalogue_postings, index_of, postings_of
 from reelrank.plans import upkeep
 from reelrank.plans.search import build_index, publish_documents, read_index, refresh_index
-from reelrank.runtime import run_together
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
 
@@ -34,9 +33,9 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term statistics of a stored index after new tags and withdrawn movies were worked in."""
     store = Warehouse.scratch(spark, data_dir)
     requests = calls_to(store.read(tables.API_REQUESTS), "newtag", "remove_movie")
-    run_together(spark, lambda: build_index(store), lambda: publish_documents(store))
-    run_together(spark, lambda: upkeep.submit_tags(store, requests), lambda: upkeep.delete_movies(store, requests))
-    refresh_index(store, requests)
+    build_index(store)
+    for job in (upkeep.delete_movies, upkeep.submit_tags, refresh_index):
+        job(store, requests)
     return store.read(tables.TERM_STATISTICS)
 
 

@@ -8,6 +8,7 @@ from reelrank.operators.catalog import cards
 from reelrank.operators.joins import stack
 from reelrank.operators.ranking import unnest
 from reelrank.plans.statistics import publish_genre_lists, rebuild_statistics, refresh_statistics
+from reelrank.runtime import materialise
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
 
@@ -69,22 +70,25 @@ def genre_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_movies_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred movies most rated in the latest months, ready to show."""
     store = Warehouse.scratch(spark, data_dir)
-    chart = statistics.hot_movies(statistics.monthly_totals(store.read(tables.RATINGS)))
-    return _shown(store, chart).select("rank", "mid", "yearmonth", "n", "name", "avg_score")
+    monthly = materialise(statistics.monthly_totals(store.read(tables.RATINGS)))
+    chart, averages = statistics.hot_movies(monthly), statistics.averages_from_months(monthly)
+    shown = cards(chart, store.read(tables.MOVIES), averages, "name")
+    return shown.select("rank", "mid", "yearmonth", "n", "name", "avg_score")
 
 
 def most_rated_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most rated movies of all time, ready to show."""
     store = Warehouse.scratch(spark, data_dir)
-    chart = statistics.most_rated(_averages(store))
-    return _shown(store, chart).select("rank", "mid", "n", "name", "genres", "avg_score")
+    shown = statistics.most_rated(_averages(store)).join(store.read(tables.MOVIES), "mid")
+    return shown.select("rank", "mid", "n", "name", "genres", "avg_score")
 
 
 def new_movies_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred latest releases, ready to show."""
     store = Warehouse.scratch(spark, data_dir)
-    chart = statistics.newest_movies(store.read(tables.MOVIES))
-    return _shown(store, chart).select("rank", "mid", "issue_date", "name", "avg_score")
+    movies = store.read(tables.MOVIES)
+    shown = cards(statistics.newest_movies(movies), movies, _averages(store), "name")
+    return shown.select("rank", "mid", "issue_date", "name", "avg_score")
 
 
 def monthly_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,3 @@ def monthly_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _averages(store: Warehouse) -> DataFrame:
     return statistics.movie_averages(store.read(tables.RATINGS))
-
-
-def _shown(store: Warehouse, chart: DataFrame) -> DataFrame:
-    return cards(chart, store.read(tables.MOVIES), _averages(store), "name", "genres")

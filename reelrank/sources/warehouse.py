@@ -193,6 +193,9 @@ class Warehouse:
                 rows = rows.withColumn("_version", F.lit(last).cast("bigint"))
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
         rows.write.format(table.format).options(**options).save(path)
+        twins = [folder for folder in self._folders(table) if folder.last == last and folder.path != path]
+        if first in (0, last) and any(map(self._is_finished, twins)):
+            raise RuntimeError(f"Another job also wrote version {last} of {table.name}; only one of the two counts.")
         return _Folder(path, last, first, label)
 
     def _net_effect(

@@ -15,7 +15,7 @@ from tests.brute_force import as_vectors, table_rows
 from tests.support import assert_rows, at, frame, rows_of
 
 STATISTICS = (tables.RATING_COUNTS, tables.MONTHLY_COUNTS, tables.AVERAGES, tables.GENRE_LISTS)
-INDEX = (tables.POSTINGS, tables.TERM_STATISTICS, tables.FIELD_STATISTICS)
+INDEX = (tables.SEARCH_DOCUMENTS, tables.POSTINGS, tables.TERM_STATISTICS, tables.FIELD_STATISTICS)
 
 
 @pytest.fixture
@@ -124,12 +124,12 @@ def test_refreshed_statistics_equal_rebuilt_ones(store):
 
 def test_a_refreshed_index_equals_a_rebuilt_one(store):
     requests = store.read(tables.API_REQUESTS)
-    search.build_index(store)
+    store.run(search.publish_documents, search.build_index)
     for job in (upkeep.submit_tags, upkeep.delete_tags, upkeep.delete_movies, search.refresh_index):
         job(store, requests)
     search.refresh_index(store, requests)
     refreshed = [store.read(table) for table in INDEX]
-    search.build_index(store)
+    store.run(search.publish_documents, search.build_index)
     for table, rows in zip(INDEX, refreshed):
         assert_rows(rows_of(rows), rows_of(store.read(table)))
 

@@ -54,6 +54,18 @@ def test_a_step_writes_once_and_remembers_what_came_before(store):
     assert rows_of(store.read(NOTES)) == [(1, "a"), (2, "first try")]
 
 
+def test_two_writers_at_once_are_reported(store, monkeypatch):
+    write = Warehouse._write
+
+    def overtaken(self, *arguments):
+        write(self, *arguments)
+        return write(self, *arguments)
+
+    monkeypatch.setattr(Warehouse, "_write", overtaken)
+    with pytest.raises(RuntimeError, match="also wrote version 1"):
+        store.replace(NOTES, notes(store, (1, "a")))
+
+
 def test_a_batch_is_recognised_by_its_contents(store):
     batch = notes(store, (1, "a"), (2, "b"))
     assert store.step_for("job", batch) == store.step_for("job", batch.repartition(3))
