@@ -20,6 +20,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Any join that has lost its keys fails instead of pairing all rows.
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
