@@ -1,16 +1,20 @@
 """Sessions, durable intermediate results and side-by-side jobs."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.sources.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Beyond this, a task takes several blocks of work one after another, and the shuffle stays manageable.
 MAX_TASKS_PER_CORE = 64
@@ -29,6 +33,11 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, the values that open blocks of shuffles_released found, oldest first.
+_releasing: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_releasing_lock = threading.Lock()
+
 
 def build_session(app_name: str = "reelrank", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to ``spark-submit``."""
@@ -51,6 +60,35 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/reelrank-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder at a :func:`scratch_path`, and remove it again at the end of the block."""
+    path = scratch_path(spark, purpose)
+    file_system, folder = locate(spark, path)
+    file_system.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        file_system.delete(folder, True)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's writes as they finish, not at some later garbage collection.
+
+    Blocks may overlap in several threads; the last to end restores the session's setting.
+    """
+    with _releasing_lock:
+        found = _releasing.setdefault(spark, [])
+        found.append(spark.conf.get(_RELEASE_SETTING))
+        spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _releasing_lock:
+            spark.conf.set(_RELEASE_SETTING, found.pop())
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a table in the shared checkpoint folder, and read it back.
 

@@ -17,13 +17,13 @@ def read_rating_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, which must be free of commas; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     # One string, "{path,path}", crosses from the JVM far faster than thousands of entries one by one.
@@ -32,6 +32,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing[1:-1].split(",") if path]
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
