@@ -1,9 +1,10 @@
 """Joins and running totals that hold up when one key has a large share of the rows."""
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.runtime import core_count, fits_broadcast, materialise
@@ -56,12 +57,33 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def keys_in(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """:func:`matching` as a filter that can be applied to several tables."""
-    return partial(matching, wanted=wanted, keys=keys)
+def bucket_of(column: str, n_buckets: int) -> Column:
+    """The bucket of a key, whatever the width of its type."""
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(n_buckets))
 
 
-def ids_in(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+@dataclass(frozen=True)
+class KeyFilter:
+    """:func:`matching` as a filter that can be applied to several tables, or a ``condition`` that does the same."""
+
+    wanted: DataFrame
+    keys: Sequence[str]
+    condition: Column | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return matching(rows, self.wanted, self.keys) if self.condition is None else rows.where(self.condition)
+
+    def buckets(self, column: str, n_buckets: int) -> list[int]:
+        """The buckets that can hold a wanted value of one key column."""
+        return [number for (number,) in self.wanted.select(bucket_of(column, n_buckets)).distinct().collect()]
+
+
+def keys_in(wanted: DataFrame, keys: Sequence[str]) -> KeyFilter:
+    """The filter for rows whose key occurs in ``wanted``."""
+    return KeyFilter(wanted, keys)
+
+
+def ids_in(wanted: DataFrame, key: str) -> KeyFilter:
     """:func:`keys_in` for one integer key, which for a small batch becomes a plain ``IN`` list.
 
     That needs no join, and reaches the file reader, which skips the pages of a sorted table that lack the ids.
@@ -69,8 +91,7 @@ def ids_in(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     ids = wanted.select(key).dropna().distinct().take(MAX_LISTED_IDS + 1)
     if not 0 < len(ids) <= MAX_LISTED_IDS:
         return keys_in(wanted, [key])
-    is_wanted = F.expr(f"{key} IN ({', '.join(f'{value}L' for (value,) in ids)})")
-    return lambda rows: rows.where(is_wanted)
+    return KeyFilter(wanted, [key], F.expr(f"{key} IN ({', '.join(f'{value}L' for (value,) in ids)})"))
 
 
 def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,8 +15,16 @@ from reelrank.sources.warehouse import Warehouse
 
 
 def read_model(store: Warehouse) -> FactorModel:
-    """The newest stored model, or the supplied one if none was trained."""
-    return FactorModel(store.read(tables.USER_FACTORS), store.read(tables.MOVIE_FACTORS))
+    """The newest model that was stored completely, or the supplied one if none was trained."""
+    user_version, movie_version = _vector_versions(store)
+    return FactorModel(
+        store.read(tables.USER_FACTORS, version=user_version), store.read(tables.MOVIE_FACTORS, version=movie_version)
+    )
+
+
+def read_movie_vectors(store: Warehouse) -> DataFrame:
+    """The movie side of :func:`read_model`, for jobs that need no user vectors."""
+    return store.read(tables.MOVIE_FACTORS, version=_vector_versions(store)[1])
 
 
 def train_model(
@@ -29,7 +37,7 @@ def train_model(
 
 def refit_model(store: Warehouse) -> FactorModel:
     """Refit the stored model to the current ratings, store it, and return it in full precision."""
-    start = store.read(tables.MOVIE_FACTORS)
+    start = read_movie_vectors(store)
     model = als.refit(store.read(tables.RATINGS), start)
     _store_model(store, model, Setting(als.vector_length(start)), seed=None)
     return model
@@ -69,7 +77,7 @@ def publish_user_lists(
 
 def publish_neighbour_lists(store: Warehouse, k: int | None = None) -> None:
     """Replace each movie's list of similar movies. It is complete unless ``k`` is given."""
-    store.replace(tables.NEIGHBOUR_LISTS, collaborative.similar_movies(store.read(tables.MOVIE_FACTORS), k))
+    store.replace(tables.NEIGHBOUR_LISTS, collaborative.similar_movies(read_movie_vectors(store), k))
 
 
 def train_and_publish(
@@ -101,13 +109,26 @@ def publish_content_lists(store: Warehouse, slots: int | None = content.HASH_SLO
     store.replace(tables.CONTENT_LISTS, content.alike_by_genre(store.read(tables.MOVIES), slots))
 
 
+def _vector_versions(store: Warehouse) -> tuple[int | None, int | None]:
+    if not store.version(tables.MODEL_SETTINGS):
+        return None, None
+    return store.read(tables.MODEL_SETTINGS).select("user_version", "movie_version").first()
+
+
 def _store_model(store: Warehouse, model: FactorModel, setting: Setting, seed: int | None) -> FactorModel:
-    used = {"factors": setting.factors, "reg": setting.reg, "iterations": als.ITERATIONS, "seed": seed}
-    record = store.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in used.items()})
-    users, movies, _ = run_together(
+    """Write both vector tables, and only then the record that makes readers use them."""
+    if not store.version(tables.MODEL_SETTINGS):
+        _record_model(store.outside_step())
+    users, movies = run_together(
         store.spark,
         lambda: store.replace(tables.USER_FACTORS, model.users),
         lambda: store.replace(tables.MOVIE_FACTORS, model.movies),
-        lambda: store.replace(tables.MODEL_SETTINGS, record),
     )
+    _record_model(store, factors=setting.factors, reg=setting.reg, iterations=als.ITERATIONS, seed=seed)
     return FactorModel(users, movies)
+
+
+def _record_model(store: Warehouse, **values: float | None) -> None:
+    values |= {"user_version": store.version(tables.USER_FACTORS), "movie_version": store.version(tables.MOVIE_FACTORS)}
+    record = store.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in values.items()})
+    store.replace(tables.MODEL_SETTINGS, record)

@@ -1,5 +1,7 @@
 """Text files, JSON dumps and folder listings, on any file system that Spark can reach."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 RATING_DUMP_SCHEMA = "uid bigint, mid bigint, score double, ts_raw bigint"
@@ -21,18 +23,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and those above it."""
+    file_system, location = locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Cannot make the folder {path}.")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not yet in use."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, which must be free of commas; none if there is no such folder."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     # One string, "{path,path}", crosses from the JVM far faster than thousands of entries one by one.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    paths = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java_class(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     return [path.rpartition("/")[2] for path in listing[1:-1].split(",") if path]
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in its terms."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

@@ -13,7 +13,8 @@ class Table:
     """A table's name, file format and column types.
 
     Files are sorted by ``key`` and updates address rows by it; it need not be unique.
-    A writer may leave out the ``optional`` columns, which then read as null.
+    A writer may leave out the ``optional`` columns, which then read as null. A large table
+    is cut into buckets by its first key column, or by ``bucket_by`` where that has few values.
     """
 
     name: str
@@ -21,6 +22,12 @@ class Table:
     required: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
     format: str = "parquet"
+    bucket_by: str | None = None
+
+    @property
+    def bucket_column(self) -> str:
+        """The key column whose hash places a row in a bucket."""
+        return self.bucket_by or self.key[0]
 
     @property
     def columns(self) -> dict[str, str]:
@@ -109,7 +116,10 @@ SIGN_UPS = Table(
 # Rating statistics.
 RATING_COUNTS = Table("rating_counts", ("mid",), {"mid": "bigint", "n": "bigint"})
 MONTHLY_COUNTS = Table(
-    "monthly_counts", ("yearmonth", "mid"), {"yearmonth": "int", "mid": "bigint", "n": "bigint", "score_sum": "double"}
+    "monthly_counts",
+    ("yearmonth", "mid"),
+    {"yearmonth": "int", "mid": "bigint", "n": "bigint", "score_sum": "double"},
+    bucket_by="mid",
 )
 AVERAGES = Table("averages", ("mid",), {"mid": "bigint", "n": "bigint", "score_sum": "double", "avg_score": "double"})
 GENRE_LISTS = Table("genre_lists", ("genre",), {"genre": "string", **_RECS})
@@ -117,7 +127,13 @@ GENRE_LISTS = Table("genre_lists", ("genre",), {"genre": "string", **_RECS})
 # The latent factor model and its evaluation.
 USER_FACTORS = Table("user_factors", ("uid",), {"uid": "bigint", **_FEATURES}, {"n_ratings": "bigint"})
 MOVIE_FACTORS = Table("movie_factors", ("mid",), {"mid": "bigint", **_FEATURES}, {"n_ratings": "bigint"})
-MODEL_SETTINGS = Table("model_settings", (), {"factors": "int", "reg": "double", "iterations": "int", "seed": "bigint"})
+# Written last, it names the versions of the two vector tables that belong together.
+MODEL_SETTINGS = Table(
+    "model_settings",
+    (),
+    {"user_version": "bigint", "movie_version": "bigint"},
+    {"factors": "int", "reg": "double", "iterations": "int", "seed": "bigint"},
+)
 TRAIN_RATINGS = Table("train_ratings", ("uid", "mid"), _RATING, _EITHER_TIME)
 TEST_RATINGS = Table("test_ratings", ("uid", "mid"), _RATING, _EITHER_TIME)
 MODEL_ERRORS = Table(
@@ -148,7 +164,10 @@ LIVE_LISTS = Table("live_lists", ("uid",), {"uid": "bigint", "model_version": "b
 SEARCH_DOCUMENTS = Table("search_documents", ("mid",), {**_MOVIE, "tags": "string"}, format="json")
 POSTINGS = Table("postings", ("mid",), {"field": "string", "term": "string", "mid": "bigint", "tf": "int", "dl": "int"})
 TERM_STATISTICS = Table(
-    "term_statistics", ("field", "term"), {"field": "string", "term": "string", "df": "bigint", "total_tf": "bigint"}
+    "term_statistics",
+    ("field", "term"),
+    {"field": "string", "term": "string", "df": "bigint", "total_tf": "bigint"},
+    bucket_by="term",
 )
 FIELD_STATISTICS = Table("field_statistics", ("field",), {"field": "string", "n_movies": "bigint", "n_terms": "bigint"})
 
@@ -170,7 +189,7 @@ LIVE_MOVIE_STATISTICS = Table(
     {"mid": "bigint", "n_events": "bigint", "n_ratings": "bigint", "score_sum": "double", "avg_score": "double"},
 )
 LIVE_MONTHLY_COUNTS = Table(
-    "live_monthly_counts", ("yearmonth", "mid"), {"yearmonth": "int", "mid": "bigint", "n": "bigint"}
+    "live_monthly_counts", ("yearmonth", "mid"), {"yearmonth": "int", "mid": "bigint", "n": "bigint"}, bucket_by="mid"
 )
 DAILY_ERRORS = Table(
     "daily_errors",

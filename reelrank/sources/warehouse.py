@@ -5,8 +5,14 @@ Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted.
 sees the old table or the new one and never a mix, a job may replace the table that it is
 reading, and a DataFrame keeps showing the version it was made from.
 
-A folder holds either the whole table or only changed rows, so the cost of a micro-batch
-does not include rewriting the table. Each table takes one writer at a time.
+A folder holds either the whole table or only changed rows, and a micro-batch costs what it
+touches, however large the table or long its history:
+
+* Folders are filed in groups by number, and a step finds its own by name. Old ones are never listed.
+* Changes are merged as they pile up, and folded into the table once they are a good part of it.
+* A large table is then cut into buckets by a hash of its key, and a read by key opens only its own.
+
+Each table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,28 +20,38 @@ from __future__ import annotations
 import dataclasses
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.times import instant
+from reelrank.operators.joins import KeyFilter, bucket_of
 from reelrank.runtime import run_together, scratch_path
 from reelrank.sources import files
 from reelrank.sources.tables import Table
 
 # Change folders are merged in eights, then in sixty-fours and so on, so a read opens few of them.
 MERGE_FACTOR = 8
+# Instead, they are folded into the table once they have this share of its size.
+FOLD_SHARE = 0.25
+BUCKET_BYTES, MAX_BUCKETS = 32 << 20, 1 << 16
+# Folders are filed in groups of this many versions, and those in groups of as many groups.
+GROUP_SIZE = 64
+# A text file has at most this many lines, so that a stream can take it as a whole and number them.
+LINES_PER_FILE = 1 << 20
 
 # What a changed row does: join the table, replace the earlier rows of its key, or only remove them.
 _ADD, _PUT, _DROP = "add", "put", "drop"
-_LABEL = r"[\w.-]*"
-_FOLDER = re.compile(rf"v(\d+)-from(\d+)-[0-9a-f]+-?({_LABEL})")
+_LABEL = r"\w[\w.-]*"
+_FOLDER = re.compile(r"v(\d+)-from(\d+)-in(\d+)-[0-9a-f]+")
+# By default a JSON document that is damaged, or has a very long text, would silently read as nulls.
+_READ_OPTIONS = {"json": {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}}
+_WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}, "text": {"maxRecordsPerFile": str(LINES_PER_FILE)}}
 
 Job = Callable[["Warehouse"], object]
-KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -45,7 +61,7 @@ class _Folder:
     path: str
     last: int
     first: int
-    label: str
+    n_buckets: int
 
 
 @dataclass(frozen=True)
@@ -77,7 +93,7 @@ class Warehouse:
         was before that write. A second attempt thus computes what the first did and stores
         only what is still missing.
         """
-        if not label or not re.fullmatch(_LABEL, label):
+        if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A step's label is made of letters, digits, '_', '.' and '-', not {label!r}.")
         return dataclasses.replace(self, label=label)
 
@@ -86,29 +102,46 @@ class Warehouse:
         size, digest = batch.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*batch.columns)))).first()
         return self.step(f"{job}-{size}-{digest}")
 
+    def outside_step(self) -> Warehouse:
+        """The plain view, whose writes belong to no step."""
+        return dataclasses.replace(self, label="")
+
+    def finish(self) -> None:
+        """Note that this step has made all its writes."""
+        files.make_folder(self.spark, f"{self.root}/_finished/{self.label}")
+
+    def is_finished(self) -> bool:
+        """Whether :meth:`finish` was called for this step."""
+        return files.exists(self.spark, f"{self.root}/_finished/{self.label}")
+
     def has_written(self, table: Table) -> bool:
         """Whether this step has already made its write to the table."""
-        return self._own(self._folders(table)) is not None
+        return self._own(table) is not None
 
     def version(self, table: Table) -> int:
-        """The number of completed writes to the table."""
-        live = self._live(self._folders(table))
-        return live[0].last if live else 0
+        """The number of completed writes to the table; for a step that has written it, up to its own."""
+        newest = self._own(table) or next(self._live(table), None)
+        return newest.last if newest else 0
 
-    def read(self, table: Table, missing_ok: bool = False, only: KeyFilter | None = None) -> DataFrame:
-        """The table's rows. One that is neither written nor given is an error, or empty if ``missing_ok``.
+    def read(
+        self, table: Table, missing_ok: bool = False, only: KeyFilter | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The table's rows, now or at an earlier ``version``.
 
-        ``only`` narrows the rows by key columns before changes are folded in, so that reading
-        a few keys never shuffles the rest of the table.
+        One that is neither written nor given is an error, or empty if ``missing_ok``. ``only``
+        narrows the rows by key columns before changes are folded in, so that reading a few keys
+        neither opens the other buckets nor shuffles the rest of the table.
         """
-        return self._assemble(table, self._folders(table), missing_ok, only)
+        return self._assemble(table, list(self._live(table, version)), missing_ok, only)
 
     def before(self, table: Table, missing_ok: bool = False, only: KeyFilter | None = None) -> DataFrame:
         """Like :meth:`read`, but without this step's own write and any after it."""
-        folders = self._folders(table)
-        if own := self._own(folders):
-            folders = [folder for folder in folders if folder.last < own.last]
-        return self._assemble(table, folders, missing_ok, only)
+        own = self._own(table)
+        return self.read(table, missing_ok, only, own.last - 1 if own else None)
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this step has written to the table."""
+        return self._contents(table, self._own(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -135,17 +168,28 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one whole folder, which any reader of its format can open."""
-        self.replace(table, self.read(table))
+        live = list(self._live(table))
+        self._fold(table, live, live[0].last + 1 if live else 1)
+
+    def prepare_lookups(self, *tables: Table) -> None:
+        """Compact those of the tables that have far too few buckets for their size. Streams do so when they start."""
+        for table in tables:
+            live = list(self._live(table))
+            if _buckets_for(table, sum(self._sizes(table, live))) > 2 * (live[-1].n_buckets if live else 1):
+                self.compact(table)
+
+    def path(self, table: Table) -> str:
+        """The folder below which all versions of the table lie."""
+        return f"{self.root}/{table.name}"
 
     def live_paths(self, table: Table) -> list[str]:
         """The folders that make up the table now, newest first. Older ones may be expired."""
-        return [folder.path for folder in self._live(self._folders(table))]
+        return [folder.path for folder in self._live(table)]
 
-    def _assemble(self, table: Table, folders: list[_Folder], missing_ok: bool, only: KeyFilter | None) -> DataFrame:
-        live = self._live(folders)
+    def _assemble(self, table: Table, live: list[_Folder], missing_ok: bool, only: KeyFilter | None) -> DataFrame:
         changes = [folder for folder in live if folder.first > 0]
         if len(changes) < len(live):
-            rows = self._scan(table, live[-1].path)
+            rows = self._scan(table, self._wanted_parts(table, live[-1], only))
         else:
             rows = self._given(table, missing_ok and not changes)
         if only:
@@ -159,44 +203,82 @@ class Warehouse:
             rows = rows.withColumn("ts", F.coalesce("ts", instant(F.col("ts_raw"))))
         return rows
 
+    def _wanted_parts(self, table: Table, whole: _Folder, only: KeyFilter | None) -> list[str]:
+        if whole.n_buckets == 1 or not only or table.bucket_column not in only.keys:
+            return [whole.path]
+        buckets = (f"{whole.path}/_bucket={number}" for number in only.buckets(table.bucket_column, whole.n_buckets))
+        return [path for path in buckets if files.exists(self.spark, path)]
+
     def _commit(self, table: Table, rows: DataFrame, whole: bool) -> DataFrame:
-        folders = self._folders(table)
-        written = self._own(folders)
+        written = self._own(table)
         if written is None:
-            live = self._live(folders)
-            version = live[0].last + 1 if live else 1
-            if not (whole or live or self._input_path(table)):
+            version = self.outside_step().version(table) + 1
+            if not (whole or version > 1 or self._input_path(table)):
                 # With nothing to change, the changes are the whole table.
                 whole = True
                 rows = rows.where(F.col("_change") != _DROP).drop("_change") if table.key else rows
-            written = self._write(table, rows, version, 0 if whole else version, self.label)
-            self._merge_changes(table, [written] if whole else [written, *live])
-        return self._scan(table, written.path) if written.first == 0 else self._net_effect(table, [written])[0]
-
-    def _merge_changes(self, table: Table, live: list[_Folder]) -> None:
+            written = self._write(table, rows, version, 0 if whole else version)
+            twins = (folder for folder in self._group(self._group_path(table, version)) if folder.last == version)
+            if any(folder != written and self._is_complete(folder) for folder in twins):
+                raise RuntimeError(f"Another job also wrote version {version} of {table.name}; only one counts.")
+            if version % MERGE_FACTOR == 0:
+                self.outside_step()._merge_changes(table)
+        return self._contents(table, written)
+
+    def _contents(self, table: Table, folder: _Folder) -> DataFrame:
+        return self._scan(table, [folder.path]) if folder.first == 0 else self._net_effect(table, [folder])[0]
+
+    def _merge_changes(self, table: Table) -> None:
+        live = list(self._live(table))
         version, span = live[0].last, 1
         while version % (span * MERGE_FACTOR) == 0:
             span *= MERGE_FACTOR
         due = [folder for folder in live if folder.first > version - span]
-        if len(due) > 1:
+        # A stream may be following a text table's files, and must not meet its lines again.
+        if len(due) < 2 or table.format == "text":
+            return
+        whole_bytes, changed_bytes = self._sizes(table, live)
+        if changed_bytes >= FOLD_SHARE * whole_bytes:
+            self._fold(table, live, version)
+        else:
             rows, cleared = self._net_effect(table, due)
             if table.key:
                 rows = _marked(rows, _ADD).unionByName(_marked(cleared, _DROP), allowMissingColumns=True)
-            self._write(table, rows.hint("rebalance"), version, due[-1].first, label="")
-
-    def _write(self, table: Table, rows: DataFrame, last: int, first: int, label: str) -> _Folder:
-        name = "-".join(filter(None, [f"v{last:08d}-from{first}", uuid.uuid4().hex[:8], label]))
-        path = f"{self.root}/{table.name}/{name}"
+            self._write(table, rows.hint("rebalance"), version, due[-1].first)
+
+    def _fold(self, table: Table, live: list[_Folder], version: int) -> None:
+        rows, n_buckets = self._assemble(table, live, False, None), _buckets_for(table, sum(self._sizes(table, live)))
+        if n_buckets > 1:
+            rows = rows.withColumn("_bucket", bucket_of(table.bucket_column, n_buckets)).hint("rebalance", "_bucket")
+        elif table.key:
+            rows = rows.hint("rebalance")
+        self.outside_step()._write(table, rows, version, 0, n_buckets)
+
+    def _sizes(self, table: Table, live: list[_Folder]) -> tuple[int, int]:
+        """The bytes of the table when it was last whole, and of the changes since."""
+        changes = [folder.path for folder in live if folder.first > 0]
+        whole = live[-1].path if len(changes) < len(live) else self._input_path(table)
+        size = partial(files.total_bytes, self.spark)
+        return size(whole) if whole else 0, sum(map(size, changes))
+
+    def _write(self, table: Table, rows: DataFrame, last: int, first: int, n_buckets: int = 1) -> _Folder:
+        name, group = f"v{last:08d}-from{first}-in{n_buckets}-{uuid.uuid4().hex[:8]}", self._group_path(table, last)
+        buckets = ["_bucket"] if n_buckets > 1 else []
         if table.key:
-            rows = rows.sortWithinPartitions(*table.key)
+            rows = rows.sortWithinPartitions(*buckets, *table.key)
             if first > 0:
                 rows = rows.withColumn("_version", F.lit(last).cast("bigint"))
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
-        rows.write.format(table.format).options(**options).save(path)
-        twins = [folder for folder in self._folders(table) if folder.last == last and folder.path != path]
-        if first in (0, last) and any(map(self._is_finished, twins)):
-            raise RuntimeError(f"Another job also wrote version {last} of {table.name}; only one of the two counts.")
-        return _Folder(path, last, first, label)
+        if self.label:
+            files.make_folder(self.spark, f"{self.path(table)}/_steps/{self.label}/{name}")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **_WRITE_OPTIONS.get(table.format, {})}
+        writer = rows.write.format(table.format).options(**options).partitionBy(buckets)
+        if table.format == "text":
+            # A stream does not wait for the marker, so the lines stay out of its sight until all are there.
+            writer.save(f"{group}/_{name}")
+            files.rename(self.spark, f"{group}/_{name}", f"{group}/{name}")
+        else:
+            writer.save(f"{group}/{name}")
+        return _Folder(f"{group}/{name}", last, first, n_buckets)
 
     def _net_effect(
         self, table: Table, folders: list[_Folder], only: KeyFilter | None = None
@@ -205,7 +287,7 @@ class Warehouse:
         paths = [folder.path for folder in folders]
         if not table.key:
             return self._scan(table, paths), None
-        changes = self.spark.read.load(paths, table.format, f"{table.schema}, _change string, _version bigint")
+        changes = self._scan(table, paths, ", _change string, _version bigint")
         if only:
             changes = only(changes)
         key = list(table.key)
@@ -225,34 +307,65 @@ class Warehouse:
             return self.spark.read.schema(table.schema).parquet(path)
         if not missing_ok:
             raise FileNotFoundError(f"Table {table.name} is neither whole in {self.root} nor among the inputs.")
-        nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items()]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
-
-    def _scan(self, table: Table, paths: str | list[str]) -> DataFrame:
-        return self.spark.read.load(paths, table.format, table.schema)
-
-    def _folders(self, table: Table) -> list[_Folder]:
-        """All folders of the table, finished or not: the newest first, and of those the widest."""
-        base = f"{self.root}/{table.name}"
-        names = filter(None, map(_FOLDER.fullmatch, files.child_names(self.spark, base)))
-        folders = [_Folder(f"{base}/{name[0]}", int(name[1]), int(name[2]), name[3]) for name in names]
+        return self._scan(table, [])
+
+    def _scan(self, table: Table, paths: list[str], more_columns: str = "") -> DataFrame:
+        if not paths:
+            nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.columns.items()]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        options = {"recursiveFileLookup": "true", **_READ_OPTIONS.get(table.format, {})}
+        return self.spark.read.load(paths, table.format, table.schema + more_columns, **options)
+
+    def _live(self, table: Table, version: int | None = None) -> Iterator[_Folder]:
+        """The folders that make up a version of the table, by default the newest, from the last change back."""
+        group = cache(self._group)
+        if version is None:
+            folders = (folder for path in self._group_paths(table) for folder in group(path))
+            if newest := next(filter(self._is_complete, folders), None):
+                yield newest
+            version = newest.first - 1 if newest else 0
+        while version > 0:
+            folders = (folder for folder in group(self._group_path(table, version)) if folder.last == version)
+            if not (folder := next(filter(self._is_complete, folders), None)):
+                raise FileNotFoundError(f"Version {version} of table {table.name} is missing from {self.root}.")
+            yield folder
+            version = folder.first - 1
+
+    def _group_path(self, table: Table, version: int) -> str:
+        return "{}/{:05d}/{:02d}".format(self.path(table), *divmod(version // GROUP_SIZE, GROUP_SIZE))
+
+    def _group_paths(self, table: Table) -> Iterator[str]:
+        """The table's groups, newest first, listed only as far as they are asked for."""
+
+        def numbered(path: str) -> list[str]:
+            names = filter(str.isdigit, files.child_names(self.spark, path))
+            return [f"{path}/{name}" for name in sorted(names, key=int, reverse=True)]
+
+        return (group for outer in numbered(self.path(table)) for group in numbered(outer))
+
+    def _group(self, path: str) -> list[_Folder]:
+        """A group's folders, complete or not: the newest first, and of those the widest."""
+        names = filter(None, map(_FOLDER.fullmatch, files.child_names(self.spark, path)))
+        folders = [_Folder(f"{path}/{name[0]}", *map(int, name.groups())) for name in names]
         return sorted(folders, key=lambda folder: (-folder.last, folder.first, folder.path))
 
-    def _live(self, folders: list[_Folder]) -> list[_Folder]:
-        live: list[_Folder] = []
-        for folder in folders:
-            if (not live or folder.last < live[-1].first) and self._is_finished(folder):
-                live.append(folder)
-        return live
-
-    def _own(self, folders: list[_Folder]) -> _Folder | None:
-        labelled = (folder for folder in folders if self.label and folder.label == self.label)
-        return next(filter(self._is_finished, labelled), None)
+    def _own(self, table: Table) -> _Folder | None:
+        """The complete one among the folders that attempts of this step announced."""
+        announced = files.child_names(self.spark, f"{self.path(table)}/_steps/{self.label}") if self.label else []
+        for name in filter(None, map(_FOLDER.fullmatch, announced)):
+            folder = _Folder(f"{self._group_path(table, int(name[1]))}/{name[0]}", *map(int, name.groups()))
+            if self._is_complete(folder):
+                return folder
+        return None
 
-    def _is_finished(self, folder: _Folder) -> bool:
+    def _is_complete(self, folder: _Folder) -> bool:
         return files.exists(self.spark, f"{folder.path}/_SUCCESS")
 
 
+def _buckets_for(table: Table, n_bytes: int) -> int:
+    return min(n_bytes // BUCKET_BYTES + 1, MAX_BUCKETS) if table.key else 1
+
+
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
     present = set(rows.columns)
     kept = {name: sql_type for name, sql_type in table.columns.items() if name in table.required or name in present}

@@ -24,6 +24,7 @@ def keep_ratings(store: Warehouse, events: DataFrame, checkpoint: str, live: boo
     """Merge events into the rating table. A stream's first start collapses it to one row per user and movie."""
     first_start = store.step(f"collapse-{zlib.crc32(checkpoint.encode())}")
     first_start.replace(tables.RATINGS, merge_ratings(store.read(tables.RATINGS, missing_ok=True)))
+    store.prepare_lookups(tables.RATINGS)
 
     def apply(step: Warehouse, batch: DataFrame) -> None:
         step.upsert(tables.RATINGS, merge_ratings(step.before(tables.RATINGS, only=keys_in(batch, PAIR)), batch))
@@ -39,9 +40,11 @@ def keep_tags(store: Warehouse, requests: DataFrame, checkpoint: str, live: bool
     """
     if not store.version(tables.SEARCH_DOCUMENTS):
         publish_documents(store)
+    store.prepare_lookups(tables.ACCOUNTS, tables.MOVIES, tables.MOVIE_TAGS)
 
     def apply(step: Warehouse, batch: DataFrame) -> None:
-        with cached(accepted(check_requests(batch, step.read(tables.ACCOUNTS), *_TAG_ENDPOINTS))) as changes:
+        accounts = step.read(tables.ACCOUNTS, only=keys_in(batch, ["username"]))
+        with cached(accepted(check_requests(batch, accounts, *_TAG_ENDPOINTS))) as changes:
             if changes.count():
                 _change_tags(step, changes)
                 refresh_documents(step, changes)

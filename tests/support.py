@@ -9,10 +9,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelrank.sources.tables import Table
+from reelrank.sources.warehouse import Warehouse
+
 
 def at(seconds: float) -> datetime:
     """The instant of an epoch time."""
@@ -74,6 +78,21 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_to_write(monkeypatch: pytest.MonkeyPatch, failing: Table) -> Iterator[None]:
+    """Expect the block's job to be stopped when it comes to write a table."""
+    commit = Warehouse._commit
+
+    def commit_or_fail(store: Warehouse, table: Table, *arguments, **options) -> DataFrame:
+        if table is failing:
+            raise OSError("planned failure")
+        return commit(store, table, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="planned failure"):
+        patch.setattr(Warehouse, "_commit", commit_or_fail)
+        yield
+
+
 @contextmanager
 def started_together(run: Callable, cases: Iterable) -> Iterator[dict[object, Future]]:
     """Work on a few cases at a time, since one job on small tables leaves most cores idle."""

@@ -12,7 +12,7 @@ from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.brute_force import as_vectors, table_rows
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, failing_to_write, frame, rows_of
 
 STATISTICS = (tables.RATING_COUNTS, tables.MONTHLY_COUNTS, tables.AVERAGES, tables.GENRE_LISTS)
 INDEX = (tables.SEARCH_DOCUMENTS, tables.POSTINGS, tables.TERM_STATISTICS, tables.FIELD_STATISTICS)
@@ -137,12 +137,22 @@ def test_a_refreshed_index_equals_a_rebuilt_one(store):
 def test_both_offline_tables_come_from_the_one_stored_model(store):
     models.train_and_publish(store, Setting(5))
     users, movies = stored_vectors(store)
-    assert rows_of(store.read(tables.MODEL_SETTINGS)) == [(5, 0.1, 5, 42)]
+    assert rows_of(store.read(tables.MODEL_SETTINGS)) == [(1, 1, 5, 0.1, 5, 42)]
     expected = brute_force.best_dot_products(users, movies, 20, decimals=12)
     assert_rows(rows_of(unnest(store.read(tables.USER_LISTS))), expected)
     assert_rows(rows_of(unnest(store.read(tables.NEIGHBOUR_LISTS))), brute_force.neighbours(movies))
 
 
+def test_a_stop_between_the_two_vector_tables_leaves_the_old_model_whole(store, monkeypatch):
+    for factors in (3, 4):
+        old = [rows_of(side) for side in vars(models.read_model(store)).values()]
+        with failing_to_write(monkeypatch, tables.MOVIE_FACTORS):
+            models.train_model(store, Setting(factors))
+        assert [rows_of(side) for side in vars(models.read_model(store)).values()] == old
+        models.train_model(store, Setting(factors))
+        assert {len(vector) for side in stored_vectors(store) for vector in side.values()} == {factors}
+
+
 def test_retraining_learns_from_the_events_and_lists_only_unrated_movies(store, awkward_dir):
     models.retrain_with_events(store, store.read(tables.RATING_EVENTS), Setting(5))
     events = sorted(table_rows(awkward_dir, "rating_events", "seq", "uid", "mid", "score"))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from reelrank.sources import warehouse
+from reelrank.operators.joins import ids_in, keys_in
+from reelrank.sources import files, warehouse
 from reelrank.sources.tables import Table
 from reelrank.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame, rows_of
@@ -89,9 +90,50 @@ def test_a_missing_table_is_an_error_unless_allowed(store):
     assert rows_of(store.read(NOTES, missing_ok=True)) == []
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "json"])
-def test_any_sequence_of_changes_reads_back_right_from_few_folders(store, monkeypatch, file_format):
+def test_a_very_long_document_reads_back_whole_and_a_damaged_one_is_an_error(store):
+    table = Table("notes", NOTES.key, NOTES.required, format="json")
+    store.replace(table, store.spark.sql("SELECT 1 AS id, repeat('tag|', 5100000) AS text"))
+    store.upsert(table, store.spark.sql("SELECT 2 AS id, repeat('tag|', 5200000) AS text"))
+    assert rows_of(store.read(table).select("id", F.length("text"))) == [(1, 20_400_000), (2, 20_800_000)]
+    # Deliberately corrupted for the test.
+    Path(store.live_paths(table)[1], "part-cut.json").write_text('{"id": 3, "te')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        rows_of(store.read(table).select("id", F.length("text")))
+
+
+def test_a_read_by_key_opens_only_its_buckets(store, monkeypatch):
+    monkeypatch.setattr(warehouse, "BUCKET_BYTES", 20_000)
+    store.replace(NOTES, store.spark.range(60_000).selectExpr("id", "string(id) AS text"))
+    store.upsert(NOTES, notes(store, (7, "changed")))
+    for _ in range(2):
+        store.prepare_lookups(NOTES)
+    buckets = sorted(Path(*store.live_paths(NOTES)).glob("_bucket=*"))
+    assert store.version(NOTES) == 3 and len(buckets) > 10 and store.read(NOTES).count() == 60_000
+
+    few, many = notes(store, (7, "changed")), store.spark.read.parquet(str(buckets[0]))
+    assert many.count() > 1000
+    for wanted, only in [(few, ids_in(few, "id")), (few, keys_in(few, ["id"])), (many, ids_in(many, "id"))]:
+        found = store.read(NOTES, only=only)
+        assert len({Path(name).parent for name in found.inputFiles()}) == 1
+        assert rows_of(found) == rows_of(wanted)
+
+
+def test_a_long_history_is_folded_in_and_never_listed(store, monkeypatch):
+    monkeypatch.setattr(warehouse, "GROUP_SIZE", 3)
+    for version in range(1, 18):
+        store.step(f"batch-{version}").upsert(NOTES, notes(store, (version % 2, str(version))))
+    listed, child_names = [], files.child_names
+    monkeypatch.setattr(files, "child_names", lambda *where: listed.extend(child_names(*where)) or child_names(*where))
+    assert rows_of(store.read(NOTES)) == [(0, "16"), (1, "17")]
+    assert {name[:9] for name in listed if name.startswith("v")} == {"v00000015", "v00000016", "v00000017"}
+    assert len(store.live_paths(NOTES)) == 2
+    assert rows_of(store.step("batch-4").before(NOTES)) == [(0, "2"), (1, "3")]
+
+
+@pytest.mark.parametrize(("file_format", "fold_share"), [("parquet", 1e9), ("json", 1e9), ("json", 3)])
+def test_any_sequence_of_changes_reads_back_right_from_few_folders(store, monkeypatch, file_format, fold_share):
     monkeypatch.setattr(warehouse, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(warehouse, "FOLD_SHARE", fold_share)
     table, draw, expected = Table("notes", NOTES.key, NOTES.required, format=file_format), random.Random(1), []
     for version in range(1, 18):
         rows = [(draw.randrange(8), draw.choice([None, "", str(version)])) for _ in range(3)]
