@@ -24,6 +24,7 @@ from reelrank.streaming.upkeep import keep_ratings, keep_tags
 Command = Callable[[Warehouse, Namespace], None]
 
 REQUEST_JOBS = {
+    "all": upkeep.replay_requests,
     "sign-ups": upkeep.register_users,
     "preferences": upkeep.add_preferences,
     "user-removals": upkeep.delete_users,
@@ -39,6 +40,7 @@ REQUEST_JOBS = {
 ANSWERS = {
     "search": search.answer_text_searches,
     "genres": search.answer_genre_searches,
+    "cards": search.answer_with_cards,
     "same": feeds.answer_similar,
     "hot": feeds.answer_hot,
     "wish": feeds.answer_wish,
@@ -76,6 +78,7 @@ OPTIONS = {
     "--source": {"required": True, "help": "Parquet folder to follow, or with --kafka a topic"},
     "--sink": {"required": True, "help": "Parquet folder to append to, or with --kafka a topic"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
+    "--text": {"action": "store_true", "help": "the source is a folder of numbered text logs"},
     "--payloads": {"action": "store_true", "help": "the source holds filtered payloads, not log lines"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--live": {"action": "store_true", "help": "keep running; by default stop once all input is done"},
@@ -234,7 +237,7 @@ def _pages(store: Warehouse, args: Namespace) -> None:
 
 @command("apply", "change", "--requests")
 def _apply(store: Warehouse, args: Namespace) -> None:
-    """Apply one kind of change from a batch of requests."""
+    """Apply one kind of change from a batch of requests, or all kinds in request order."""
     REQUEST_JOBS[args.change](store, _batch(store, tables.API_REQUESTS, args.requests))
 
 
@@ -256,7 +259,7 @@ def _backfill(store: Warehouse, args: Namespace) -> None:
     realtime.backfill_live_lists(store, _batch(store, tables.RATING_EVENTS, args.events))
 
 
-@command("filter-log", *_STREAM, "--sink", "--kafka", needs_warehouse=False)
+@command("filter-log", *_STREAM, "--sink", "--text", "--kafka", needs_warehouse=False)
 def _filter_log(store: Warehouse, args: Namespace) -> None:
     """Follow the server log and forward the payloads of its rating lines."""
     log = _text_stream(store.spark, tables.APP_LOG, args)
@@ -266,18 +269,24 @@ def _filter_log(store: Warehouse, args: Namespace) -> None:
         logs.forward_to_folder(log, args.sink, args.checkpoint, args.live).awaitTermination()
 
 
-@command("collect-events", *_STREAM, "--payloads", "--kafka")
+@command("collect-events", *_STREAM, "--payloads", "--text", "--kafka")
 def _collect_events(store: Warehouse, args: Namespace) -> None:
     """Follow the server log and store its ratings as typed events."""
     logs.collect_events(store, _payload_stream(store.spark, args), args.checkpoint, args.live).awaitTermination()
 
 
-@command("score-log", *_STREAM, "--payloads", "--kafka")
+@command("score-log", *_STREAM, "--payloads", "--text", "--kafka")
 def _score_log(store: Warehouse, args: Namespace) -> None:
     """Follow the server log and keep ratings and live lists current."""
     recommender.score_payloads(store, _payload_stream(store.spark, args), args.checkpoint, args.live).awaitTermination()
 
 
+@command("score-submissions", "--checkpoint", "--live")
+def _score_submissions(store: Warehouse, args: Namespace) -> None:
+    """Follow the log that "apply ratings" writes and keep the live lists current."""
+    recommender.score_submissions(store, args.checkpoint, args.live).awaitTermination()
+
+
 @command("keep", "what", *_STREAM)
 def _keep(store: Warehouse, args: Namespace) -> None:
     """Keep one thing current from a stream of rating events or, for tags, of requests."""
@@ -349,6 +358,8 @@ def _batch(store: Warehouse, table: Table, path: str) -> DataFrame:
 def _text_stream(spark: SparkSession, table: Table, args: Namespace) -> DataFrame:
     if args.kafka:
         return streams.follow_topic(spark, table, args.kafka, args.source)
+    if args.text:
+        return streams.follow_text_log(spark, args.source).toDF(*table.columns)
     return streams.follow_folder(spark, table, args.source)
 
 

@@ -5,7 +5,7 @@ Names are compared exactly. A user id is a hash of the name, so two old accounts
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import comma_list, name_hash
@@ -19,6 +19,7 @@ NEEDED_PARAMETERS: Mapping[str, Sequence[str]] = {
     "newtag": ("mid", "arg"),
     "remove_tag": ("mid", "arg"),
     "pref": ("arg",),
+    "remove_movie": ("mid",),
 }
 
 
@@ -27,12 +28,16 @@ def calls_to(requests: DataFrame, *endpoints: str) -> DataFrame:
     return requests.where(F.col("endpoint").isin(*endpoints))
 
 
+def missing_parameter() -> Column:
+    """The reason to refuse a request that lacks a parameter which its endpoint needs, or null."""
+    needs = ((endpoint, name) for endpoint, names in NEEDED_PARAMETERS.items() for name in names)
+    cases = (f"WHEN endpoint = '{endpoint}' AND {name} IS NULL THEN 'missing_{name}'" for endpoint, name in needs)
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
 def check_requests(requests: DataFrame, accounts: DataFrame, *endpoints: str) -> DataFrame:
     """The requests to the endpoints with their account's ``uid``, and a ``reason`` if they are unusable."""
-    reason = F.when(F.col("uid").isNull(), "unknown_user")
-    for endpoint in endpoints:
-        for parameter in NEEDED_PARAMETERS[endpoint]:
-            reason = reason.when((F.col("endpoint") == endpoint) & F.col(parameter).isNull(), f"missing_{parameter}")
+    reason = F.when(F.col("uid").isNull(), "unknown_user").otherwise(missing_parameter())
     resolved = lookup(calls_to(requests, *endpoints), accounts.select("username", "uid"), ["username"], "left")
     return resolved.withColumn("reason", reason)
 
@@ -43,6 +48,14 @@ def find_accounts(names: DataFrame, accounts: DataFrame) -> DataFrame:
     return known.withColumn("found", F.col("uid").isNotNull())
 
 
+def accounts_by_id(users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each distinct ``uid`` with its ``n_accounts`` and the first registered of them, ties to the lowest name."""
+    first = F.min(F.struct("ts", "username", "is_first", "pref_genres")).alias("first")
+    holders = accounts.groupBy("uid").agg(F.count("*").alias("n_accounts"), first)
+    found = users.select("uid").distinct().join(holders, "uid", "left").fillna(0, ["n_accounts"])
+    return found.select("uid", "n_accounts", "first.username", "first.is_first", "first.ts", "first.pref_genres")
+
+
 def decide_sign_ups(sign_ups: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give each sign-up its ``uid`` and the ``status`` it would get if handled in request order.
 
@@ -71,9 +84,8 @@ def decide_sign_ups(sign_ups: DataFrame, accounts: DataFrame) -> DataFrame:
     return decided.select("request_id", "username", "uid", status.alias("status"), "ts")
 
 
-def new_accounts(decided: DataFrame) -> DataFrame:
-    """The account rows of successful sign-ups: on their first visit, with no genres yet."""
-    registered = decided.where(F.col("status") == "registered").select("username", "uid", "ts")
+def new_accounts(registered: DataFrame) -> DataFrame:
+    """Successful sign-ups as accounts: on their first visit, with no genres yet."""
     return registered.withColumns({"is_first": F.lit(True), "pref_genres": F.array().cast("array<string>")})
 
 

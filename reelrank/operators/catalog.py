@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.accounts import calls_to
-from reelrank.operators.joins import lookup
+from reelrank.operators.joins import lookup, stack
 from reelrank.operators.ranking import in_rank_order
 
 TAG_KEY = ["mid", "uid", "tag"]
@@ -34,6 +34,18 @@ def tag_rows(requests: DataFrame, endpoint: str) -> DataFrame:
     return calls_to(requests, endpoint).select("uid", "mid", F.col("arg").alias("tag"), "ts", "request_id")
 
 
+def last_withdrawals(changes: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Per user, movie and tag, the last request that withdrew it, ``removed_at``; ``earlier`` results count too."""
+    withdrawals = stack(tag_rows(changes, "remove_tag").withColumnRenamed("request_id", "removed_at"), *earlier)
+    return withdrawals.groupBy(TAG_KEY).agg(F.max("removed_at").alias("removed_at"))
+
+
+def surviving_tags(tags: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """The tag rows that came after their :func:`last_withdrawals`, if there were any."""
+    survives = F.col("removed_at").isNull() | (F.col("request_id") > F.col("removed_at"))
+    return lookup(tags, withdrawals, TAG_KEY, "left").where(survives).drop("removed_at")
+
+
 def with_row_count(movies: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """Add to each movie, as ``name``, how many of ``rows`` have its ``mid``."""
     counts = rows.groupBy("mid").agg(F.count("*").alias(name))

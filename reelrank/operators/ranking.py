@@ -57,6 +57,20 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n
     return numbered.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias(name))
 
 
+def carry_forward(rows: DataFrame, key: str, order: Sequence[Column], column: str) -> DataFrame:
+    """Fill the nulls of a column with the last value before them in their group, however large the group.
+
+    As in :func:`number_rows`, a large group spans many partitions, and each hands its last value on to the next.
+    """
+    spread = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    placed = materialise(spread.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    runs = placed.groupBy("_part", key).agg(F.max_by(column, F.when(F.isnotnull(column), F.col("_row"))).alias("_last"))
+    earlier_runs = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    handed = runs.select("_part", key, F.last("_last", ignorenulls=True).over(earlier_runs).alias("_handed"))
+    in_run = F.last(column, ignorenulls=True).over(Window.partitionBy("_part", key).orderBy("_row"))
+    return placed.join(handed, ["_part", key]).withColumn(column, F.coalesce(in_run, "_handed")).select(*rows.columns)
+
+
 def in_rank_order(value: Column, rank: str = "rank") -> Column:
     """Aggregate a group's values into an array ordered by rank. The group must be of bounded size."""
     return F.sort_array(F.collect_list(F.struct(F.col(rank), value.alias("value"))))["value"]

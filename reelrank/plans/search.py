@@ -1,13 +1,15 @@
 """The search corpus and its index: building them whole, and refreshing the movies that changed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.accounts import calls_to
-from reelrank.operators.catalog import search_documents
+from reelrank.operators.catalog import cards, search_documents
 from reelrank.operators.joins import adjust_totals, keys_in, stack
 from reelrank.operators.search import full_text, fuzzy_genres, more_like_this
-from reelrank.operators.text_index import TextIndex, catalogue_postings, field_statistics, term_statistics
+from reelrank.operators.text_index import TextIndex, catalogue_postings, field_statistics, postings_of, term_statistics
 from reelrank.runtime import materialise, run_together
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
@@ -32,10 +34,11 @@ def read_index(store: Warehouse) -> TextIndex:
     return TextIndex(*map(store.read, (tables.POSTINGS, tables.TERM_STATISTICS, tables.FIELD_STATISTICS)))
 
 
-def build_index(store: Warehouse) -> None:
-    """Replace the postings and the term and field statistics."""
-    movies, tags = store.read(tables.MOVIES), store.read(tables.MOVIE_TAGS)
-    postings = store.replace(tables.POSTINGS, catalogue_postings(movies, tags))
+def build_index(store: Warehouse, fields: Sequence[str] | None = None) -> None:
+    """Replace the postings and the term and field statistics: of all fields and the tags, or of some ``fields``."""
+    movies = store.read(tables.MOVIES)
+    counted = postings_of(movies, fields) if fields else catalogue_postings(movies, store.read(tables.MOVIE_TAGS))
+    postings = store.replace(tables.POSTINGS, counted)
     run_together(
         store.spark,
         lambda: store.replace(tables.TERM_STATISTICS, term_statistics(postings)),
@@ -79,6 +82,17 @@ def answer_genre_searches(store: Warehouse, requests: DataFrame) -> DataFrame:
     return fuzzy_genres(calls_to(requests, "genres"), read_index(store))
 
 
+def answer_with_cards(store: Warehouse, requests: DataFrame) -> DataFrame:
+    """Answer each ``search`` and ``genres`` request with whole movie cards, from the stored index and averages."""
+    by_text, by_genre = run_together(
+        store.spark,
+        lambda: answer_text_searches(store, requests).withColumn("endpoint", F.lit("search")),
+        lambda: answer_genre_searches(store, requests).withColumn("endpoint", F.lit("genres")),
+    )
+    shown = cards(stack(by_text, by_genre), store.read(tables.MOVIES), store.read(tables.AVERAGES), *tables.MOVIE_TEXTS)
+    return shown.select("request_id", "rank", "endpoint", "mid", "score", *tables.MOVIE_TEXTS, "avg_score")
+
+
 def publish_alike_lists(store: Warehouse, k: int) -> None:
     """Replace each movie's list of the ``k`` movies that best share its telling words, cast and tags."""
     store.replace(tables.ALIKE_LISTS, more_like_this(read_index(store), k))

@@ -1,15 +1,21 @@
 """Applying a batch of service requests to the stored collections.
 
-Each job picks its own endpoints out of ``requests``. It runs as one warehouse step, so a
-job that was stopped can be started again, and one that finished does nothing the second time.
+Each job picks its own endpoints out of ``requests``. It first enters those that are new in a
+journal, and then applies them as one warehouse step. So a request is applied once, however the
+batches overlap, and a batch that was stopped is finished by whichever job runs next.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.operators import accounts, ratings
+from reelrank.operators.account_history import account_lives, check_in_order
 from reelrank.operators.accounts import calls_to
-from reelrank.operators.catalog import TAG_KEY, tag_rows
-from reelrank.operators.joins import keys_in, without
+from reelrank.operators.catalog import TAG_KEY, last_withdrawals, surviving_tags, tag_rows
+from reelrank.operators.joins import keys_in, lookup, without
 from reelrank.operators.parsing import accepted, rating_log_lines, refused
 from reelrank.operators.ratings import PAIR
 from reelrank.operators.realtime import advance_queues
@@ -18,22 +24,67 @@ from reelrank.runtime import materialise, run_together
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
 
+RequestJob = Callable[[Warehouse, DataFrame], None]
+
+_STEPS: dict[str, RequestJob] = {}
+
+
+def _once_per_request(*endpoints: str) -> Callable[[RequestJob], RequestJob]:
+    """Make a job of a function that applies new requests through a step.
+
+    They come with their account's ``uid`` at the start of the batch, and a ``reason`` if they are unusable then.
+    """
+
+    def register(apply: RequestJob) -> RequestJob:
+        _STEPS[apply.__name__] = apply
+
+        @wraps(apply)
+        def job(store: Warehouse, requests: DataFrame) -> None:
+            calls = calls_to(requests, *endpoints)
+            if n_batches := store.version(tables.REQUEST_JOURNAL):
+                _finish_last_batch(store, n_batches)
+                entered = store.read(tables.REQUEST_JOURNAL, only=keys_in(calls, ["request_id"]))
+                calls = without(calls, entered, ["request_id"])
+                if calls.isEmpty():
+                    return
+            step = store.step(f"requests-{n_batches + 1}")
+            checked = accounts.check_requests(calls, store.read(tables.ACCOUNTS, missing_ok=True), *endpoints)
+            apply(step, step.append(tables.REQUEST_JOURNAL, checked.withColumn("job", F.lit(apply.__name__))))
+            step.finish()
+
+        return job
 
+    return register
+
+
+def _finish_last_batch(store: Warehouse, version: int) -> None:
+    steps = (store.step(f"requests-{number}") for number in range(version, 0, -1))
+    step = next((step for step in steps if step.is_finished() or step.has_written(tables.REQUEST_JOURNAL)), None)
+    if step and not step.is_finished():
+        batch = step.written(tables.REQUEST_JOURNAL)
+        for (name,) in batch.select("job").take(1):
+            _STEPS[name](step, batch)
+        step.finish()
+
+
+@_once_per_request("rate")
 def submit_ratings(store: Warehouse, requests: DataFrame) -> None:
-    """Upsert submitted ratings, queue and log them, and report what became of each request."""
-    step, checked = _begin(store, "submit-ratings", requests, "rate")
-    submissions = accepted(checked)
+    """Upsert submitted ratings, queue and log them, and report what became of each request.
+
+    The log comes last, so a scorer that follows it finds each rating in the table and the queue.
+    """
+    submissions = accepted(requests)
     events = ratings.submitted_events(submissions)
-    stored = step.before(tables.RATINGS, only=keys_in(submissions, PAIR))
-    queues = step.before(tables.SUBMISSION_QUEUES, missing_ok=True, only=keys_in(submissions, ["uid"]))
+    stored = store.before(tables.RATINGS, only=keys_in(submissions, PAIR))
+    queues = store.before(tables.SCORER_QUEUES, missing_ok=True, only=keys_in(submissions, ["uid"]))
     run_together(
         store.spark,
-        lambda: step.append(tables.REFUSED_REQUESTS, refused(checked)),
-        lambda: step.upsert(tables.RATINGS, ratings.apply_submissions(stored, submissions)),
-        lambda: step.upsert(tables.SUBMISSION_QUEUES, advance_queues(events, queues)),
-        lambda: step.append(tables.RATING_LOG, rating_log_lines(events.orderBy("seq"))),
-        lambda: step.append(tables.RATING_SUBMISSIONS, ratings.submission_report(checked, stored)),
+        lambda: store.append(tables.REFUSED_REQUESTS, refused(requests)),
+        lambda: store.upsert(tables.RATINGS, ratings.apply_submissions(stored, submissions)),
+        lambda: store.upsert(tables.SCORER_QUEUES, advance_queues(events, queues)),
+        lambda: store.append(tables.RATING_SUBMISSIONS, ratings.submission_report(requests, stored)),
     )
+    store.append(tables.RATING_LOG, rating_log_lines(events.orderBy("seq")))
 
 
 def merge_events(store: Warehouse, events: DataFrame) -> None:
@@ -41,77 +92,100 @@ def merge_events(store: Warehouse, events: DataFrame) -> None:
     store.replace(tables.RATINGS, ratings.merge_ratings(store.read(tables.RATINGS), events))
 
 
+@_once_per_request("rate", "remove_rating")
 def replay_rating_changes(store: Warehouse, requests: DataFrame) -> None:
     """Replace the ratings by the outcome of submissions and removals, taken in request order."""
-    step, checked = _begin(store, "replay-ratings", requests, "rate", "remove_rating")
     run_together(
         store.spark,
-        lambda: step.append(tables.REFUSED_REQUESTS, refused(checked)),
-        lambda: step.replace(tables.RATINGS, ratings.replay_changes(step.before(tables.RATINGS), accepted(checked))),
+        lambda: store.append(tables.REFUSED_REQUESTS, refused(requests)),
+        lambda: store.replace(tables.RATINGS, ratings.replay_changes(store.before(tables.RATINGS), accepted(requests))),
     )
 
 
+@_once_per_request("remove_rating")
 def delete_ratings(store: Warehouse, requests: DataFrame) -> None:
     """Remove every stored row of the pairs that users withdrew."""
-    step, checked = _begin(store, "delete-ratings", requests, "remove_rating")
-    step.replace(tables.RATINGS, without(step.before(tables.RATINGS), accepted(checked), PAIR))
+    store.replace(tables.RATINGS, without(store.before(tables.RATINGS), accepted(requests), PAIR))
 
 
+@_once_per_request("newtag")
 def submit_tags(store: Warehouse, requests: DataFrame) -> None:
     """Append submitted tags and refresh the search documents of their movies."""
-    step, checked = _begin(store, "submit-tags", requests, "newtag")
     run_together(
         store.spark,
-        lambda: step.append(tables.REFUSED_REQUESTS, refused(checked)),
-        lambda: refresh_documents(step, step.append(tables.MOVIE_TAGS, tag_rows(accepted(checked), "newtag"))),
+        lambda: store.append(tables.REFUSED_REQUESTS, refused(requests)),
+        lambda: refresh_documents(store, store.append(tables.MOVIE_TAGS, tag_rows(accepted(requests), "newtag"))),
     )
 
 
+@_once_per_request("remove_tag")
 def delete_tags(store: Warehouse, requests: DataFrame) -> None:
     """Remove the tags that users withdrew and refresh the search documents of their movies."""
-    step, checked = _begin(store, "delete-tags", requests, "remove_tag")
-    withdrawn = tag_rows(accepted(checked), "remove_tag")
-    step.replace(tables.MOVIE_TAGS, without(step.before(tables.MOVIE_TAGS), withdrawn, TAG_KEY))
-    refresh_documents(step, withdrawn)
+    withdrawn = tag_rows(accepted(requests), "remove_tag")
+    store.replace(tables.MOVIE_TAGS, without(store.before(tables.MOVIE_TAGS), withdrawn, TAG_KEY))
+    refresh_documents(store, withdrawn)
 
 
+@_once_per_request("remove_movie")
 def delete_movies(store: Warehouse, requests: DataFrame) -> None:
     """Remove withdrawn movies from the catalogue and the search corpus. Their ratings and tags stay."""
-    withdrawn = calls_to(requests, "remove_movie")
-    step = store.step_for("delete-movies", withdrawn)
-    step.replace(tables.MOVIES, without(step.before(tables.MOVIES), withdrawn, ["mid"]))
-    if step.version(tables.SEARCH_DOCUMENTS):
-        refresh_documents(step, withdrawn)
+    store.replace(tables.MOVIES, without(store.before(tables.MOVIES), requests, ["mid"]))
+    if store.version(tables.SEARCH_DOCUMENTS):
+        refresh_documents(store, requests)
 
 
+@_once_per_request("register")
 def register_users(store: Warehouse, requests: DataFrame) -> None:
     """Open an account for each sign-up whose name and id are free, and report every sign-up's status."""
-    sign_ups = calls_to(requests, "register")
-    step = store.step_for("register-users", sign_ups)
-    existing = step.before(tables.ACCOUNTS, missing_ok=True)
-    decided = step.append(tables.SIGN_UPS, accounts.decide_sign_ups(sign_ups, existing))
-    step.append(tables.ACCOUNTS, accounts.new_accounts(decided))
+    existing = store.before(tables.ACCOUNTS, missing_ok=True)
+    decided = store.append(tables.SIGN_UPS, accounts.decide_sign_ups(requests, existing))
+    store.append(tables.ACCOUNTS, accounts.new_accounts(decided.where(F.col("status") == "registered")))
 
 
+@_once_per_request("pref")
 def add_preferences(store: Warehouse, requests: DataFrame) -> None:
     """Append the genres that users chose to their accounts, which ends their first visit."""
-    step, checked = _begin(store, "add-preferences", requests, "pref")
-    updated = accounts.with_preferences(step.before(tables.ACCOUNTS), accepted(checked))
+    updated = accounts.with_preferences(store.before(tables.ACCOUNTS), accepted(requests))
     run_together(
         store.spark,
-        lambda: step.append(tables.REFUSED_REQUESTS, refused(checked)),
-        lambda: step.replace(tables.ACCOUNTS, updated),
+        lambda: store.append(tables.REFUSED_REQUESTS, refused(requests)),
+        lambda: store.replace(tables.ACCOUNTS, updated),
     )
 
 
+@_once_per_request("remove_user")
 def delete_users(store: Warehouse, requests: DataFrame) -> None:
     """Remove closed accounts by name. Their ratings and tags stay."""
-    closed = calls_to(requests, "remove_user")
-    step = store.step_for("delete-users", closed)
-    step.replace(tables.ACCOUNTS, without(step.before(tables.ACCOUNTS), closed, ["username"]))
+    store.replace(tables.ACCOUNTS, without(store.before(tables.ACCOUNTS), requests, ["username"]))
+
+
+@_once_per_request("register", "remove_user", *accounts.NEEDED_PARAMETERS)
+def replay_requests(store: Warehouse, requests: DataFrame) -> None:
+    """Apply all kinds of change in request order, so that sign-ups and closures decide which later requests count.
+
+    Nothing cascades: ratings and tags stay with their user id. A request that is refused, or
+    withdraws a movie that is not or no longer in the catalogue, is quarantined with its reason.
+    """
+    log, movies = requests.select(*tables.API_REQUESTS.columns), store.before(tables.MOVIES)
+    lives = materialise(account_lives(log, store.before(tables.ACCOUNTS)))
+    checked = materialise(_check_withdrawals(check_in_order(log, lives), log, movies))
+    changes = accepted(checked)
+    choices = calls_to(changes, "pref").where("account_lasts")
+    tags = store.before(tables.MOVIE_TAGS).unionByName(tag_rows(changes, "newtag"), allowMissingColumns=True)
+    run_together(
+        store.spark,
+        lambda: store.append(tables.REFUSED_REQUESTS, refused(checked)),
+        lambda: store.replace(tables.ACCOUNTS, accounts.with_preferences(lives.where(F.isnull("closed_at")), choices)),
+        lambda: store.replace(tables.RATINGS, ratings.replay_changes(store.before(tables.RATINGS), changes)),
+        lambda: store.replace(tables.MOVIE_TAGS, surviving_tags(tags, last_withdrawals(changes))),
+        lambda: store.replace(tables.MOVIES, without(movies, calls_to(changes, "remove_movie"), ["mid"])),
+    )
+    refresh_documents(store, calls_to(changes, "newtag", "remove_tag", "remove_movie"))
 
 
-def _begin(store: Warehouse, job: str, requests: DataFrame, *endpoints: str) -> tuple[Warehouse, DataFrame]:
-    """The job's step for these requests, and the requests checked against the accounts."""
-    step = store.step_for(job, calls_to(requests, *endpoints))
-    return step, materialise(accounts.check_requests(requests, step.before(tables.ACCOUNTS), *endpoints))
+def _check_withdrawals(checked: DataFrame, log: DataFrame, movies: DataFrame) -> DataFrame:
+    firsts = calls_to(log, "remove_movie").groupBy("mid").agg(F.min("request_id").alias("request_id"))
+    effective = firsts.join(movies, "mid", "left_semi").select("request_id", F.lit(True).alias("withdraws"))
+    is_in_vain = (F.col("endpoint") == "remove_movie") & F.isnull("withdraws")
+    marked = lookup(checked, effective, ["request_id"], "left")
+    return marked.withColumn("reason", F.coalesce("reason", F.when(is_in_vain, "unknown_movie"))).drop("withdraws")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.operators.accounts import calls_to, find_accounts
+from reelrank.operators.accounts import accounts_by_id, calls_to, check_requests, find_accounts
 from reelrank.operators.catalog import cards
 from reelrank.operators.joins import lookup, matching
+from reelrank.operators.parsing import accepted
 from reelrank.operators.ratings import PAIR, current_ratings
 from reelrank.operators.statistics import movie_averages
 from reelrank.runtime import materialise
@@ -20,6 +21,13 @@ def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("request_id", "username", "found", "uid", "is_first", "pref_genres")
 
 
+def account_lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account behind each user id that has rated, and how many accounts have that id."""
+    store = Warehouse.scratch(spark, data_dir)
+    raters = store.read(tables.RATINGS).select("uid").union(store.read(tables.RATING_EVENTS).select("uid"))
+    return accounts_by_id(raters, store.read(tables.ACCOUNTS))
+
+
 def movie_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue fields and mean rating for each detail request that names a known movie."""
     store = Warehouse.scratch(spark, data_dir)
@@ -37,10 +45,10 @@ def my_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rating, if any, that each request to rate a movie or withdraw a rating would change."""
+    """The stored rating, if any, that each usable request to rate a movie or withdraw a rating would change."""
     store = Warehouse.scratch(spark, data_dir)
-    asked = lookup(_calls(store, "rate", "remove_rating"), _names(store), ["username"]).select("request_id", *PAIR)
-    found = current_ratings(store.read(tables.RATINGS), materialise(asked), PAIR)
+    asked = accepted(check_requests(store.read(tables.API_REQUESTS), _names(store), "rate", "remove_rating"))
+    found = current_ratings(store.read(tables.RATINGS), materialise(asked.select("request_id", *PAIR)), PAIR)
     return found.select("request_id", *PAIR, "score", "ts")
 
 

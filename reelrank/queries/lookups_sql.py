@@ -6,6 +6,11 @@ ACCOUNT_LOOKUP = """
 SELECT request_id, username, uid IS NOT NULL AS found, uid, is_first, pref_genres
 FROM api_requests LEFT JOIN accounts USING (username) WHERE endpoint = 'login'"""
 
+ACCOUNT_LOOKUP_BY_ID = """
+SELECT uid, count(username) OVER (PARTITION BY uid) AS n_accounts, username, is_first, ts, pref_genres
+FROM (SELECT uid FROM ratings UNION SELECT uid FROM rating_events) LEFT JOIN accounts USING (uid)
+QUALIFY row_number() OVER (PARTITION BY uid ORDER BY ts, username) = 1"""
+
 MOVIE_CARDS = f"""WITH {CHARTS}
 SELECT request_id, cards.* FROM api_requests JOIN cards USING (mid) WHERE endpoint = 'info'"""
 
@@ -15,7 +20,8 @@ FROM (SELECT DISTINCT username, uid FROM signed WHERE endpoint = 'myrate')
 JOIN standing USING (uid) JOIN movies USING (mid)"""
 
 RATING_LOOKUP = f"""WITH {SIGNED_REQUESTS}, {STANDING_RATINGS}
-SELECT request_id, standing.* FROM signed JOIN standing USING (uid, mid) WHERE endpoint IN ('rate', 'remove_rating')"""
+SELECT request_id, standing.* FROM signed JOIN standing USING (uid, mid)
+WHERE endpoint = 'remove_rating' OR endpoint = 'rate' AND ui_score IS NOT NULL"""
 
 MOVIE_TAG_LOOKUP = """
 SELECT mid, uid, tag, ts_raw FROM movie_tags SEMI JOIN (FROM api_requests WHERE endpoint = 'tag') USING (mid)"""

@@ -6,6 +6,7 @@ from reelrank.queries.shared_sql import (
     SIGNED_REQUESTS,
     SIMILARITIES,
     STANDING_RATINGS,
+    STARS,
     checked_fields,
     ranked,
     tagged_movies,
@@ -57,6 +58,16 @@ FROM (SELECT uid, count(*) AS n_events, max(seq) AS last_seq, arg_max(mid, seq)
 LEFT JOIN (SELECT uid, list(mid ORDER BY rank) AS mids, arg_min(score, rank) AS top_score FROM live GROUP BY uid)
 USING (uid)"""
 
+SUBMISSION_TO_RECOMMENDATIONS_JOB = f"""WITH {SIGNED_REQUESTS},
+submitted AS (
+    SELECT request_id AS seq, uid, mid, {STARS} AS score
+    FROM signed WHERE endpoint = 'rate' AND mid IS NOT NULL AND ui_score IS NOT NULL),
+{live_scores("submitted")}
+SELECT uid, n_events, entries[1:40] AS recent, coalesce(recs, []) AS recs
+FROM (SELECT uid, count(*) AS n_events, list(struct_pack(mid, score) ORDER BY seq DESC) AS entries
+      FROM submitted GROUP BY uid)
+LEFT JOIN (SELECT uid, list(struct_pack(mid, score) ORDER BY rank) AS recs FROM live GROUP BY uid) USING (uid)"""
+
 STREAM_ATTACH_NEIGHBOURS = f"""WITH {SIMILARITIES}
 SELECT seq, uid, e.mid, s.mid AS neighbour_mid, s.score AS sim
 FROM rating_events e LEFT JOIN sims s ON s.src_mid = e.mid"""

@@ -1,6 +1,7 @@
 """The search corpus, its index and batches of searches."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,8 @@ from reelrank.operators.feeds import SHELF_LENGTH
 from reelrank.operators.ranking import unnest
 from reelrank.operators.text_index import TextIndex, catalogue_postings, index_of, postings_of
 from reelrank.plans import upkeep
-from reelrank.plans.search import build_index, publish_documents, read_index, refresh_index
+from reelrank.plans.search import answer_with_cards, build_index, publish_documents, read_index, refresh_index
+from reelrank.plans.statistics import rebuild_statistics
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
 
@@ -52,6 +54,13 @@ def fuzzy_genre_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.fuzzy_genres(calls_to(store.read(tables.API_REQUESTS), "genres"), _index(store, ["genres"]))
 
 
+def search_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred best movies for each text or genre search, as whole cards, from the stored index."""
+    store = Warehouse.scratch(spark, data_dir)
+    store.run(rebuild_statistics, partial(build_index, fields=(*search.SEARCHED_FIELDS, "genres")))
+    return answer_with_cards(store, store.read(tables.API_REQUESTS))
+
+
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the six that best share its most telling words, cast and tags."""
     store = Warehouse.scratch(spark, data_dir)

@@ -1,6 +1,6 @@
 """The search queries as DuckDB SQL."""
 
-from reelrank.queries.shared_sql import SIGNED_REQUESTS, ranked, tagged_movies
+from reelrank.queries.shared_sql import CHARTS, SIGNED_REQUESTS, ranked, tagged_movies
 
 _WORD = r"'[\p{L}\p{Nd}]+'"
 
@@ -68,4 +68,9 @@ matches AS (
     GROUP BY ALL)
 SELECT request_id, rank, mid, score FROM ({ranked("FROM matches", "request_id", 100)})"""
 
+SEARCH_RESULT_CARDS = f"""WITH {CHARTS}
+SELECT request_id, rank, endpoint, mid, score, cards.* EXCLUDE (mid)
+FROM (SELECT *, 'search' AS endpoint FROM ({FULL_TEXT_SEARCH}) UNION ALL SELECT *, 'genres' FROM ({FUZZY_GENRE_SEARCH}))
+JOIN cards USING (mid)"""
+
 MORE_LIKE_THIS = f"WITH {ALIKE} SELECT src_mid, rank, mid, score FROM alike WHERE rank <= 6"

@@ -1,7 +1,5 @@
 """The stored collections after a batch of requests or events."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from reelrank.plans.search import publish_documents
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
 
-_Job = Callable[[Warehouse, DataFrame], None]
-
 
 def rating_submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the submitted ratings and show what became of each request."""
@@ -70,13 +66,26 @@ def delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after(spark, data_dir, upkeep.delete_users).read(tables.ACCOUNTS)
 
 
-def _after(spark: SparkSession, data_dir: str, job: _Job) -> Warehouse:
+def request_log_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts after all change requests were applied in order, with their ratings and tags in figures."""
+    store = _after(spark, data_dir, upkeep.replay_requests)
+    rated, tagged = (store.read(table).groupBy("uid") for table in (tables.RATINGS, tables.MOVIE_TAGS))
+    return (
+        store.read(tables.ACCOUNTS)
+        .join(rated.agg(F.count("*").alias("n_ratings"), F.avg("score").alias("avg_score")), "uid", "left")
+        .join(tagged.agg(F.count("*").alias("tag_rows")), "uid", "left")
+        .fillna(0, ["n_ratings", "tag_rows"])
+        .select(*tables.ACCOUNTS.columns, "n_ratings", "avg_score", "tag_rows")
+    )
+
+
+def _after(spark: SparkSession, data_dir: str, job: upkeep.RequestJob) -> Warehouse:
     store = Warehouse.scratch(spark, data_dir)
     job(store, store.read(tables.API_REQUESTS))
     return store
 
 
-def _tag_changes(spark: SparkSession, data_dir: str, job: _Job) -> DataFrame:
+def _tag_changes(spark: SparkSession, data_dir: str, job: upkeep.RequestJob) -> DataFrame:
     store = Warehouse.scratch(spark, data_dir)
     publish_documents(store)
     old_tags = store.read(tables.MOVIE_TAGS)

@@ -104,6 +104,9 @@ RATING_LOG = Table("rating_log", (), {"line": "string"}, format="text")
 REFUSED_LINES = Table("refused_lines", ("file",), {"file": "string", "line": "string", "reason": "string"})
 REFUSED_PAYLOADS = Table("refused_payloads", ("seq",), {**RATING_PAYLOADS.required, "reason": "string"})
 REFUSED_REQUESTS = Table("refused_requests", ("request_id",), {**_REQUEST, "reason": "string"})
+REQUEST_JOURNAL = Table(
+    "request_journal", ("request_id",), {**_REQUEST, "uid": "bigint", "reason": "string", "job": "string"}
+)
 RATING_SUBMISSIONS = Table(
     "rating_submissions", ("request_id",), {"request_id": "bigint", **_RATING, "status": "string"}
 )
@@ -177,9 +180,10 @@ SIMILARITY_SNAPSHOT = Table(
     ("mid",),
     {"mid": "bigint", **_FEATURES, "norm": "double", **_RECS, "is_cut": "boolean", "is_crowded": "boolean"},
 )
+# A copy of what the stand-alone queue job holds in streaming state.
 RATING_QUEUES = Table("rating_queues", ("uid",), _QUEUE)
+# The queue that lists are scored from. Submitted ratings and the scorer's own events both go here.
 SCORER_QUEUES = Table("scorer_queues", ("uid",), _QUEUE)
-SUBMISSION_QUEUES = Table("submission_queues", ("uid",), _QUEUE)
 LATEST_SCORES = Table("latest_scores", ("uid", "mid"), {**_RATING, "seq": "bigint"})
 FIRST_RATINGS = Table("first_ratings", ("uid", "mid"), {**_PAIR, "yearmonth": "int", "seq": "bigint"})
 TAG_REMOVALS = Table("tag_removals", MOVIE_TAGS.key, {**_PAIR, "tag": "string", "removed_at": "bigint"})

@@ -3,11 +3,10 @@
 import zlib
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators.accounts import calls_to, check_requests
-from reelrank.operators.catalog import TAG_KEY, tag_rows
+from reelrank.operators.catalog import TAG_KEY, last_withdrawals, surviving_tags, tag_rows
 from reelrank.operators.joins import keys_in, lookup, stack
 from reelrank.operators.parsing import accepted
 from reelrank.operators.ratings import PAIR, merge_ratings
@@ -55,8 +54,6 @@ def keep_tags(store: Warehouse, requests: DataFrame, checkpoint: str, live: bool
 def _change_tags(step: Warehouse, changes: DataFrame) -> None:
     touched = keys_in(changes.withColumnRenamed("arg", "tag"), TAG_KEY)
     earlier = step.before(tables.TAG_REMOVALS, missing_ok=True, only=touched)
-    withdrawals = stack(earlier, tag_rows(changes, "remove_tag").withColumnRenamed("request_id", "removed_at"))
-    last = step.upsert(tables.TAG_REMOVALS, withdrawals.groupBy(TAG_KEY).agg(F.max("removed_at").alias("removed_at")))
+    last = step.upsert(tables.TAG_REMOVALS, last_withdrawals(changes, earlier))
     rows = stack(step.before(tables.MOVIE_TAGS, only=touched), tag_rows(changes, "newtag"))
-    survives = F.col("removed_at").isNull() | (F.col("request_id") > F.col("removed_at"))
-    step.upsert(tables.MOVIE_TAGS, lookup(rows, last, TAG_KEY, "left").where(survives), remove=last)
+    step.upsert(tables.MOVIE_TAGS, surviving_tags(rows, last), remove=last)
