@@ -1,5 +1,7 @@
 """Vector columns, and their passage between Arrow and NumPy inside tasks."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -12,6 +14,16 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def dots_by_span(left: Column, right: Column, spans: Sequence[slice]) -> Column:
+    """The dot products of consecutive spans of two long, non-null vectors, computed a batch at a time."""
+    starts = [span.start for span in spans]
+
+    def multiply(a: pa.Array, b: pa.Array) -> pa.Array:
+        return from_matrix(np.add.reduceat(np.multiply(to_matrix(a), to_matrix(b), dtype=np.float64), starts, axis=1))
+
+    return F.arrow_udf(multiply, "array<double>")(left, right)
+
+
 def is_nonzero(vector: Column) -> Column:
     """Whether a vector has a direction."""
     return (F.array_max(vector) > 0) | (F.array_min(vector) < 0)

@@ -37,8 +37,9 @@ def recommend(
     seed: int = SEED,
     strict_order: bool = False,
 ) -> DataFrame:
-    """Lists ``(uid, recs)`` of each user's ``k`` highest positive predictions.
+    """Lists ``(uid, first_rank, recs)`` of each user's ``k`` highest positive predictions.
 
+    Users with a column ``depth`` get that many instead.
     Movies that a user has a row for in ``seen`` are removed before the cut, so a heavy rater
     still gets a full list. With ``recall``, only about that share of the true entries is
     found, from a fraction of the work; the scores are true either way. With
@@ -48,7 +49,7 @@ def recommend(
     search = VectorSearch(k=k, recall=None if recall is None else {0.0: recall}, decimals=decimals, seed=seed)
     hidden = None if seen is None else seen.select(F.col("uid").alias("qid"), "mid")
     lists = find_matches(model.users.withColumnRenamed("uid", "qid"), model.movies, search, hidden)
-    return lists.select(F.col("qid").alias("uid"), "recs")
+    return lists.withColumnRenamed("qid", "uid")
 
 
 def recommend_to_newcomers(model: FactorModel, events: DataFrame, k: int = USER_LIST_LENGTH) -> DataFrame:
@@ -62,7 +63,8 @@ def similar_movies(
 ) -> DataFrame:
     """Lists ``(src_mid, first_rank, recs)`` of the other movies with a cosine above the threshold.
 
-    The lists are complete unless ``k`` is given. ``sources`` restricts whose lists are made.
+    The lists are complete unless ``k`` is given. ``sources`` restricts whose lists are made, and
+    may give each its own ``depth``.
     """
     queries = (movies if sources is None else sources).withColumnRenamed("mid", "qid")
     return find_matches(queries, movies, VectorSearch(above, k, cosine=True)).withColumnRenamed("qid", "src_mid")

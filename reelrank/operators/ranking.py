@@ -14,7 +14,9 @@ from reelrank.operators.joins import lookup
 from reelrank.runtime import materialise
 
 # Up to this k, Spark cuts each group to k rows per task before it shuffles a ranking window.
-_MAP_SIDE_LIMIT = 1000
+MAP_SIDE_LIMIT = 1000
+# The most entries of a list in one row.
+PAGE_SIZE = 32_768
 
 
 def best_first(score: str = "score", decimals: int = DECIMALS) -> list[Column]:
@@ -27,16 +29,39 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1. No task sees a whole large group."""
     order = order or best_first()
-    if k < _MAP_SIDE_LIMIT:
+    if k < MAP_SIDE_LIMIT:
         numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         numbered = number_rows(rows, keys, order, name)
     return numbered.where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
 
 
+def deepest(rows: DataFrame, depth: str = "depth") -> int:
+    """The greatest depth that any row asks for, and at least 1."""
+    return rows.agg(F.max(depth)).first()[0] or 1
+
+
+def depths_wanted(askers: DataFrame, key: str, depth: str = "num") -> DataFrame:
+    """Per key, the ``depth`` of the longest list that is asked of it."""
+    return askers.groupBy(key).agg(F.max(depth).alias("depth"))
+
+
+def top_to_depth(
+    rows: DataFrame, keys: Sequence[str], max_depth: int, order: Sequence[Column] | None = None, depth: str = "depth"
+) -> DataFrame:
+    """:func:`top_per_group` where each group has its own ``depth``. Only the very deep groups are ranked in full."""
+    if max_depth < MAP_SIDE_LIMIT:
+        ranked = top_per_group(rows, keys, max_depth, order)
+    else:
+        rows, is_deep = materialise(rows), F.col(depth) >= MAP_SIDE_LIMIT
+        shallow = top_per_group(rows.where(~is_deep), keys, MAP_SIDE_LIMIT - 1, order)
+        ranked = shallow.unionByName(top_per_group(rows.where(is_deep), keys, max_depth, order))
+    return ranked.where(F.col("rank") <= F.col(depth))
+
+
 def top_overall(rows: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows of a table, numbered from 1 in ``rank``."""
-    if n < _MAP_SIDE_LIMIT:
+    if n < MAP_SIDE_LIMIT:
         rows = rows.orderBy(*order).limit(n)
     return top_per_group(rows, [], n, order)
 
@@ -81,7 +106,7 @@ def nest(ranked: DataFrame, key: str) -> DataFrame:
     return ranked.groupBy(key).agg(in_rank_order(F.struct("mid", "score")).alias("recs"))
 
 
-def nest_in_pages(ranked: DataFrame, key: str, page_size: int) -> DataFrame:
+def nest_in_pages(ranked: DataFrame, key: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Turn rankings of any length into lists of at most ``page_size``, each with its ``first_rank``."""
     first_rank = (F.col("rank") - (F.col("rank") - 1) % page_size).cast("int").alias("first_rank")
     return ranked.groupBy(key, first_rank).agg(in_rank_order(F.struct("mid", "score")).alias("recs"))

@@ -93,9 +93,14 @@ def cluster(movies: DataFrame, n_cells: int, queries: np.ndarray, unit: bool, se
     return Cells(members.drop("along", "across"), sizes, Shapes(centres, axis, reaches, radii))
 
 
-def cell_ranks(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each query and cell, how many cells have a centre that scores better."""
-    return np.argsort(np.argsort(-vectors @ centres.T, axis=1, kind="stable"), axis=1)
+def cell_ranks(vectors: np.ndarray, centres: np.ndarray, query: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """For pairs of a query and a cell, both by number, how many cells have a centre that scores better."""
+    ranks = np.zeros_like(query)
+    for start in range(0, len(vectors), _CHUNK_ROWS):
+        order = np.argsort(-vectors[start : start + _CHUNK_ROWS] @ centres.T, axis=1, kind="stable")
+        in_chunk = (query >= start) & (query < start + _CHUNK_ROWS)
+        ranks[in_chunk] = np.argsort(order, axis=1)[query[in_chunk] - start, cell[in_chunk]]
+    return ranks
 
 
 def route(queries: DataFrame, shapes: Shapes, unit: bool, probes: int | None) -> DataFrame:

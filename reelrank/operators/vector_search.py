@@ -7,12 +7,17 @@ leave the task. A crowded cell is cut into more shards and blocks, never into la
 With more movies than fit one shard, a query first visits its most promising cell. Its k-th
 score there is a floor, and it goes on only to cells that could reach that floor. This is
 exact, and saves work as far as the vectors are clustered. An approximate search also limits
-the cells per query, to the number that reaches the wanted recall on a sample of queries.
+the cells per query, to the number that a sample of queries proves enough for the wanted recall.
+Where even a large sample has too few matches to prove anything, it searches exactly.
+
+A query's sorted lists from all its tiles meet in one shuffle, and are merged into pages.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +27,21 @@ from pyspark.sql import functions as F
 from reelrank.functions.scores import DECIMALS, FULL_DECIMALS, TIE_MARGIN
 from reelrank.functions.vectors import is_nonzero
 from reelrank.operators.joins import lookup, stack
-from reelrank.operators.ranking import best_first, nest_in_pages, number_rows, top_per_group
+from reelrank.operators.ranking import PAGE_SIZE
 from reelrank.operators.vector_cells import Cells, cell_ranks, cluster, points, route, seeded_sample, single_cell
 from reelrank.runtime import MAX_TASKS_PER_CORE, core_count, deal, materialise
 
-_LISTS_SCHEMA = "qid bigint, recs array<struct<mid:bigint,score:double>>"
+_RECS = "recs array<struct<mid:bigint,score:double>>"
+_UNCUT = 2**31 - 1
 _TILE_QUERIES = 16_384
 # The pairs that a task should score in all.
 _TASK_PAIRS = 2**30
 # The scores that a task holds at one time.
 _CHUNK_PAIRS = 2**19
-_SAMPLED_QUERIES = 1024
+# The sample grows through these sizes until it proves the recall, with a margin of so many standard errors.
+SAMPLE_SIZES, _MARGIN = (1024, 4096, 16_384), 2.0
+# Lists that may outgrow a page travel in bands of scores, so that only one band at a time is held for merging.
+_BANDS_PER_UNIT = 256
 # An exact search may send a query to every cell, so its cells are large enough to be worth the trip.
 _CELLS_PER_SHARD = 8
 
@@ -43,7 +52,7 @@ class VectorSearch:
 
     Attributes:
         above: Scores must exceed this. It is not negative, so zero vectors never match.
-        k: The most matches per query, or None for all.
+        k: The most matches per query, or None for all. Queries with a column ``depth`` have their own.
         cosine: Score by cosine, and never match a query with the movie of its own id. Otherwise by dot product.
         recall: None for an exact search. Otherwise, per score level, the share of matches above it to find.
         decimals: Scores that agree to this many decimals tie. It is at least six.
@@ -57,7 +66,7 @@ class VectorSearch:
     recall: Mapping[float, float] | None = None
     decimals: int = DECIMALS
     seed: int = 42
-    shard_size: int = 32_768
+    shard_size: int = PAGE_SIZE
 
     def __post_init__(self) -> None:
         if self.above < 0 or self.decimals < DECIMALS or (self.k is not None and self.k < 1):
@@ -74,12 +83,8 @@ def find_matches(
     lists, are_whole = _partial_lists(queries, movies, search, hidden)
     if are_whole:
         return lists.select("qid", F.lit(1).alias("first_rank"), "recs")
-    order = best_first(decimals=search.decimals)
-    if search.k is None:
-        ranked = number_rows(materialise(lists).select("qid", F.inline("recs")), ["qid"], order)
-    else:
-        ranked = top_per_group(lists.select("qid", F.inline("recs")), ["qid"], search.k, order)
-    return nest_in_pages(ranked, "qid", search.shard_size)
+    in_order = lists.repartition("qid").sortWithinPartitions("qid", F.desc("band"))
+    return in_order.mapInArrow(lambda batches: _merge_lists(batches, search), f"qid bigint, first_rank int, {_RECS}")
 
 
 def find_pairs(queries: DataFrame, movies: DataFrame, search: VectorSearch) -> DataFrame:
@@ -92,18 +97,21 @@ def _partial_lists(
     queries: DataFrame, movies: DataFrame, search: VectorSearch, hidden: DataFrame | None
 ) -> tuple[DataFrame, bool]:
     """Sorted lists that together hold all matches, and whether there is just one per query."""
-    queries = queries.where(is_nonzero(F.col("features"))).select(F.col("qid").cast("bigint"), "features")
+    depth = (F.col("depth") if "depth" in queries.columns else F.lit(search.k or _UNCUT)).cast("int").alias("depth")
+    queries = queries.where(is_nonzero(F.col("features"))).select(F.col("qid").cast("bigint"), "features", depth)
     movies = movies.where(is_nonzero(F.col("features"))).select(F.col("mid").cast("bigint"), "features")
     if hidden is not None:
         hidden = hidden.select(F.col("qid").cast("bigint"), F.col("mid").cast("bigint")).distinct()
     n_movies = movies.count()
     if (search.recall is None and n_movies <= search.shard_size) or n_movies == 0 or queries.isEmpty():
         return _search_everywhere(queries, movies, n_movies, search, hidden), True
-    sample = seeded_sample(queries, "qid", _SAMPLED_QUERIES, search.seed + 1).sort_by("qid")
+    samples = (seeded_sample(queries, "qid", size, search.seed + 1).sort_by("qid") for size in SAMPLE_SIZES)
+    first = next(samples)
     n_cells = math.isqrt(n_movies) if search.recall else math.ceil(_CELLS_PER_SHARD * n_movies / search.shard_size)
-    cells = cluster(movies, n_cells, points(sample["features"], search.cosine), search.cosine, search.seed)
-    probes = _calibrate(sample, cells, search) if search.recall else None
-    return _search_cells(queries, cells, probes, search, hidden), False
+    cells = cluster(movies, n_cells, points(first["features"], search.cosine), search.cosine, search.seed)
+    trials = zip(chain([first], samples), SAMPLE_SIZES) if search.recall else ()
+    proven = (_calibrate(sample, len(sample) < size, cells, search) for sample, size in trials)
+    return _search_cells(queries, cells, next(filter(None, proven), None), search, hidden), False
 
 
 def _search_everywhere(
@@ -117,38 +125,52 @@ def _search_cells(
     queries: DataFrame, cells: Cells, probes: int | None, search: VectorSearch, hidden: DataFrame | None
 ) -> DataFrame:
     queries = queries.withColumn("floor", F.lit(float(search.above)))
-    if search.k is None:
+    if queries.where(F.col("depth") < _UNCUT).isEmpty():
         return _score_tiles(materialise(route(queries, cells.shapes, search.cosine, probes)), cells, search, hidden)
     at_home = materialise(route(queries, cells.shapes, search.cosine, probes=1))
     first_lists = materialise(_score_tiles(at_home, cells, search, hidden))
-    floors = first_lists.groupBy("qid").agg(F.max(F.get("recs", search.k - 1)["score"]).alias("reached"))
+    floors = first_lists.groupBy("qid").agg(F.max(F.get("recs", F.col("depth") - 1)["score"]).alias("reached"))
     raised = at_home.join(floors, "qid", "left").select(
-        "qid", "features", F.coalesce("reached", "floor").alias("floor"), F.col("cells").alias("visited")
+        "qid", "features", "depth", F.coalesce("reached", "floor").alias("floor"), F.col("cells").alias("visited")
     )
     onward = route(raised, cells.shapes, search.cosine, probes)
     elsewhere = materialise(onward.withColumn("cells", F.array_except("cells", "visited")))
     return first_lists.unionByName(_score_tiles(elsewhere, cells, search, hidden))
 
 
-def _calibrate(sample: pa.Table, cells: Cells, search: VectorSearch) -> int:
-    """How many cells a query must visit for the wanted share of a sample's true matches to be found."""
+def _calibrate(sample: pa.Table, is_complete: bool, cells: Cells, search: VectorSearch) -> int | None:
+    """How many cells a query must visit to find the wanted share of matches; None if the sample cannot tell."""
     queries, vectors = cells.members.sparkSession.createDataFrame(sample), points(sample["features"], search.cosine)
     truth = _search_everywhere(queries, cells.members, int(cells.sizes.sum()), search)
     counts = [F.count_if(F.col("score") > level) for level in search.recall]
     homes = lookup(truth.select("qid", F.inline("recs")), cells.members.select("mid", "cell"), ["mid"])
     # At most one row per sampled query and cell.
     qid, cell, *per_level = (column.to_numpy() for column in homes.groupBy("qid", "cell").agg(*counts).toArrow())
-    rank = cell_ranks(vectors, cells.shapes.centres)[np.searchsorted(sample["qid"].to_numpy(), qid), cell]
-    probes = 1
-    for share, matches in zip(search.recall.values(), per_level):
-        found_within = np.cumsum(np.bincount(rank, matches, minlength=1))
-        probes = max(probes, int(np.searchsorted(found_within, share * found_within[-1])) + 1)
-    return probes
+    query = np.searchsorted(sample["qid"].to_numpy(), qid)
+    rank, n_cells = cell_ranks(vectors, cells.shapes.centres, query, cell), len(cells.sizes)
+
+    def suffices(probes: int) -> bool:
+        for share, matches in zip(search.recall.values(), per_level):
+            found = matches[rank < probes].sum() / matches.sum() if matches.any() else 1.0
+            if (found if is_complete else _lower_bound(found, np.bincount(query, matches))) < share:
+                return False
+        return True
+
+    probes = bisect_left(range(n_cells + 1), True, lo=1, key=suffices)
+    return probes if probes <= n_cells else None
+
+
+def _lower_bound(share: float, matches_per_query: np.ndarray) -> float:
+    """Wilson's lower confidence bound. One query's matches may all be lost together, so they count as one draw."""
+    if not matches_per_query.any():
+        return 0.0
+    doubt = _MARGIN**2 * (matches_per_query @ matches_per_query) / matches_per_query.sum() ** 2
+    return (share + doubt / 2 - math.sqrt(doubt * share * (1 - share) + doubt**2 / 4)) / (1 + doubt)
 
 
 def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden: DataFrame | None) -> DataFrame:
     """One partial list per query and tile in which it has a match."""
-    visits = routed.select("qid", "features", "floor", F.explode("cells").alias("cell"))
+    visits = routed.select("qid", "features", "depth", "floor", F.explode("cells").alias("cell"))
     visitors = np.zeros_like(cells.sizes)
     for cell, count in visits.groupBy("cell").count().collect():
         visitors[cell] = count
@@ -173,24 +195,27 @@ def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden:
     ]
     if hidden is not None:
         parts.append(in_tiles(lookup(hidden, cells.members.select("mid", "cell"), ["mid"]), own_block, own_shard))
+    has_pages = bool(cells.sizes.sum() > search.shard_size)
 
     def score(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _score_tile(pa.Table.from_batches(tile), search)
+        yield from _score_tile(pa.Table.from_batches(tile), search, has_pages)
 
-    return deal(stack(*parts), "tile", n_tasks).groupBy("task", "tile").applyInArrow(score, _LISTS_SCHEMA)
+    tiles = deal(stack(*parts), "tile", n_tasks).groupBy("task", "tile")
+    return tiles.applyInArrow(score, f"qid bigint, depth int, band bigint, {_RECS}")
 
 
 def _of_cell(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(f'{value}L' for value in values)})[cell]")
 
 
-def _score_tile(tile: pa.Table, search: VectorSearch) -> Iterator[pa.RecordBatch]:
+def _score_tile(tile: pa.Table, search: VectorSearch, has_pages: bool) -> Iterator[pa.RecordBatch]:
     """Score a tile a few queries at a time. A row is a query, a movie or, if it has both ids, a hidden pair."""
-    queries = tile.select(["qid", "features", "floor"]).drop_null().sort_by("qid")
+    queries = tile.select(["qid", "features", "depth", "floor"]).drop_null().sort_by("qid")
     movies = tile.select(["mid", "features"]).drop_null().sort_by("mid")
     if not queries.num_rows or not movies.num_rows:
         return
-    qids, mids, floors = queries["qid"].to_numpy(), movies["mid"].to_numpy(), queries["floor"].to_numpy()
+    mids = movies["mid"].to_numpy()
+    qids, depths, floors = (queries[name].to_numpy() for name in ("qid", "depth", "floor"))
     left, right = points(queries["features"], search.cosine), points(movies["features"], search.cosine)
     barred_rows, barred_columns = _barred_pairs(tile.select(["qid", "mid"]).drop_null(), qids, mids, search.cosine)
     step = max(64, _CHUNK_PAIRS // len(mids))
@@ -200,14 +225,48 @@ def _score_tile(tile: pa.Table, search: VectorSearch) -> Iterator[pa.RecordBatch
         scores = np.matmul(left[chunk], right.T, out=buffer[: len(qids[chunk])])
         barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
         scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
-        rows, columns = _winners(scores, floors[chunk], search)
-        offsets = np.flatnonzero(np.diff(rows, prepend=-1, append=step)).astype(np.int32)
-        # The last bits of a matrix product depend on its shape, so they are not passed on.
-        values = scores[rows, columns].round(FULL_DECIMALS)
-        entries = pa.StructArray.from_arrays([mids[columns], values], ["mid", "score"])
-        yield pa.record_batch(
-            {"qid": qids[chunk][rows[offsets[:-1]]], "recs": pa.ListArray.from_arrays(offsets, entries)}
-        )
+        rows, columns, values = _winners(scores, floors[chunk], depths[chunk], search)
+        is_long = has_pages & (depths[chunk][rows] > search.shard_size)
+        bands = np.where(is_long, _keys(values, search) // (10**search.decimals // _BANDS_PER_UNIT), 0).astype(np.int64)
+        yield _as_lists({"qid": qids[chunk][rows], "depth": depths[chunk][rows], "band": bands}, mids[columns], values)
+
+
+def _as_lists(keys: dict[str, np.ndarray], mids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of entries with the same keys."""
+    opens = np.ones(len(mids) + 1, bool)
+    opens[1:-1] = np.any([values[1:] != values[:-1] for values in keys.values()], axis=0)
+    offsets = np.flatnonzero(opens).astype(np.int32)
+    recs = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([mids, scores], ["mid", "score"]))
+    return pa.record_batch({**{name: values[offsets[:-1]] for name, values in keys.items()}, "recs": recs})
+
+
+def _merge_lists(batches: Iterator[pa.RecordBatch], search: VectorSearch) -> Iterator[pa.RecordBatch]:
+    """Merge partial lists, which come by query and then best band first, into pages.
+
+    The page that holds the start of the last band seen, and all after it, wait for the next batch.
+    """
+    waiting, n_passed_on = [], 0
+    for batch in chain(batches, [None]):
+        parts = waiting if batch is None else [*waiting, _entries(batch)]
+        if not parts:
+            return
+        entries = np.concatenate(parts)
+        entries = entries[np.lexsort((entries["mid"], -_keys(entries["score"], search), entries["qid"]))]
+        qid = entries["qid"]
+        place = np.arange(len(qid)) - np.searchsorted(qid, qid) + n_passed_on * (qid == qid[0])
+        is_due = place < entries["depth"]
+        if batch is not None:
+            unsettled = np.flatnonzero((qid == qid[-1]) & (entries["band"] == entries["band"][-1]))[0]
+            held_from = unsettled - place[unsettled] % search.shard_size
+            waiting, n_passed_on, is_due[held_from:] = [entries[held_from:]], place[held_from], False
+        first_rank, due = (place - place % search.shard_size + 1).astype(np.int32)[is_due], entries[is_due]
+        yield _as_lists({"qid": due["qid"], "first_rank": first_rank}, due["mid"].copy(), due["score"].copy())
+
+
+def _entries(lists: pa.RecordBatch) -> np.ndarray:
+    owners = lists.drop_columns("recs").take(lists["recs"].value_parent_indices())
+    columns = [*owners.columns, *lists["recs"].flatten().flatten()]
+    return np.rec.fromarrays([column.to_numpy() for column in columns], names="qid, depth, band, mid, score")
 
 
 def _barred_pairs(hidden: pa.Table, qids: np.ndarray, mids: np.ndarray, own_id: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -219,17 +278,24 @@ def _barred_pairs(hidden: pa.Table, qids: np.ndarray, mids: np.ndarray, own_id:
     return np.searchsorted(qids, qid[present]), np.searchsorted(mids, mid[present])
 
 
-def _winners(scores: np.ndarray, floors: np.ndarray, search: VectorSearch) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each row's matches, best first and with ties in column order."""
-    k, width = search.k, scores.shape[1]
-    if k is not None and width > k:
+def _winners(scores: np.ndarray, floors: np.ndarray, depths: np.ndarray, search: VectorSearch) -> list[np.ndarray]:
+    """The rows, columns and scores of each row's matches, best first and with ties in column order."""
+    width, floors = scores.shape[1], floors.copy()
+    if len(cut := np.flatnonzero(depths < width)):
         # The k-th highest maximum of some stretches of a row is a cheap floor for its k-th highest score.
-        peaks = np.maximum.reduceat(scores, np.arange(0, width, max(1, width // (4 * k))), axis=1)
-        floors = np.maximum(floors, np.partition(peaks, -k, axis=1)[:, -k])
+        stretches = np.arange(0, width, max(1, width // (4 * depths[cut].max())))
+        peaks = np.sort(np.maximum.reduceat(scores, stretches, axis=1), axis=1)
+        floors[cut] = np.maximum(floors[cut], peaks[cut, -depths[cut]])
     rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None] - TIE_MARGIN), width)
-    keys = np.rint(scores[rows, columns] * 10.0**search.decimals)
+    # The last bits of a matrix product depend on its shape, so they are not passed on.
+    values = scores[rows, columns].round(FULL_DECIMALS)
+    keys = _keys(values, search)
     order = np.lexsort((-keys, rows))
     order = order[keys[order] > round(search.above * 10.0**search.decimals)]
-    if k is not None:
-        order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-    return rows[order], columns[order]
+    if len(cut):
+        order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < depths[rows[order]]]
+    return [rows[order], columns[order], values[order]]
+
+
+def _keys(scores: np.ndarray, search: VectorSearch) -> np.ndarray:
+    return np.rint(scores * 10.0**search.decimals)

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from reelrank.operators.accounts import calls_to
 from reelrank.operators.catalog import cards, search_documents
 from reelrank.operators.joins import adjust_totals, keys_in, stack
+from reelrank.operators.ranking import nest
 from reelrank.operators.search import full_text, fuzzy_genres, more_like_this
-from reelrank.operators.text_index import TextIndex, catalogue_postings, field_statistics, postings_of, term_statistics
+from reelrank.operators.text_index import (
+    TextIndex,
+    catalogue_postings,
+    field_statistics,
+    index_of,
+    postings_of,
+    term_statistics,
+)
 from reelrank.runtime import materialise, run_together
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
@@ -34,6 +42,11 @@ def read_index(store: Warehouse) -> TextIndex:
     return TextIndex(*map(store.read, (tables.POSTINGS, tables.TERM_STATISTICS, tables.FIELD_STATISTICS)))
 
 
+def fresh_index(store: Warehouse) -> TextIndex:
+    """An index of the present catalogue and tags, for one run."""
+    return index_of(catalogue_postings(store.read(tables.MOVIES), store.read(tables.MOVIE_TAGS)))
+
+
 def build_index(store: Warehouse, fields: Sequence[str] | None = None) -> None:
     """Replace the postings and the term and field statistics: of all fields and the tags, or of some ``fields``."""
     movies = store.read(tables.MOVIES)
@@ -95,7 +108,7 @@ def answer_with_cards(store: Warehouse, requests: DataFrame) -> DataFrame:
 
 def publish_alike_lists(store: Warehouse, k: int) -> None:
     """Replace each movie's list of the ``k`` movies that best share its telling words, cast and tags."""
-    store.replace(tables.ALIKE_LISTS, more_like_this(read_index(store), k))
+    store.replace(tables.ALIKE_LISTS, nest(more_like_this(read_index(store), k), "src_mid"))
 
 
 def _movies_and_tags(store: Warehouse, touched: DataFrame) -> list[DataFrame]:

@@ -24,15 +24,15 @@ picks AS (
     SELECT who, num, split_part(pref_genres[(uid % size + size) % size + 1], ' ', 1) AS genre
     FROM (SELECT *, nullif(len(pref_genres), 0) AS size FROM audience)),
 cold AS (
-    SELECT who, rank, mid, score, 'genre' AS source, genre FROM picks JOIN genre_top USING (genre) WHERE rank <= num
+    SELECT who, rank, mid, score, 'genre' AS source, genre FROM picks JOIN genre_ranks USING (genre) WHERE rank <= num
     UNION ALL
     SELECT who, rank, mid, 0, 'popular', NULL
-    FROM (FROM picks ANTI JOIN genre_top USING (genre)) JOIN most_rated ON rank <= num)"""
+    FROM (FROM picks ANTI JOIN genre_ranks USING (genre)) JOIN most_rated ON rank <= num)"""
 
 _WISH = f"""{PREDICTIONS},
 own_wish AS (
     SELECT who, rank, mid, score, 'model' AS source
-    FROM audience JOIN ({ranked("FROM predictions WHERE round(score, 6) > 0", "uid", 20)}) USING (uid)
+    FROM audience JOIN ({ranked("FROM predictions WHERE round(score, 6) > 0", "uid")}) USING (uid)
     WHERE rank <= num),
 {_feed("wish")}"""
 

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators import search
 from reelrank.operators.accounts import calls_to
 from reelrank.operators.feeds import SHELF_LENGTH
-from reelrank.operators.ranking import unnest
-from reelrank.operators.text_index import TextIndex, catalogue_postings, index_of, postings_of
+from reelrank.operators.text_index import TextIndex, index_of, postings_of
 from reelrank.plans import upkeep
-from reelrank.plans.search import answer_with_cards, build_index, publish_documents, read_index, refresh_index
+from reelrank.plans.search import (
+    answer_with_cards,
+    build_index,
+    fresh_index,
+    publish_documents,
+    read_index,
+    refresh_index,
+)
 from reelrank.plans.statistics import rebuild_statistics
 from reelrank.sources import tables
 from reelrank.sources.warehouse import Warehouse
@@ -63,9 +69,7 @@ def search_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the six that best share its most telling words, cast and tags."""
-    store = Warehouse.scratch(spark, data_dir)
-    index = index_of(catalogue_postings(store.read(tables.MOVIES), store.read(tables.MOVIE_TAGS)))
-    return unnest(search.more_like_this(index, SHELF_LENGTH))
+    return search.more_like_this(fresh_index(Warehouse.scratch(spark, data_dir)), SHELF_LENGTH)
 
 
 def _index(store: Warehouse, fields: Sequence[str]) -> TextIndex:

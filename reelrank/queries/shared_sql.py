@@ -54,7 +54,8 @@ MEMBERSHIP = """membership AS (
 
 CHARTS = f"""{AVERAGES}, {MONTHLY}, {MEMBERSHIP},
 cards AS (SELECT movies.*, coalesce(avg_score, 0) AS avg_score FROM movies LEFT JOIN averages USING (mid)),
-genre_top AS ({ranked("SELECT genre, mid, avg_score AS score FROM membership JOIN averages USING (mid)", "genre", 10)}),
+genre_ranks AS ({ranked("SELECT genre, mid, avg_score AS score FROM membership JOIN averages USING (mid)", "genre")}),
+genre_top AS (FROM genre_ranks WHERE rank <= 10),
 most_rated AS (SELECT row_number() OVER (ORDER BY n DESC, mid)::INT AS rank, mid, n FROM averages),
 hot AS (SELECT row_number() OVER (ORDER BY yearmonth DESC, n DESC, mid)::INT AS rank, mid, yearmonth, n FROM monthly),
 newest AS (

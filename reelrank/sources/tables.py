@@ -159,6 +159,7 @@ TUNING_RESULTS = Table(
 # further rows, each of which tells the rank of its first entry.
 USER_LISTS = Table("user_lists", ("uid",), {"uid": "bigint", **_RECS})
 NEIGHBOUR_LISTS = Table("neighbour_lists", ("src_mid",), {"src_mid": "bigint", "first_rank": "int", **_RECS})
+REQUESTED_NEIGHBOURS = Table("requested_neighbours", NEIGHBOUR_LISTS.key, NEIGHBOUR_LISTS.required)
 CONTENT_LISTS = Table("content_lists", ("src_mid",), {"src_mid": "bigint", **_RECS})
 ALIKE_LISTS = Table("alike_lists", ("src_mid",), {"src_mid": "bigint", **_RECS})
 LIVE_LISTS = Table("live_lists", ("uid",), {"uid": "bigint", "model_version": "bigint", **_RECS})

@@ -94,7 +94,7 @@ def test_submissions_reach_the_table_the_queue_the_log_and_the_quarantine(spark,
     for batch in (calls[:2], calls[2:], calls[:2]):
         upkeep.submit_ratings(store, frame(spark, tables.API_REQUESTS.schema, batch))
     assert rows_of(store.read(tables.RATINGS), "mid", "score", "ts") == [(1, 4.0, at(100)), (2, 3.63, at(300))]
-    queue = queue_entries(store.read(tables.SUBMISSION_QUEUES))
+    queue = queue_entries(store.read(tables.SCORER_QUEUES))
     assert rows_of(queue, "pos", "score") == [(1, 3.63), (2, 1.0), (3, 4.0)]
     assert rows_of(store.read(tables.RATING_LOG)) == [
         (f"MOVIE_RATING_PREFIX:-7|{rest}",) for rest in ("1|4.0|200", "2|1.0|300", "2|3.63|250")
