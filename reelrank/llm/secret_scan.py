@@ -15,12 +15,20 @@ _IS_SET_TO = r"""["']?\x20*+[:=]\x20*+["']?"""
 _ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)"
 _WORD_START = "(?i)(?<![a-z])"
 _VALUE = r"""[^\s"'<>,;]{3,}+"""
+_MAILBOX = r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
+_ADDRESS = rf"{_WORD_START}[a-z][a-z0-9+]{{1,15}}+://{_VALUE}|\b[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}(?::[0-9]++)?\b"
+
+
+def _setting(names: str) -> str:
+    return f"{_WORD_START}(?:{names}){_IS_SET_TO}{_VALUE}"
 
 
 def _looks_random(value: Column) -> Column:
     return value.rlike("[A-Z]") & value.rlike("[a-z]") & value.rlike("[0-9]")
 
 
+# The kinds of part that open something. The others say what, or for whom.
+SECRETS = ("assign", "hex", "key", "passcode")
 # Always reported: an assigned secret, an access key id, and a long hexadecimal string.
 STRONG = (
     Pattern("assign", _ASSIGNMENT, lambda value: F.length(F.regexp_extract(value, _ASSIGNMENT, 2)) >= 6),
@@ -30,13 +38,12 @@ STRONG = (
 # Reported only beside a complementary part.
 WEAK = (
     Pattern("key", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+={0,2}", _looks_random),
-    Pattern("passcode", f"{_WORD_START}(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret){_IS_SET_TO}{_VALUE}"),
-    Pattern("account", f"{_WORD_START}(?:user(?:name)?|login|(?:client|account|key)_?id){_IS_SET_TO}{_VALUE}"),
-    Pattern("endpoint", f"{_WORD_START}(?:[a-z][a-z0-9+]{{1,15}}+://|(?:host|server|endpoint){_IS_SET_TO}){_VALUE}"),
+    Pattern("passcode", _setting("pass(?:word|wd|phrase|code)?|pwd|pin|secret")),
+    Pattern("account", _setting("user(?:name)?|login|(?:client|account|key)_?id") + f"|{_MAILBOX}", beside=SECRETS),
+    Pattern("endpoint", _setting("host|server|endpoint") + f"|{_ADDRESS}", beside=SECRETS),
 )
-SECRET_KINDS = ("assign", "hex", "key", "passcode")
 # A scope ends at an empty line or at the header of a configuration section.
-_SCOPE_BREAK = Pattern("break", r"\n(?=[\x20\t\r]*+\n|\[[^\]\n]{1,80}\])")
+_SCOPE_BREAK = Pattern("break", r"\n(?=[\x20\t\r]*+\n|\[[^\]\n]{1,80}\])", beside=SECRETS)
 
 
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
@@ -69,7 +76,7 @@ def _with_scopes(matches: DataFrame) -> DataFrame:
         "start",
         "end",
         kind.isin([pattern.kind for pattern in STRONG]).alias("is_strong"),
-        kind.isin(*SECRET_KINDS).alias("is_secret"),
+        kind.isin(*SECRETS).alias("is_secret"),
     ).where(kind != _SCOPE_BREAK.kind)
 
 

@@ -18,22 +18,27 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 @dataclass(frozen=True)
 class Pattern:
-    """The leftmost, non-overlapping matches of a Java ``regex``. One that fails ``accept`` is dropped, not retried."""
+    """The leftmost, non-overlapping matches of a Java ``regex``. One that fails ``accept`` is dropped, not retried.
+
+    A pattern that matters only ``beside`` some earlier kinds is not run on texts that have none of them.
+    """
 
     kind: str
     regex: str
     accept: Callable[[Column], Column] = F.isnotnull
+    beside: Sequence[str] = ()
 
 
 def scan(docs: DataFrame, patterns: Sequence[Pattern], context_chars: int = 0) -> DataFrame:
     """Run all patterns over every text. Each row gets a number ``row``, so the result must be stored before use."""
     text, pieces = F.col("text"), []
     rows = docs.select(row_key(), whole_text().alias("text"))
-    for number, pattern in enumerate(patterns):
-        values, gaps = F.col(f"values_{number}"), F.col(f"gaps_{number}")
-        rows = rows.withColumn(f"values_{number}", F.regexp_extract_all(text, F.lit(pattern.regex), 0))
-        rows = rows.withColumn(f"gaps_{number}", F.when(F.size(values) > 0, F.split(text, pattern.regex)))
-        pieces.append(_described(pattern, values, gaps, context_chars))
+    for pattern in patterns:
+        searched = F.when(F.size(F.concat(*pattern.beside)) > 0, text).otherwise("") if pattern.beside else text
+        values, gaps = pattern.kind, f"{pattern.kind}_gaps"
+        rows = rows.withColumn(values, F.regexp_extract_all(searched, F.lit(pattern.regex), 0))
+        rows = rows.withColumn(gaps, F.when(F.size(values) > 0, F.split(text, pattern.regex)))
+        pieces.append(_described(pattern, F.col(values), F.col(gaps), context_chars))
     return rows.select(F.monotonically_increasing_id().alias("row"), "row_key", F.concat(*pieces).alias("matches"))
 
 

@@ -28,6 +28,11 @@ def test_weak_parts_count_only_beside_a_complementary_part(spark):
         "user=ann\n[other]\npwd=abc": [],
         "😀 user=ann\npwd=abc": [("account", "user=ann"), ("passcode", "pwd=abc")],
         "user=ann at https://example.org": [],
+        "ann@example.org pin: 1234 192.0.2.1:22": [
+            ("account", "ann@example.org"),
+            ("passcode", "pin: 1234"),
+            ("endpoint", "192.0.2.1:22"),
+        ],
         f"pin=1234 {KEY}": [],
         f"see https://example.org/{KEY}": [],
         "db://example.org password=abcdef": [("endpoint", "db://example.org"), ("assign", "password=abcdef")],
