@@ -1,10 +1,20 @@
 """Intermediate results go to the shared checkpoint folder."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
-from reelrank.runtime import CHECKPOINT_SETTING, checkpointed, materialise, run_together, scratch_path
+from reelrank.runtime import (
+    CHECKPOINT_SETTING,
+    checkpointed,
+    materialise,
+    run_together,
+    scratch_folder,
+    scratch_path,
+    shuffles_released,
+)
+from reelrank.sources import files
 
 
 def session_like(master, folder=None):
@@ -31,6 +41,25 @@ def test_lineage_is_cut(spark, cut):
     assert "Range" not in rows._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_scratch_folder_goes_with_its_block_and_takes_nothing_else_along(spark):
+    other = materialise(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch_folder(spark, "trial") as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+        raise ZeroDivisionError
+    assert not files.exists(spark, folder) and other.count() == 3
+
+
+def test_overlapping_blocks_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(shuffles_released(spark))
+    first.close()
+    assert spark.conf.get(setting) == "true"
+    second.close()
+    assert spark.conf.get(setting) == "false"
+
+
 def test_a_failure_of_one_side_by_side_job_is_raised(spark):
     assert run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
