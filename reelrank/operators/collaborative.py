@@ -66,7 +66,7 @@ def similar_movies(
     The lists are complete unless ``k`` is given. ``sources`` restricts whose lists are made, and
     may give each its own ``depth``.
     """
-    queries = (movies if sources is None else sources).withColumnRenamed("mid", "qid")
+    queries = None if sources is None else sources.withColumnRenamed("mid", "qid")
     return find_matches(queries, movies, VectorSearch(above, k, cosine=True)).withColumnRenamed("qid", "src_mid")
 
 

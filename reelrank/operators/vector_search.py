@@ -10,7 +10,7 @@ exact, and saves work as far as the vectors are clustered. An approximate search
 the cells per query, to the number that a sample of queries proves enough for the wanted recall.
 Where even a large sample has too few matches to prove anything, it searches exactly.
 
-A query's sorted lists from all its tiles meet in one shuffle, and are merged into pages.
+A query's lists from all its tiles meet in one shuffle, and are merged into pages.
 """
 
 import math
@@ -32,6 +32,7 @@ from reelrank.operators.vector_cells import Cells, cell_ranks, cluster, points,
 from reelrank.runtime import MAX_TASKS_PER_CORE, core_count, deal, materialise
 
 _RECS = "recs array<struct<mid:bigint,score:double>>"
+_QUERY = ["qid", "features", "depth", "floor"]
 _UNCUT = 2**31 - 1
 _TILE_QUERIES = 16_384
 # The pairs that a task should score in all.
@@ -74,11 +75,12 @@ class VectorSearch:
 
 
 def find_matches(
-    queries: DataFrame, movies: DataFrame, search: VectorSearch, hidden: DataFrame | None = None
+    queries: DataFrame | None, movies: DataFrame, search: VectorSearch, hidden: DataFrame | None = None
 ) -> DataFrame:
     """Lists ``(qid, first_rank, recs)`` of the best ``(mid, features)`` for each ``(qid, features)``.
 
-    ``hidden`` holds ``(qid, mid)`` pairs that are taken out before the cut to ``k``.
+    ``hidden`` holds ``(qid, mid)`` pairs that are taken out before the cut to ``k``. Without
+    ``queries`` the movies are their own, and for complete lists two cells then meet only once.
     """
     lists, are_whole = _partial_lists(queries, movies, search, hidden)
     if are_whole:
@@ -94,9 +96,11 @@ def find_pairs(queries: DataFrame, movies: DataFrame, search: VectorSearch) -> D
 
 
 def _partial_lists(
-    queries: DataFrame, movies: DataFrame, search: VectorSearch, hidden: DataFrame | None
+    queries: DataFrame | None, movies: DataFrame, search: VectorSearch, hidden: DataFrame | None
 ) -> tuple[DataFrame, bool]:
-    """Sorted lists that together hold all matches, and whether there is just one per query."""
+    """Lists that together hold all matches, and whether there is just one per query, which is then sorted."""
+    is_symmetric = queries is None and hidden is None and not (search.k or search.recall)
+    queries = movies.select(F.col("mid").alias("qid"), "features") if queries is None else queries
     depth = (F.col("depth") if "depth" in queries.columns else F.lit(search.k or _UNCUT)).cast("int").alias("depth")
     queries = queries.where(is_nonzero(F.col("features"))).select(F.col("qid").cast("bigint"), "features", depth)
     movies = movies.where(is_nonzero(F.col("features"))).select(F.col("mid").cast("bigint"), "features")
@@ -109,6 +113,8 @@ def _partial_lists(
     first = next(samples)
     n_cells = math.isqrt(n_movies) if search.recall else math.ceil(_CELLS_PER_SHARD * n_movies / search.shard_size)
     cells = cluster(movies, n_cells, points(first["features"], search.cosine), search.cosine, search.seed)
+    if is_symmetric:
+        return _search_later_cells(cells, search), False
     trials = zip(chain([first], samples), SAMPLE_SIZES) if search.recall else ()
     proven = (_calibrate(sample, len(sample) < size, cells, search) for sample, size in trials)
     return _search_cells(queries, cells, next(filter(None, proven), None), search, hidden), False
@@ -138,6 +144,14 @@ def _search_cells(
     return first_lists.unionByName(_score_tiles(elsewhere, cells, search, hidden))
 
 
+def _search_later_cells(cells: Cells, search: VectorSearch) -> DataFrame:
+    """Every movie visits its ``home`` and the cells after it. What it finds in those also counts the other way."""
+    queries = cells.members.selectExpr("mid AS qid", "features", f"{_UNCUT} AS depth", "cell AS home")
+    routed = route(queries.withColumn("floor", F.lit(float(search.above))), cells.shapes, search.cosine, probes=None)
+    onward = routed.withColumn("cells", F.filter("cells", lambda cell: cell >= F.col("home")))
+    return _score_tiles(materialise(onward), cells, search, hidden=None)
+
+
 def _calibrate(sample: pa.Table, is_complete: bool, cells: Cells, search: VectorSearch) -> int | None:
     """How many cells a query must visit to find the wanted share of matches; None if the sample cannot tell."""
     queries, vectors = cells.members.sparkSession.createDataFrame(sample), points(sample["features"], search.cosine)
@@ -170,7 +184,8 @@ def _lower_bound(share: float, matches_per_query: np.ndarray) -> float:
 
 def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden: DataFrame | None) -> DataFrame:
     """One partial list per query and tile in which it has a match."""
-    visits = routed.select("qid", "features", "depth", "floor", F.explode("cells").alias("cell"))
+    is_mutual = (F.col("cell") != F.col("home") if "home" in routed.columns else F.lit(False)).alias("is_mutual")
+    visits = routed.withColumn("cell", F.explode("cells")).select(*_QUERY, "cell", is_mutual)
     visitors = np.zeros_like(cells.sizes)
     for cell, count in visits.groupBy("cell").count().collect():
         visitors[cell] = count
@@ -210,12 +225,12 @@ def _of_cell(values: np.ndarray) -> Column:
 
 def _score_tile(tile: pa.Table, search: VectorSearch, has_pages: bool) -> Iterator[pa.RecordBatch]:
     """Score a tile a few queries at a time. A row is a query, a movie or, if it has both ids, a hidden pair."""
-    queries = tile.select(["qid", "features", "depth", "floor"]).drop_null().sort_by("qid")
+    queries = tile.select([*_QUERY, "is_mutual"]).drop_null().sort_by("qid")
     movies = tile.select(["mid", "features"]).drop_null().sort_by("mid")
     if not queries.num_rows or not movies.num_rows:
         return
     mids = movies["mid"].to_numpy()
-    qids, depths, floors = (queries[name].to_numpy() for name in ("qid", "depth", "floor"))
+    qids, depths, floors, is_mutual = (queries[name].to_numpy() for name in ("qid", "depth", "floor", "is_mutual"))
     left, right = points(queries["features"], search.cosine), points(movies["features"], search.cosine)
     barred_rows, barred_columns = _barred_pairs(tile.select(["qid", "mid"]).drop_null(), qids, mids, search.cosine)
     step = max(64, _CHUNK_PAIRS // len(mids))
@@ -226,9 +241,13 @@ def _score_tile(tile: pa.Table, search: VectorSearch, has_pages: bool) -> Iterat
         barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
         scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
         rows, columns, values = _winners(scores, floors[chunk], depths[chunk], search)
-        is_long = has_pages & (depths[chunk][rows] > search.shard_size)
+        qid, mid, depth = qids[chunk][rows], mids[columns], depths[chunk][rows]
+        is_long = has_pages & (depth > search.shard_size)
         bands = np.where(is_long, _keys(values, search) // (10**search.decimals // _BANDS_PER_UNIT), 0).astype(np.int64)
-        yield _as_lists({"qid": qids[chunk][rows], "depth": depths[chunk][rows], "band": bands}, mids[columns], values)
+        yield _as_lists({"qid": qid, "depth": depth, "band": bands}, mid, values)
+        if len(back := np.flatnonzero(is_mutual[chunk][rows])):
+            back = back[np.lexsort((bands[back], mid[back]))]
+            yield _as_lists({"qid": mid[back], "depth": depth[back], "band": bands[back]}, qid[back], values[back])
 
 
 def _as_lists(keys: dict[str, np.ndarray], mids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
