@@ -77,12 +77,13 @@ def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePol
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """The documents with entities masked by their kind, like ``[EMAIL]``, and all other columns unchanged.
 
-    A generalised word becomes ``[WORD]``, and a removed one leaves no trace.
+    A generalised word becomes its class, ``[NUMBER]``, ``[NAME]`` or ``[WORD]``. A removed one leaves no trace.
     """
 
-    def replacement(kind: Column) -> Column:
-        named = F.concat(F.lit("["), F.upper(kind), F.lit("]"))
-        return F.when(kind == REMOVED, "").when(kind == GENERALISED, "[WORD]").otherwise(named)
+    def replacement(kind: Column, text: Column) -> Column:
+        word_class = F.when(text.rlike(r"^\p{N}"), "number").when(text.rlike(r"^\p{Lu}"), "name").otherwise("word")
+        label = F.upper(F.when(kind == GENERALISED, word_class).otherwise(kind))
+        return F.when(kind == REMOVED, "").otherwise(F.concat(F.lit("["), label, F.lit("]")))
 
     return replace_spans(docs, find_personal_data(docs, policy), replacement)
 

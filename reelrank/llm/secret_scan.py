@@ -64,7 +64,7 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     """The documents with every span of :func:`find_secrets` replaced by ``[REDACTED]``, and all else unchanged."""
-    return replace_spans(docs, find_secrets(docs, reach), lambda kind: F.lit("[REDACTED]"))
+    return replace_spans(docs, find_secrets(docs, reach), lambda kind, text: F.lit("[REDACTED]"))
 
 
 def _with_scopes(matches: DataFrame) -> DataFrame:

@@ -63,8 +63,8 @@ def spans_by_document(scanned: DataFrame, spans: DataFrame, kinds: Sequence[str]
     return stored(rows.select("row_key.doc_id", "row_key", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))
 
 
-def replace_spans(docs: DataFrame, findings: DataFrame, replacement: Callable[[Column], Column]) -> DataFrame:
-    """The documents with each span of their ``text`` replaced by ``replacement`` of its kind.
+def replace_spans(docs: DataFrame, findings: DataFrame, replacement: Callable[[Column, Column], Column]) -> DataFrame:
+    """The documents with each span of their ``text`` replaced by ``replacement`` of its kind and its text.
 
     Where spans overlap, the later one replaces only what is left. Texts without spans, null
     ones included, and all other columns stay as they are.
@@ -78,7 +78,8 @@ def replace_spans(docs: DataFrame, findings: DataFrame, replacement: Callable[[C
         return F.array_join(F.slice("chars", start.cast("int") + 1, F.greatest(end - start, F.lit(0)).cast("int")), "")
 
     def advance(done: Column, span: Column) -> Column:
-        text = F.concat(done["text"], between(done["end"], span["start"]), replacement(span["kind"]))
+        mask = replacement(span["kind"], between(span["start"], span["end"]))
+        text = F.concat(done["text"], between(done["end"], span["start"]), mask)
         return F.when(span["end"] > done["end"], F.struct(text.alias("text"), span["end"].alias("end"))).otherwise(done)
 
     def finish(done: Column) -> Column:

@@ -25,7 +25,7 @@ def test_words_go_by_how_much_they_reveal(spark):
     village = [(10 + n, f"the Mudwick {prose(10 + n, 5)}") for n in range(4)]
     copies = [(20, "rarely 192.0.2.7 seen")] * 4
     others = [(100 + n, f"the {prose(100 + n, 5)}") for n in range(114)] + [(None, None), (30, "")]
-    expected = [(n, f"{prose(n, 30)} the   [EMAIL] of{n} [WORD]{', ' * 50}Mudwick") for n in range(4)]
+    expected = [(n, f"{prose(n, 30)} the   [EMAIL] of{n} [NAME]{', ' * 50}Mudwick") for n in range(4)]
     expected += village + [(20, "rarely [IP] seen")] * 4 + others
     sanitised = sanitise(with_clashing_columns(documents(spark, about + village + copies + others)))
     assert rows_of(sanitised) == rows_of(with_clashing_columns(documents(spark, expected)))
