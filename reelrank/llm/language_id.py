@@ -7,6 +7,7 @@ of buckets per language, which bounds what is collected and broadcast whatever t
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ BUCKET_BITS = 17
 MAX_LANGUAGES = 256
 
 _BUCKETS = 1 << BUCKET_BITS
-_SLICE_BYTES = 1 << 18
+_SLICE_BYTES, _LANGUAGES_IN_MEMORY = 1 << 18, 64
 # An odd multiplier for multiplicative hashing: 2^32 divided by the golden ratio.
 _MULTIPLIER = 0x9E3779B1
 
@@ -45,7 +46,8 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, smoothing: float = 0.1) -> LanguageModel:
     """Learn from the whole ``text`` and the ``lang`` of all rows. Rows without a label or a letter teach nothing.
 
-    Repeated rows count each time. Without usable rows the model knows no language.
+    Repeated rows count each time. Without usable rows the model knows no language. More than
+    :data:`MAX_LANGUAGES` different labels are an error.
     """
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     rows = rows.where(has_letter(F.col("text")))
@@ -133,9 +135,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts[language][_BUCKETS] += len(texts)
             for rows in text_ranges(texts, _SLICE_BYTES):
                 counts[language] += np.bincount(hashed_grams(texts[rows])[1], minlength=_BUCKETS + 1)
-    for language, seen in counts.items():
-        buckets = np.flatnonzero(seen).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": seen[buckets]})
+            if len(counts) > _LANGUAGES_IN_MEMORY:
+                yield _sparse(language, counts.pop(language))
+    yield from starmap(_sparse, counts.items())
+
+
+def _sparse(language: str, counts: np.ndarray) -> pa.RecordBatch:
+    buckets = np.flatnonzero(counts).astype(np.int32)
+    return pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": counts[buckets]})
 
 
 def hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from reelrank.llm.components import connected_components, relabel
 from reelrank.llm.frames import Stage, document_id, join_measured, whole_text
 from reelrank.operators.joins import lookup
 
-# A tile is two blocks. A block holds about this many nodes, or fewer if their texts reach this size.
+# A tile has at most four blocks. A block holds about this many nodes, or fewer if their texts reach this size.
 BLOCK_NODES, BLOCK_BYTES = 256, 2 << 20
 # Quick sweeps go on, as long as they help, until the last sweep needs no more seats than this per node.
 _SEATS_PER_NODE = 8
