@@ -5,6 +5,8 @@ tables. All but the last return rows of ``docs`` with their columns untouched, w
 columns there are. Null and repeated ids are allowed throughout, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from reelrank.llm.language_id import fit_language_model, keep_identified
 from reelrank.llm.mixing import mix_sources
 from reelrank.llm.near_dedup import drop_near_duplicates
 from reelrank.llm.queries import TRAINING_MIX, read_table, written_tokens
+from reelrank.runtime import build_session
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +56,25 @@ def run(spark: SparkSession, sf_dir: str, shard_dir: str | None = None) -> DataF
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each result is written as Parquet to the shared checkpoint folder and read back for the next
-    stage, so a lost executor costs only part of one stage. The shards go there too, or to the new folder ``shard_dir``.
+    stage, so a lost executor costs only part of one stage. The shards go there too, or to the new
+    folder ``shard_dir``.
     """
     docs = read_table(spark, sf_dir, "documents")
     with temporary_tables(spark) as stage:
         for _, apply in STAGES[:-1]:
             docs = stage(apply(spark, docs, sf_dir))
         return stored(write_tokens(spark, docs, sf_dir, shard_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line and print how much it wrote."""
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into token shards.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="new folder for the token shards")
+    args = parser.parse_args()
+    written = run(build_session("corpus pipeline"), args.tables, args.shards)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
