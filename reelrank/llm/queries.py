@@ -35,7 +35,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component of texts that share 85% of their word triples, and whether it is the one to keep."""
+    """Each document's component of texts that share 85% of their word triples, and whether it is the one kept."""
     components = near_duplicates(read_table(spark, data_dir, "documents"), Resemblance(width=3, percent=85))
     return components.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
