@@ -14,7 +14,7 @@ from reelrank.operators.feeds import SHELF_LENGTH
 from reelrank.operators.parsing import rating_payloads
 from reelrank.plans import feeds, loading, models, realtime, rebuild, search, statistics, upkeep
 from reelrank.queries import by_name
-from reelrank.runtime import build_session
+from reelrank.runtime import build_session, tidy_job
 from reelrank.sources import streams, tables
 from reelrank.sources.tables import Table
 from reelrank.sources.warehouse import Warehouse
@@ -340,7 +340,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("reelrank").setLevel(logging.INFO)
-    args.run(Warehouse(build_session(f"reelrank {args.job}"), args.warehouse, args.inputs), args)
+    spark = build_session(f"reelrank {args.job}")
+    with tidy_job(spark):
+        args.run(Warehouse(spark, args.warehouse, args.inputs), args)
 
 
 def _delivery(args: Namespace) -> dict[str, str]:

@@ -21,7 +21,7 @@ def account_lives(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Both are request ids: the first is null for an existing account, the second for one that stays open.
     """
-    closures = calls_to(requests, "remove_user").selectExpr("username", "request_id", "request_id AS closed_at").dropna()
+    closures = calls_to(requests, "remove_user").selectExpr("username", "request_id", "request_id AS closed_at")
     first_closures = closures.groupBy("username").agg(F.min("closed_at").alias("closed_at"))
     existing = materialise(accounts.join(first_closures, "username", "left"))
 

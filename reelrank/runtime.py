@@ -33,6 +33,7 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_JOB_FOLDER_SETTING = "spark.reelrank.jobFolder"
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Per session, the values that open blocks of shuffles_released found, oldest first.
 _releasing: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
@@ -50,6 +51,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     Only a local session may do without ``spark.checkpoint.dir``: a cluster's executors
     cannot see each other's temporary folders.
     """
+    if job_folder := spark.conf.get(_JOB_FOLDER_SETTING, None):
+        return f"{job_folder}/{purpose}-{uuid.uuid4().hex}"
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -72,6 +75,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(folder, True)
 
 
+@contextmanager
+def tidy_job(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that the session makes during the block, for a job that writes all its results."""
+    with scratch_folder(spark, "job") as folder:
+        spark.conf.set(_JOB_FOLDER_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_JOB_FOLDER_SETTING)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of the block's writes as they finish, not at some later garbage collection.

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators.accounts import calls_to, check_requests
 from reelrank.operators.catalog import TAG_KEY, last_withdrawals, surviving_tags, tag_rows
-from reelrank.operators.joins import keys_in, lookup, stack
+from reelrank.operators.joins import keys_in, stack
 from reelrank.operators.parsing import accepted
 from reelrank.operators.ratings import PAIR, merge_ratings
 from reelrank.plans.search import publish_documents, refresh_documents

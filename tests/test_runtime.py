@@ -13,6 +13,7 @@ from reelrank.runtime import (
     scratch_folder,
     scratch_path,
     shuffles_released,
+    tidy_job,
 )
 from reelrank.sources import files
 
@@ -49,6 +50,13 @@ def test_a_scratch_folder_goes_with_its_block_and_takes_nothing_else_along(spark
     assert not files.exists(spark, folder) and other.count() == 3
 
 
+def test_a_tidy_job_leaves_none_of_its_intermediate_tables(spark):
+    with tidy_job(spark):
+        (staged,) = materialise(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, staged)
+    assert not files.exists(spark, staged) and materialise(spark.range(3)).count() == 3
+
+
 def test_overlapping_blocks_leave_the_session_as_it_was(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     first, second = ExitStack(), ExitStack()
