@@ -39,11 +39,11 @@ def recommend(
 ) -> DataFrame:
     """Lists ``(uid, first_rank, recs)`` of each user's ``k`` highest positive predictions.
 
-    Users with a column ``depth`` get that many instead.
     Movies that a user has a row for in ``seen`` are removed before the cut, so a heavy rater
     still gets a full list. With ``recall``, only about that share of the true entries is
     found, from a fraction of the work; the scores are true either way. With
-    ``strict_order``, scores are compared in full and not at six decimals.
+    ``strict_order``, scores are compared in full and not at six decimals. Users with a
+    column ``depth`` get that many movies instead of ``k``.
     """
     decimals = FULL_DECIMALS if strict_order else DECIMALS
     search = VectorSearch(k=k, recall=None if recall is None else {0.0: recall}, decimals=decimals, seed=seed)

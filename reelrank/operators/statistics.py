@@ -81,12 +81,16 @@ def genre_membership(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataF
     return movies.select("mid", F.lower("genres").alias("text")).select(F.explode(labels).alias("genre"), "mid")
 
 
+def genre_scores(movies: DataFrame, averages: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
+    """The rated catalogue movies under each genre, with their mean as ``score``."""
+    return genre_membership(movies, genres).join(averages.select("mid", F.col("avg_score").alias("score")), "mid")
+
+
 def best_per_genre(
     movies: DataFrame, averages: DataFrame, k: int = GENRE_LIST_LENGTH, genres: Sequence[str] = GENRES
 ) -> DataFrame:
     """The ``k`` rated catalogue movies with the highest mean in each genre, ranked."""
-    scored = genre_membership(movies, genres).join(averages.select("mid", F.col("avg_score").alias("score")), "mid")
-    return top_per_group(scored, ["genre"], k).select("genre", "rank", "mid", "score")
+    return top_per_group(genre_scores(movies, averages, genres), ["genre"], k).select("genre", "rank", "mid", "score")
 
 
 def most_rated(counts: DataFrame, n: int = CHART_LENGTH) -> DataFrame:

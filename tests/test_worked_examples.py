@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from reelrank.operators import collaborative
 from reelrank.plans import feeds as feed_plans
 from reelrank.plans.statistics import rebuild_statistics
 from reelrank.queries import feeds, lookups, models, search
@@ -122,3 +123,15 @@ def test_a_long_request_deepens_only_its_own_lists(spark, deep_catalogue):
     assert rows_of(store.read(tables.REQUESTED_NEIGHBOURS).selectExpr("src_mid", "size(recs)")) == [(1, 59), (2, 4)]
     lists = feed_plans.user_lists_for(store, feed_plans.requesters(store, requests, "wish"))
     assert rows_of(lists.selectExpr("uid", "size(recs)")) == [(1, 50), (3, 3)]
+
+
+def test_the_blend_makes_one_cosine_search_for_just_its_seeds(spark, deep_catalogue, monkeypatch):
+    searched, find_matches = [], collaborative.find_matches
+
+    def watched(queries, *arguments):
+        searched.append(rows_of(queries, "qid", "depth"))
+        return find_matches(queries, *arguments)
+
+    monkeypatch.setattr(collaborative, "find_matches", watched)
+    feeds.guess_feed(spark, deep_catalogue)
+    assert searched == [[(1, 6), (2, 6)]]
