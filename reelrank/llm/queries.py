@@ -41,7 +41,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language by a model that never saw the ``held_out`` fifth. A row without an id is not held out."""
+    """Each document's language by a model that never saw the ``held_out`` fifth. A null id is not held out."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
     guesses = identify_languages(docs, fit_language_model(docs.where(~held_out)))
