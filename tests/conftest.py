@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
         **SESSION_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        # Thousands of small queries would fill the default cache of compiled code, which slows all later ones.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # Any join that has lost its keys fails instead of pairing all rows.
         "spark.sql.crossJoin.enabled": "false",
