@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -38,9 +39,11 @@ def test_pruning_never_changes_the_best_documents(spark, monkeypatch, k, above):
         expected += brute_force.ranked(query, scores, k, above or 0)
     asked = [(query, term, boost, needed[query]) for query, boosts in queries.items() for term, boost in boosts.items()]
     postings = [(term, mid, weight) for mid, terms in documents.items() for term, weight in terms.items()]
+    df = Counter(term for term, _, _ in postings)
+    postings = [(*posting, df[posting[0]], 2.5) for posting in postings]
     found = term_matching.best_documents(
         frame(spark, "query bigint, term string, boost double, min_terms int", asked),
-        frame(spark, "term string, mid bigint, weight double", postings),
+        frame(spark, "term string, mid bigint, weight double, df bigint, scale double", postings),
         k,
         above,
     )
