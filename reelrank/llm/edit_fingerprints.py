@@ -9,7 +9,6 @@ A fingerprint is a sample of what several such walkers write on the whole text.
 samples bring candidates together, and an explicit edit script verifies each link.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate, pairwise
 from operator import getitem
@@ -20,17 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.arrays import (
-    as_binaries,
-    as_lists,
-    code_points,
-    offsets_of,
-    owners_of,
-    places_in_runs,
-    raw_bytes,
-    scramble,
-    text_ranges,
-)
+from reelrank.llm.arrays import as_binaries, code_points, offsets_of, owners_of, places_in_runs, raw_bytes, scramble
 from reelrank.llm.frames import row_key, stored, temporary_tables, text_kernel
 from reelrank.llm.linking import distinct_texts, shared_postings, text_digest, with_classes
 from reelrank.operators.joins import lookup
@@ -47,30 +36,23 @@ _SLICE_BYTES = 3 << 20
 _ANCHOR_CHARS = 16
 
 
-def fingerprints(*texts: Column) -> Column:
-    """An array with the binary fingerprint of each non-null text. Equal texts have equal fingerprints."""
-
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for rows in text_ranges(batch.field(0), _SLICE_BYTES):
-                yield _fingerprint_rows(batch[rows])
-
-    return F.arrow_udf(apply, "array<binary>").asNondeterministic()(
-        F.struct(*(text.alias(f"text_{number}") for number, text in enumerate(texts)))
-    )
+def fingerprint(text: Column) -> Column:
+    """The binary fingerprint of a non-null text. Equal texts have equal fingerprints."""
+    return text_kernel(_fingerprints, "binary", _SLICE_BYTES)(text)
 
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of samples in which two fingerprints agree, from 0 to 1. Two empty texts are alike."""
-    unused = F.lit(bytes(SAMPLE_BYTES))
-    pairs = F.arrays_zip(_pieces(left, 1).alias("left"), _pieces(right, 1).alias("right"))
-    used = F.filter(pairs, lambda pair: (pair["left"] != unused) | (pair["right"] != unused))
-    differing = F.filter(pairs, lambda pair: pair["left"] != pair["right"])
-    return 1 - F.size(differing) / F.greatest(F.size(used), F.lit(1))
+
+    def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        a, b = _samples(lefts), _samples(rights)
+        return pa.array(1 - np.count_nonzero(a != b, axis=1) / np.maximum(np.count_nonzero(a | b, axis=1), 1))
+
+    return F.arrow_udf(compare, "double")(left, right)
 
 
 def edit_classes(docs: DataFrame, max_edit_share: float = 0.1, min_agreement: float = 0.5) -> DataFrame:
-    """Report each document's ``doc_id``, ``row_key`` and ``class_id``, the lowest id that links lead to.
+    """Report each document's ``doc_id``, ``row_key``, ``fingerprint`` and ``class_id``, the lowest linked id.
 
     Two texts are linked if their fingerprints share a band, one of the walks agrees in
     ``min_agreement`` of its samples, and edits to at most ``max_edit_share`` of the longer text
@@ -81,8 +63,8 @@ def edit_classes(docs: DataFrame, max_edit_share: float = 0.1, min_agreement: fl
     repeat. A class of rows without ids has a null id. Other columns are ignored.
     """
     with temporary_tables(docs.sparkSession) as stage:
-        nodes = distinct_texts(docs, text_kernel(_fingerprints, "binary", _SLICE_BYTES), stage)
-        bands = nodes.select("node", "weight", F.posexplode(_pieces(F.col("summary"), SAMPLES_PER_BAND)))
+        nodes = distinct_texts(docs, fingerprint, stage)
+        bands = nodes.select("node", "weight", F.posexplode(_bands(F.col("summary"))))
         used = bands.where(F.col("col") != F.lit(bytes(SAMPLES_PER_BAND * SAMPLE_BYTES)))
         linked = with_classes(
             docs,
@@ -92,8 +74,8 @@ def edit_classes(docs: DataFrame, max_edit_share: float = 0.1, min_agreement: fl
             lambda texts: _few_edits_apart(texts, max_edit_share),
             stage,
         )
-        rows = lookup(docs.select(row_key(), text_digest()), linked.select("digest", "class_id"), ["digest"])
-        return stored(rows.select("row_key.doc_id", "row_key", "class_id"))
+        rows = lookup(docs.select(row_key(), text_digest()), linked, ["digest"])
+        return stored(rows.select("row_key.doc_id", "row_key", F.col("summary").alias("fingerprint"), "class_id"))
 
 
 def within_edits(a: str, b: str, budget: int) -> bool:
@@ -118,14 +100,18 @@ def _rewrite_cost(a: str, b: str) -> int:
     return max(len(a), len(b)) - head - len(commonprefix([a[head:][::-1], b[head:][::-1]]))
 
 
-def _pieces(fingerprint: Column, n_samples: int) -> Column:
-    size = n_samples * SAMPLE_BYTES
-    starts = F.sequence(F.lit(1), F.lit(SAMPLES * SAMPLE_BYTES), F.lit(size))
-    return F.transform(starts, lambda start: F.substring(fingerprint, start, size))
+def _bands(fingerprint: Column) -> Column:
+    size = SAMPLES_PER_BAND * SAMPLE_BYTES
+    return F.array(*(F.substring(fingerprint, start + 1, size) for start in range(0, SAMPLES * SAMPLE_BYTES, size)))
 
 
-def _walks_agree(summaries: pa.Array, min_agreement: float):
-    samples = raw_bytes(summaries)[0].view("<u2").reshape(len(summaries), WALKS, -1, SAMPLES_PER_BAND)
+def _samples(fingerprints: pa.Array) -> np.ndarray:
+    """One row of samples per fingerprint. A sample is 0 where the walk was too short to have it."""
+    return raw_bytes(fingerprints)[0].view("<u2").reshape(-1, SAMPLES)
+
+
+def _walks_agree(fingerprints: pa.Array, min_agreement: float):
+    samples = _samples(fingerprints).reshape(len(fingerprints), WALKS, -1, SAMPLES_PER_BAND)
 
     def test(node: int, others: np.ndarray) -> np.ndarray:
         agrees = samples[others] == samples[node]
@@ -145,16 +131,6 @@ def _few_edits_apart(texts: pa.Array, max_edit_share: float):
     return test
 
 
-def _fingerprint_rows(rows: pa.StructArray) -> pa.ListArray:
-    """Fingerprint all fields of all rows. A text that occurs in several of them is walked once."""
-    n_fields = rows.type.num_fields
-    texts = pa.concat_arrays(rows.flatten()).dictionary_encode()
-    distinct = texts.dictionary
-    prints = pa.concat_arrays([_fingerprints(distinct[part]) for part in text_ranges(distinct, _SLICE_BYTES)])
-    row_by_row = texts.indices.to_numpy().reshape(n_fields, -1).T.ravel()
-    return as_lists(n_fields * np.arange(len(rows) + 1), prints.take(row_by_row))
-
-
 def _fingerprints(texts: pa.Array) -> pa.BinaryArray:
     chars, offsets = code_points(texts)
     stays = stay_lengths(character_classes(chars), offsets)

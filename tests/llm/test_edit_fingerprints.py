@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import edit_fingerprints
 from reelrank.llm.arrays import code_points
-from reelrank.llm.edit_fingerprints import edit_classes, fingerprints, likeness, within_edits
+from reelrank.llm.edit_fingerprints import edit_classes, fingerprint, likeness, within_edits
 from tests.llm.brute_force import edit_distance
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
@@ -40,8 +40,8 @@ def test_likeness_follows_the_edit_distance_over_the_whole_text(spark):
     half = len(text) // 2
     pairs = [(text, text), ("", ""), (text, "x" + text), (text, text[:half] + other[:half]), (text, other), (text, "")]
     rows = frame(spark, "n int, a string, b string", [(n, *pair) for n, pair in enumerate(pairs)])
-    printed = rows.select("n", fingerprints(F.col("a"), F.col("b")).alias("prints"))
-    scores = [score for _, score in rows_of(printed.select("n", likeness(F.col("prints")[0], F.col("prints")[1])))]
+    compared = rows.select("n", likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))))
+    scores = [score for _, score in rows_of(compared)]
     assert scores[:2] == [1, 1]
     assert scores[2] > 0.9 and 0.3 < scores[3] < 0.7 and max(scores[4:]) < 0.05
 
