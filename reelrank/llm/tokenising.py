@@ -8,18 +8,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from reelrank.llm.arrays import as_binaries, as_lists, text_ranges
 from reelrank.llm.frames import broadcast_object, text_kernel
 
 # Beyond this, a worker forgets the pieces that it has encoded and starts anew.
 MEMO_BYTES = 48 << 20
-_SLICE_BYTES, _CALL_BYTES = 6 << 20, 1 << 13
+_SLICE_BYTES, _CALL_BYTES = 6 << 20, 1 << 11
 _IDS = pa.list_(pa.uint32())
 _PUNCTUATION = '!"#$%&()*,.:;?'
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_PUNCTUATION}]*$"
+_BARE_WORD = f"^[{_LATIN_LETTERS.lower()}]+$"
 # A tokenizer that minds case or white space, or merges a word with what follows, encodes this differently by piece.
 _PROBE = f"The THE the  Über\tÉTÉ\nend.\r\n\x0b\x0cwell, so{_PUNCTUATION} it's 42 {' x'.join(_PUNCTUATION)} "
 
@@ -36,18 +37,21 @@ class Encoder:
     """Encodes batches of texts exactly as the tokenizer encodes each, without special tokens around it.
 
     Nearly all of a tokenizer's time goes into words that it has seen before. If it drops white
-    space and case and ends words at punctuation, each distinct piece is encoded only once.
+    space and case, ends words at punctuation and marks their ends, each distinct piece is encoded only once.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._definition, self._end_id = Path(vocabulary.path).read_text("utf-8"), vocabulary.end_id
-        self.n_ids = max(*self._tokenizer.get_vocab().values(), vocabulary.end_id) + 1
+        tokens, word_end = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.n_ids = max(*tokens.values(), vocabulary.end_id) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
         self._forget()
-        self.works_by_piece = self._by_piece(pa.array([_PROBE])) == self._whole(pa.array([_PROBE]))
+        self._ends_word = np.zeros(self.n_ids, bool)
+        self._ends_word[[number for token, number in tokens.items() if word_end and token.endswith(word_end)]] = True
+        self.works_by_piece = bool(word_end) and self._by_piece(pa.array([_PROBE])) == self._whole(pa.array([_PROBE]))
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+        return {name: value for name, value in vars(self).items() if not isinstance(value, Tokenizer)}
 
     def column(self, spark: SparkSession, text: Column) -> Column:
         """The ids of a text and the end id, as bytes of :attr:`id_type`."""
@@ -69,6 +73,14 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _bare_tokenizer(self) -> Tokenizer:
+        """The model alone. Words of lower-case letters need neither normalising nor the pattern that finds words."""
+        tokenizer = Tokenizer(self._tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        return tokenizer
+
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], _IDS)
@@ -92,12 +104,20 @@ class Encoder:
         wanted_as = pc.index_in(self._pieces, numbered.dictionary).fill_null(-1).to_numpy()
         places = np.full(len(numbered.dictionary), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = numbered.dictionary.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, *(self._each(new[part]) for part in text_ranges(new, _CALL_BYTES))])
-        self._pieces = pa.concat_arrays([self._pieces, new])
+        is_bare = pc.match_substring_regex(numbered.dictionary.filter(places < 0), _BARE_WORD).to_numpy(False)
+        unknown = np.flatnonzero(places < 0)
+        for numbers, encode in [(unknown[is_bare], self._bare_words), (unknown[~is_bare], self._each)]:
+            new = numbered.dictionary.take(numbers)
+            places[numbers] = len(self._pieces) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, *(encode(new[part]) for part in text_ranges(new, _CALL_BYTES))])
+            self._pieces = pa.concat_arrays([self._pieces, new])
         return self._ids.take(places[numbered.indices.to_numpy()])
 
+    def _bare_words(self, words: pa.Array) -> pa.ListArray:
+        ids = np.array(self._bare_tokenizer.encode(" ".join(words.to_pylist())).ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return as_lists(np.append(0, ends), ids) if len(ends) == len(words) else self._each(words)
+
     def _each(self, pieces: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
