@@ -50,6 +50,8 @@ def text_kernel(
         for texts in batches:
             for rows in text_ranges(texts, slice_bytes):
                 yield kernel(texts[rows])
+        # The worker lives on, and would keep this task's memory from the executor's later ones.
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Spark may push a filter on the result below the projection, and run the kernel twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()
