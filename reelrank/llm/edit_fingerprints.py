@@ -9,9 +9,7 @@ A fingerprint is a sample of what several such walkers write on the whole text.
 samples bring candidates together, and an explicit edit script verifies each link.
 """
 
-from functools import reduce
-from itertools import accumulate, pairwise
-from operator import getitem
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -19,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.arrays import as_binaries, code_points, offsets_of, owners_of, places_in_runs, raw_bytes, scramble
+from reelrank.llm.arrays import as_binaries, code_points, offsets_of, places_in_runs, raw_bytes, scramble
 from reelrank.llm.frames import row_key, stored, temporary_tables, text_kernel
 from reelrank.llm.linking import distinct_texts, shared_postings, text_digest, with_classes
 from reelrank.operators.joins import lookup
@@ -30,8 +28,6 @@ SAMPLES = WALKS * SAMPLES_PER_WALK
 _SAMPLE_CHARS = 4
 # Coins are tabulated for this many ticks, after which they repeat, and for this many classes of characters.
 _COINS = 256
-# Walkers advance side by side over stretches of this many characters.
-_STRETCH = 4096
 _SLICE_BYTES = 3 << 20
 _ANCHOR_CHARS = 16
 
@@ -173,44 +169,31 @@ def coins() -> np.ndarray:
 
 
 def stay_lengths(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each character of consecutive texts and each walk, the number of ticks that the walker stands on it."""
-    departures = _departures()
-    n_stretches = -(-np.diff(offsets) // _STRETCH)
-    text = owners_of(offsets_of(n_stretches))
-    starts = offsets[text] + _STRETCH * places_in_runs(n_stretches)
-    lengths = np.minimum(offsets[text + 1] - starts, _STRETCH)
-    longest_first = np.argsort(-lengths)
-    places, ticks = starts[longest_first], _arrivals(classes, offsets, departures)[longest_first]
-    rows, flat = np.arange(WALKS) * _COINS * _COINS, departures.ravel()
-    stays = np.empty((len(classes), WALKS), np.uint8)
-    whole_rows = f"V{WALKS}"
-    for n_walking in len(lengths) - np.cumsum(np.bincount(lengths))[:-1]:
-        places, arrived = places[:n_walking], ticks[:n_walking]
-        ticks = flat.take(arrived.astype(np.intp) * _COINS + rows + classes.take(places)[:, None])
-        stays.view(whole_rows)[places] = (ticks - arrived).view(whole_rows)
-        places += 1
-    return stays
-
-
-def _departures() -> np.ndarray:
-    """The tick at which a walker reaches the next character, by walk, tick of arrival and character class."""
-    ticks = np.arange(1, 2 * _COINS + 1, dtype=np.int16)[:, None]
+    """For each character of consecutive texts and each walk, the number of ticks that the walker stands on it.
+
+    All walkers advance side by side. For that the first characters of all texts are laid out
+    together, longest text first, then the second ones, and so on.
+    """
+    lengths, stays = np.diff(offsets), _stays()
+    steps = offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
+    places = steps.take(places_in_runs(lengths)) + np.repeat(np.argsort(np.argsort(-lengths)), lengths)
+    side_by_side = np.empty_like(classes)
+    side_by_side[places] = classes
+    # A cell is a place in the table of stays: the row for a walk and a tick, plus the character's class.
+    walk, tick, _ = np.indices(stays.shape, np.int32, sparse=True)
+    next_row = ((walk * _COINS + (tick + stays) % _COINS) * _COINS).ravel()
+    cells = np.repeat(side_by_side, WALKS).astype(np.int32)
+    rows = np.tile(walk.ravel() * _COINS * _COINS, len(lengths))
+    for start, end in pairwise(memoryview(steps * WALKS)):
+        step = cells[start:end]
+        step += rows[: end - start]
+        rows = next_row.take(step)
+    return stays.ravel()[cells].reshape(-1, WALKS).take(places, axis=0)
+
+
+def _stays() -> np.ndarray:
+    """How long a walker stands on a character, by walk, tick of arrival and character class."""
+    ticks = np.arange(2 * _COINS, dtype=np.int16)[:, None]
     moves = np.where(np.tile(coins(), (1, 2, 1)), ticks, ticks[-1])
-    return np.minimum.accumulate(moves[:, ::-1], axis=1)[:, ::-1][:, :_COINS].astype(np.uint8)
-
-
-def _arrivals(classes: np.ndarray, offsets: np.ndarray, departures: np.ndarray) -> np.ndarray:
-    """The tick at which each walker enters each stretch. Long texts are run through ahead, as a state machine."""
-    data, arrivals = classes.tobytes(), []
-    for table in departures:
-        states = np.empty(_COINS, object)
-        states[:] = [[tick] for tick in range(_COINS)]
-        for state, following in zip(states, table):
-            state[:0] = states[following].tolist()
-        entered = []
-        for start, end in pairwise(offsets.tolist()):
-            passed = (data[at : at + _STRETCH] for at in range(start, end - _STRETCH, _STRETCH))
-            if start < end:
-                entered += accumulate(passed, lambda state, chars: reduce(getitem, chars, state), initial=states[0])
-        arrivals.append([state[-1] for state in entered])
-    return np.array(arrivals, np.uint8).T.copy()
+    next_move = np.minimum.accumulate(moves[:, ::-1], axis=1)[:, ::-1]
+    return (next_move - ticks + 1)[:, :_COINS].astype(np.uint8)
