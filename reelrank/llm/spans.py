@@ -66,29 +66,38 @@ def spans_by_document(scanned: DataFrame, spans: DataFrame, kinds: Sequence[str]
 def replace_spans(docs: DataFrame, findings: DataFrame, replacement: Callable[[Column, Column], Column]) -> DataFrame:
     """The documents with each span of their ``text`` replaced by ``replacement`` of its kind and its text.
 
-    Where spans overlap, the later one replaces only what is left. Texts without spans, null
-    ones included, and all other columns stay as they are.
+    Where spans overlap, the later one replaces only what is left. A null replacement removes its
+    span. Texts without spans, null ones included, and all other columns stay as they are. The
+    work is linear in a text's length, however many spans it has.
     """
-    marked = stored(findings.where(F.size("spans") > 0).select("row_key", "spans").dropDuplicates(["row_key"]))
-    rows = join_measured(docs.select(whole_row(), row_key(), whole_text().alias("text")), marked, "row_key", "left")
-    # A substring costs a walk from the start of the text, but a slice of its characters does not.
-    rows = rows.withColumn("chars", F.when(F.isnotnull("spans"), F.split("text", "")))
+    texts = docs.select(whole_row(), row_key(), whole_text().alias("text"))
+    rows = join_measured(texts, stored(_cuts(findings)), "row_key", "left")
+    # A substring costs a walk from the start of the text, but picking its characters does not.
+    rows = rows.withColumn("chars", F.when(F.isnotnull("cuts"), F.split("text", "")))
 
     def between(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice("chars", start.cast("int") + 1, F.greatest(end - start, F.lit(0)).cast("int")), "")
+        places = F.sequence(start.cast("int"), end.cast("int") - 1)
+        return F.when(start < end, F.array_join(F.transform(places, lambda at: F.col("chars")[at]), "")).otherwise("")
 
-    def advance(done: Column, span: Column) -> Column:
-        mask = replacement(span["kind"], between(span["start"], span["end"]))
-        text = F.concat(done["text"], between(done["end"], span["start"]), mask)
-        return F.when(span["end"] > done["end"], F.struct(text.alias("text"), span["end"].alias("end"))).otherwise(done)
+    def piece(cut: Column) -> Column:
+        mask = replacement(cut["kind"], between(cut["start"], cut["end"]))
+        return F.concat(between(cut["gap_start"], cut["start"]), F.coalesce(mask, F.lit("")))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], between(done["end"], F.size("chars")))
-
-    replaced = F.aggregate("spans", F.expr("named_struct('text', '', 'end', 0L)"), advance, finish)
+    rest = between(F.element_at("cuts", -1)["end"], F.size("chars"))
+    replaced = F.concat(F.array_join(F.transform("cuts", piece), ""), rest)
     return rows.select(F.col("row").withField("text", F.coalesce(replaced, "row.text")).alias("row")).select("row.*")
 
 
+def _cuts(findings: DataFrame) -> DataFrame:
+    """Per ``row_key``, the spans that reach beyond all earlier ones, each with the start of the gap before it."""
+    marked = findings.where(F.size("spans") > 0).select("row_key", "spans").dropDuplicates(["row_key"])
+    spans = marked.select("row_key", F.posexplode("spans").alias("place", "span")).select("row_key", "place", "span.*")
+    earlier = Window.partitionBy("row_key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    reaching = spans.withColumn("gap_start", F.zeroifnull(F.max("end").over(earlier))).where("end > gap_start")
+    cuts = F.sort_array(F.collect_list(F.struct("gap_start", "start", "end", "kind")))
+    return reaching.groupBy("row_key").agg(cuts.alias("cuts"))
+
+
 def _described(pattern: Pattern, values: Column, gaps: Column, context_chars: int) -> Column:
     def describe(value: Column, place: Column) -> Column:
         return F.struct(
