@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.llm.frames import stored
 from reelrank.runtime import core_count
-from reelrank.sources.files import locate
+from reelrank.sources.files import exists, locate
 
 BYTES_PER_TASK = 64 << 20
 _MANIFEST = "manifest"
@@ -25,6 +25,13 @@ def folder_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def new_folder_uri(spark: SparkSession, path: str) -> str:
+    """:func:`folder_uri` for a folder to be written. A finished one is refused before any work is done."""
+    if exists(spark, f"{path}/{_MANIFEST}"):
+        raise FileExistsError(f"A manifest already exists in {path}.")
+    return folder_uri(spark, path)
+
+
 def create_file(folder: str, prefix: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """Open a file under a name that no other attempt uses, and return both."""
     file_system, path = fs.FileSystem.from_uri(folder)

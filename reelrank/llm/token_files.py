@@ -17,21 +17,24 @@ The manifest has one row per block: ``file``, ``offset``, ``n_bytes``, ``n_token
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.arrays import as_binaries, offsets_of, raw_bytes, text_ranges
+from reelrank.llm.arrays import as_binaries, bounded_ranges, offsets_of, places_in_runs, raw_bytes, text_ranges
 from reelrank.llm.frames import document_id, temporary_tables, totals_before, whole_text
 from reelrank.llm.huffman import HuffmanCode
-from reelrank.llm.storage import commit_manifest, create_file, folder_uri, open_file, read_manifest
+from reelrank.llm.storage import commit_manifest, create_file, folder_uri, new_folder_uri, open_file, read_manifest
 from reelrank.llm.tokenising import Encoder, Vocabulary
+from reelrank.operators.joins import lookup
 
 BLOCKS_PER_SHARD = 512
+# Ranges of tokens meet their blocks by an equi-join on stretches of 2 to this power of tokens.
+STRETCH_BITS = 19
 _MAGIC = b"RRTOKEN1"
 _HEADER, _COUNT = "<8sII", "<I"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
@@ -53,7 +56,7 @@ def write_token_files(
     A document longer than ``block_tokens`` is a block of its own. Other columns are ignored.
     """
     spark, encoder = docs.sparkSession, Encoder(vocabulary)
-    folder, id_type = folder_uri(spark, path), encoder.id_type
+    folder, id_type = new_folder_uri(spark, path), encoder.id_type
     with temporary_tables(spark) as stage:
         tokenised = stage(docs.select(document_id(), encoder.column(spark, whole_text()).alias("ids")))
         code = HuffmanCode.from_counts(_id_counts(tokenised, id_type, encoder.n_ids), max_bits)
@@ -84,13 +87,54 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with open_file(folder, entry["file"]) as file:
-                code, interval = _read_header(file)
-                yield _decode_block(file.read_at(entry["n_bytes"], entry["offset"]), entry["start"], code, interval)
+            yield _Block(folder, entry).by_document(entry["start"])
 
     return read_manifest(spark, path).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+def read_token_ranges(ranges: DataFrame, path: str) -> DataFrame:
+    """Each distinct range from ``start`` up to ``end``, such as a training sequence, with its ``ids``.
+
+    A range may cross documents and shards. Only the blocks that it touches are read, and decoding
+    begins at the last checkpoint before it. Places outside the corpus give no ids, nor does a
+    range that is empty or has a null bound. Other columns are ignored.
+    """
+    spark = ranges.sparkSession
+    folder, blocks = folder_uri(spark, path), read_manifest(spark, path).withColumnRenamed("start", "origin")
+    wanted = ranges.select(F.col("start").cast("bigint"), F.col("end").cast("bigint")).distinct()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, sizes = np.unique(batch["origin"].to_numpy(), return_counts=True)
+            for first, stop in pairwise(offsets_of(sizes).tolist()):
+                (entry,) = batch.slice(first, 1).to_pylist()
+                yield from _Block(folder, entry).by_piece(batch[first:stop])
+
+    pieces = _pieces(wanted.dropna(), blocks).repartitionByRange("origin", "first").sortWithinPartitions("origin")
+    decoded = pieces.mapInArrow(read, "start bigint, end bigint, origin bigint, ids binary")
+    in_order = F.sort_array(F.collect_list(F.struct("origin", "ids")))["ids"]
+    joined = F.aggregate(in_order, F.lit(b""), lambda done, ids: F.concat(done, ids))
+    found = wanted.join(decoded.groupBy("start", "end").agg(joined.alias("ids")), ["start", "end"], "left")
+    return found.withColumn("ids", F.coalesce("ids", F.lit(b"")))
+
+
+def _pieces(ranges: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each range with each block that it overlaps, and the tokens ``first`` up to ``stop`` of that block."""
+
+    def stretches(first: Column, stop: Column) -> Column:
+        return F.explode(F.sequence(F.shiftright(first, STRETCH_BITS), F.shiftright(stop - 1, STRETCH_BITS)))
+
+    (n_tokens,) = blocks.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+    start, end = F.greatest("start", F.lit(0)), F.least("end", F.lit(n_tokens))
+    origin, limit = F.col("origin"), F.col("origin") + F.col("n_tokens")
+    asked = ranges.where(start < end).withColumn("stretch", stretches(start, end))
+    met = lookup(asked, blocks.withColumn("stretch", stretches(origin, limit)), ["stretch"])
+    first, stop = F.greatest(start, origin), F.least(end, limit)
+    # A range and a block may meet in several stretches, of which only the first counts.
+    overlaps = met.where((first < stop) & (F.shiftright(first, STRETCH_BITS) == F.col("stretch")))
+    return overlaps.withColumns({"first": first - origin, "stop": stop - origin})
+
+
 def _id_counts(tokenised: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
     """How often each id occurs in the corpus. The vocabulary bounds what is collected."""
 
@@ -139,19 +183,44 @@ def _read_header(file: pa.NativeFile) -> tuple[HuffmanCode, int]:
     return HuffmanCode(np.frombuffer(file.read(n_ids), np.uint8)), interval
 
 
-def _decode_block(block: bytes, start: int, code: HuffmanCode, interval: int) -> pa.RecordBatch:
-    checksum, n_documents = struct.unpack_from("<II", block)
-    if checksum != zlib.crc32(block[4:]):
-        raise ValueError("A block of tokens is damaged.")
-    documents = np.frombuffer(block, _DOCUMENT, n_documents, 8)
-    offsets = offsets_of(documents["n_tokens"])
-    checkpoints = np.frombuffer(block, "<u4", -(-offsets[-1] // interval), 8 + documents.nbytes)
-    ids = code.decode(block[8 + documents.nbytes + checkpoints.nbytes :], checkpoints, interval)
-    return pa.record_batch(
-        {
-            "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
-            "start": start + offsets[:-1],
-            "n_tokens": np.diff(offsets),
-            "ids": as_binaries(ids.astype("<u4", copy=False), offsets),
-        }
-    )
+class _Block:
+    """The block that an entry of the manifest points to, checked but not yet decoded."""
+
+    def __init__(self, folder: str, entry: dict):
+        with open_file(folder, entry["file"]) as file:
+            self.code, self.interval = _read_header(file)
+            data = file.read_at(entry["n_bytes"], entry["offset"])
+        checksum, n_documents = struct.unpack_from("<II", data)
+        if checksum != zlib.crc32(data[4:]):
+            raise ValueError("A block of tokens is damaged.")
+        self.documents = np.frombuffer(data, _DOCUMENT, n_documents, 8)
+        self.offsets, after_documents = offsets_of(self.documents["n_tokens"]), 8 + self.documents.nbytes
+        self.checkpoints = np.frombuffer(data, "<u4", -(-self.offsets[-1] // self.interval), after_documents)
+        self.bits = data[after_documents + self.checkpoints.nbytes :]
+
+    def by_document(self, start: int) -> pa.RecordBatch:
+        """All documents, the first of which has ``start`` tokens before it."""
+        ids = self.code.decode(self.bits, self.checkpoints, self.interval)
+        return pa.record_batch(
+            {
+                "doc_id": pa.array(self.documents["doc_id"].copy(), mask=~self.documents["has_id"]),
+                "start": start + self.offsets[:-1],
+                "n_tokens": np.diff(self.offsets),
+                "ids": as_binaries(ids.astype("<u4", copy=False), self.offsets),
+            }
+        )
+
+    def by_piece(self, pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The ids of some :func:`_pieces`. Only the intervals that they touch are decoded."""
+        first, stop = pieces["first"].to_numpy(), pieces["stop"].to_numpy()
+        is_needed = np.zeros(len(self.checkpoints), bool)
+        for low, high in zip(first // self.interval, (stop - 1) // self.interval):
+            is_needed[low : high + 1] = True
+        ids = np.zeros((len(is_needed), self.interval), "<u4")
+        decoded = self.code.decode(self.bits, self.checkpoints[is_needed], self.interval)
+        ids[is_needed] = decoded.reshape(-1, self.interval)
+        for rows in bounded_ranges(stop - first, ids.size):
+            lengths = stop[rows] - first[rows]
+            picked = ids.take(np.repeat(first[rows], lengths) + places_in_runs(lengths))
+            named = pieces[rows].select(["start", "end", "origin"])
+            yield named.append_column("ids", as_binaries(picked, offsets_of(lengths)))

@@ -11,10 +11,10 @@ from tokenizers import Tokenizer
 
 from reelrank.llm import token_files, tokenising
 from reelrank.llm.huffman import HuffmanCode
-from reelrank.llm.token_files import read_token_files, write_token_files
+from reelrank.llm.token_files import read_token_files, read_token_ranges, write_token_files
 from reelrank.llm.tokenising import Encoder, Vocabulary
 from tests.llm.corpus import documents, prose
-from tests.support import rows_of
+from tests.support import assert_rows, frame, rows_of
 
 
 def test_without_a_binding_limit_the_code_is_as_short_as_huffmans():
@@ -85,7 +85,26 @@ def test_shards_read_back_exactly_and_damage_is_noticed(spark, tmp_path, tokeniz
 
     with pytest.raises(Exception, match="already exists"):
         write_token_files(docs, str(folder), vocabulary)
+    assert len(list(folder.glob("*.bin"))) == len(shards) + 1
     # Deliberately corrupted for the test.
     shards[3].write_bytes(shards[3].read_bytes()[:-4] + b"oops")
     with pytest.raises(Exception, match="damaged"):
         read_token_files(spark, str(folder)).collect()
+
+
+def test_ranges_are_read_across_checkpoints_blocks_and_shards(spark, tmp_path, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCKS_PER_SHARD", 3)
+    monkeypatch.setattr(token_files, "STRETCH_BITS", 6)
+    vocabulary, texts = Vocabulary(str(tokenizer_dir / "byte_bpe_50k.json"), 1), [prose(n, n) for n in range(50)]
+    write_token_files(documents(spark, enumerate(texts)), str(tmp_path), vocabulary, block_tokens=100, interval=16)
+    tokenizer = Tokenizer.from_file(vocabulary.path)
+    ids = np.array([number for text in texts for number in (*tokenizer.encode(text).ids, 1)], "<u4")
+    bounds = [(start, start + start % 300) for start in range(0, len(ids), 7)]
+    bounds += [(-5, 3), (0, 2**63 - 1), (16, 32), (9, 2), (len(ids), len(ids) + 1)]
+    ranges = frame(spark, "start bigint, end bigint", [*bounds, *bounds[:3], (None, 5), (5, None)])
+    expected = [(start, end, ids[max(start, 0) : end].tobytes()) for start, end in bounds]
+    assert_rows(rows_of(read_token_ranges(ranges, str(tmp_path))), [*expected, (None, 5, b""), (5, None, b"")])
+
+    # Deliberately corrupted for the test: a shard that the range does not touch.
+    max(tmp_path.glob("*.bin")).write_bytes(b"oops")
+    assert rows_of(read_token_ranges(ranges.where("start = -5"), str(tmp_path))) == [(-5, 3, ids[:3].tobytes())]
