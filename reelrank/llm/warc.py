@@ -7,9 +7,10 @@ holds the payload. A ``revisit`` holds only its digest and refers to the respons
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.llm.arrays import SLICE_BYTES, text_ranges
-from reelrank.llm.frames import join_measured, temporary_tables, whole_text
-from reelrank.llm.storage import commit_manifest, create_file, folder_uri, open_file, read_manifest
+from reelrank.llm.frames import join_measured, temporary_tables, whole_row, whole_text
+from reelrank.llm.storage import commit_manifest, create_file, folder_uri, new_folder_uri, open_file, read_manifest
+from reelrank.operators.joins import lookup, matching
 
 # The date of captures whose time is not known.
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
@@ -59,7 +61,7 @@ def write_archives(
     Blanks, control and non-ASCII characters of a url are percent-encoded. Without a time in
     ``time_column`` a capture is dated :data:`UNKNOWN_TIME`. Other columns are ignored.
     """
-    folder = folder_uri(pages.sparkSession, path)
+    folder = new_folder_uri(pages.sparkSession, path)
     time = F.coalesce(F.col(time_column).cast("timestamp"), F.lit(UNKNOWN_TIME)) if time_column else F.lit(UNKNOWN_TIME)
     url = F.make_valid_utf8(F.col("url").cast("string"))
     capture = F.struct(F.col("page_id").cast("bigint").alias("page_id"), time.alias("time"), url.alias("url"))
@@ -89,19 +91,49 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     schema = RECORDS if payloads else RECORDS.remove(RECORDS.get_field_index("payload"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_bytes = [], 0
-        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-            for record in _read_file(folder, name):
-                held.append(record)
-                n_bytes += record["length"] + (record["payload_bytes"] or 0)
-                if n_bytes >= 4 * SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(held, schema)
-                    held, n_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(held, schema)
+        names = chain.from_iterable(batch["file"].to_pylist() for batch in batches)
+        return _in_batches((record for name in names for record in _read_file(folder, name)), schema)
 
     return read_manifest(spark, path).mapInArrow(read, from_arrow_schema(schema))
 
 
+def read_payloads(wanted: DataFrame, index: DataFrame, path: str) -> DataFrame:
+    """The ``wanted`` rows of an ``index`` of the archives, each with its full ``payload``.
+
+    A revisit gets the payload of its response, or null if the index lacks that. Only those
+    records are read, from their offsets, and each once however many rows want it.
+    """
+    folder, schema = folder_uri(index.sparkSession, path), pa.schema(map(RECORDS.field, ("record_id", "payload")))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        entries = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for name, in_file in groupby(entries, itemgetter("file")):
+            with open_file(folder, name) as file:
+                for entry in in_file:
+                    record = zlib.decompress(file.read_at(entry["length"], entry["offset"]), _GZIP)
+                    yield {**entry, **_capture(*_split_record(record))}
+
+    rows = wanted.select(whole_row(), F.coalesce("refers_to_record", "record_id").alias("record_id"))
+    responses = index.where(F.col("record_type") == "response").select("record_id", "file", "offset", "length")
+    places = matching(responses, rows, ["record_id"]).dropDuplicates(["record_id"])
+    in_order = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    payloads = in_order.mapInArrow(lambda batches: _in_batches(fetch(batches), schema), from_arrow_schema(schema))
+    # Spark would judge the payloads by the size of their places, and might broadcast them.
+    found = lookup(rows, payloads.hint("merge"), ["record_id"], "left")
+    return found.select(F.col("row").withField("payload", F.col("payload")).alias("row")).select("row.*")
+
+
+def _in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, n_bytes = [], 0
+    for record in records:
+        held.append(record)
+        n_bytes += record["length"] + (record["payload_bytes"] or 0)
+        if n_bytes >= 4 * SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def _write_file(folder: str, records: Iterator[bytes], file_bytes: int) -> pa.RecordBatch:
     """Write records until they run out or the file is full, and return its entry for the manifest."""
     name, file = create_file(folder, f"pages-{TaskContext.get().partitionId():07}", ".warc.gz")
@@ -171,13 +203,17 @@ def _target(url: str | None) -> str:
 def _read_file(folder: str, name: str) -> Iterator[dict]:
     with open_file(folder, name) as file:
         for offset, length, record in _gzip_members(file):
-            head, _, rest = record.partition(_BREAK)
-            fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
-            headers = {field.lower(): value.strip() for field, _, value in fields}
+            headers, rest = _split_record(record)
             if headers["warc-type"] in ("response", "revisit"):
                 yield {"file": name, "offset": offset, "length": length, **_capture(headers, rest)}
 
 
+def _split_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    head, _, rest = record.partition(_BREAK)
+    fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    return {field.lower(): value.strip() for field, _, value in fields}, rest
+
+
 def _capture(headers: dict[str, str], rest: bytes) -> dict:
     digest, payload = headers["warc-payload-digest"].removeprefix("sha256:"), None
     if headers["warc-type"] == "response":

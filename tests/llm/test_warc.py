@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import capture_index
 from reelrank.llm.capture_index import capture_histories, merge_sorted, url_key
-from reelrank.llm.warc import read_archives, write_archives
-from tests.llm.corpus import SCHEMAS, odd_rows, prose
+from reelrank.llm.frames import stored
+from reelrank.llm.warc import read_archives, read_payloads, write_archives
+from tests.llm.corpus import SCHEMAS, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, at, frame, rows_of
 
 
@@ -50,6 +51,22 @@ def test_records_are_standard_and_read_back_exactly(spark, tmp_path, either_join
         assert ("WARC-Profile" in headers) == (headers["WARC-Type"] == "revisit") == (record["payload"] is None)
 
 
+def test_the_index_leads_to_the_payload_of_any_capture(spark, tmp_path):
+    pages, path = odd_rows()["pages"], str(tmp_path)
+    write_archives(frame(spark, SCHEMAS["pages"], pages), path, file_bytes=1)
+    index = stored(capture_histories(read_archives(spark, path, payloads=False)))
+    expected = [(page_id, (html or "").encode()) for page_id, _, html in pages]
+    assert_rows(rows_of(read_payloads(with_clashing_columns(index), index, path), "page_id", "payload"), expected)
+
+    # Deliberately corrupted for the test: an archive that the wanted revisit does not need.
+    (tmp_path / index.where("page_id = 9").first()["file"]).write_bytes(b"oops")
+    revisit = index.where("page_id = 8")
+    assert rows_of(read_payloads(revisit, index, path), "record_type", "payload") == [("revisit", "é".encode() * 50)]
+    assert rows_of(read_payloads(revisit, revisit, path), "payload") == [(None,)]
+    with pytest.raises(FileExistsError):
+        write_archives(frame(spark, SCHEMAS["pages"], pages), path)
+
+
 def test_a_cut_off_archive_is_an_error(spark, tmp_path):
     write_archives(frame(spark, SCHEMAS["pages"], [(1, "https://example.org", prose(1, 99))]), str(tmp_path))
     (archive,) = tmp_path.glob("*.warc.gz")
