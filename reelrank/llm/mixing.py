@@ -1,5 +1,6 @@
 """Mix sources to target weights by repeating and sampling their documents. Built-in functions only."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,11 @@ class Recipe:
     max_repeats: float = 4.0
     seed: int = 0
 
+    def __post_init__(self):
+        weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
+        if not any(weights) or not all(0 <= number < math.inf for number in (*weights, self.volume, self.max_repeats)):
+            raise ValueError(f"A recipe needs a positive weight, and no negative or infinite number: {self}.")
+
 
 def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Report each document's ``doc_id``, ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.

@@ -26,3 +26,12 @@ def test_sources_come_near_their_targets_with_whole_unchanged_rows(spark, either
     assert set(rows) <= set(rows_of(docs))
     assert Counter(row[3] for row in rows) == pytest.approx({"web": 1500, "books": 2500, None: 1000}, rel=0.06)
     assert Counter(row[0] for row in rows) == Counter(dict(rows_of(mix_report(docs, recipe), "doc_id", "copies")))
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{"weights": ()}, {"weights": {"web": 0}}, {"weights": (2, -1)}, {"volume": -1}, {"max_repeats": float("inf")}],
+)
+def test_a_recipe_that_gives_no_targets_is_refused(settings):
+    with pytest.raises(ValueError, match="recipe needs"):
+        Recipe(**settings)
