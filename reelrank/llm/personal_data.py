@@ -45,14 +45,13 @@ GENERALISED, REMOVED = "generalised", "removed"
 class DisclosurePolicy:
     """When a word within ``context_chars`` of an entity is generalised or removed.
 
-    A word must be seen beside the entity in ``min_contexts`` different wordings and as many
-    documents. Otherwise any rare word, or any word of a much copied page, would seem to reveal it.
+    Every pair is scored, however rare. One document cannot tell a surname from any other word that
+    occurs nowhere else, and either singles the entity out, so both go.
     """
 
     generalise_from: float = 0.7
     remove_from: float = 0.9
     context_chars: int = 80
-    min_contexts: int = 3
 
 
 def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -95,7 +94,7 @@ def _entity() -> Column:
 
 
 def _context_words(mentions: DataFrame, context_chars: int) -> DataFrame:
-    """Every whole word near a mention, with its place and a hash of the ``wording`` that it stands in."""
+    """Every whole word near a mention, with its place."""
     before, after = F.col("before"), F.col("after")
     trimmed = {
         side: F.when(F.length(side) > context_chars, F.regexp_replace(side, cut_word, "")).otherwise(F.col(side))
@@ -113,7 +112,6 @@ def _context_words(mentions: DataFrame, context_chars: int) -> DataFrame:
         "row",
         "entity",
         F.lower(word).alias("word"),
-        F.xxhash64("context").alias("wording"),
         (end - F.length(word)).alias("start"),
         end.alias("end"),
     )
@@ -130,15 +128,12 @@ def _revealing_words(
     words: DataFrame, mentions: DataFrame, counts: DataFrame, n_rows: int, policy: DisclosurePolicy
 ) -> DataFrame:
     """The pairs of ``entity`` and ``word`` that pass a threshold, with the ``kind`` of treatment."""
-    pairs = words.groupBy("entity", "word").agg(
-        F.count_distinct("row").alias("n_both"), F.count_distinct("wording").alias("n_wordings")
-    )
+    pairs = words.groupBy("entity", "word").agg(F.count_distinct("row").alias("n_both"))
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    attested = pairs.where(F.least("n_both", "n_wordings") >= policy.min_contexts)
     p_both, p_entity, p_word = (F.try_divide(name, F.lit(n_rows)) for name in ("n_both", "n_entity", "n_word"))
     disclosure = F.try_divide(F.log(p_both / (p_entity * p_word)), -F.log(p_entity))
     kind = F.when(disclosure >= policy.remove_from, REMOVED).when(disclosure >= policy.generalise_from, GENERALISED)
-    judged = lookup(lookup(attested, entities, ["entity"]), counts, ["word"])
+    judged = lookup(lookup(pairs, entities, ["entity"]), counts, ["word"])
     return judged.select("entity", "word", kind.alias("kind")).dropna()
 
 

@@ -21,11 +21,20 @@ def test_entities_equal_the_plain_patterns_on_random_texts(spark):
 def test_words_go_by_how_much_they_reveal(spark):
     # The address is in 4 of 128 rows, which is 5 bits. The surname is in no other row and gives all 5.
     # The village is in 8 rows and gives 4. "The" is in over a hundred and gives next to none.
-    about = [(n, f"{prose(n, 30)} the Quillfeather é q@example.org of{n} Mudwick{', ' * 50}Mudwick") for n in range(4)]
+    # A word in just one of the address's rows gives all 5 too, as do the words that only the copies have.
+    filler = prose(0, 30)
+    about = [(n, f"{filler} the Quillfeather é q@example.org of{n} Mudwick{', ' * 50}Mudwick") for n in range(4)]
     village = [(10 + n, f"the Mudwick {prose(10 + n, 5)}") for n in range(4)]
     copies = [(20, "rarely 192.0.2.7 seen")] * 4
-    others = [(100 + n, f"the {prose(100 + n, 5)}") for n in range(114)] + [(None, None), (30, "")]
-    expected = [(n, f"{prose(n, 30)} the   [EMAIL] of{n} [NAME]{', ' * 50}Mudwick") for n in range(4)]
-    expected += village + [(20, "rarely [IP] seen")] * 4 + others
+    others = [(100 + n, f"the {filler} {prose(100 + n, 5)}") for n in range(114)] + [(None, None), (30, "")]
+    expected = [(n, f"{filler} the   [EMAIL]  [NAME]{', ' * 50}Mudwick") for n in range(4)]
+    expected += village + [(20, " [IP] ")] * 4 + others
     sanitised = sanitise(with_clashing_columns(documents(spark, about + village + copies + others)))
     assert rows_of(sanitised) == rows_of(with_clashing_columns(documents(spark, expected)))
+
+
+def test_an_entity_seen_once_or_only_in_copies_is_protected(spark):
+    rare = [(1, "write to Quillfeather at q@example.org")] + [(2, "write to Mudwick at m@example.org")] * 5
+    others = [(100 + n, f"write to us at {prose(n, 3)}") for n in range(60)]
+    expected = [(doc_id, "write to  at [EMAIL]") for doc_id, _ in rare] + others
+    assert rows_of(sanitise(documents(spark, rare + others)), "doc_id", "text") == expected
