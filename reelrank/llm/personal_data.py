@@ -1,10 +1,10 @@
 """Find personal data, and the words that would give it away once it is masked. Built-in functions only.
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card and phone numbers.
-Following Sánchez and Batet (2016), the corpus then tells how much each word near an entity
-reveals of it. Naming an entity takes ``-log p(entity)`` bits, and a word supplies their pointwise
-mutual information. The ratio is the word's *disclosure*: 1 if the word occurs only with that
-entity, 0 if it says nothing about it.
+Following Sánchez and Batet (2016), the corpus then tells how much each word of a document reveals
+of an entity in it. Naming an entity takes ``-log p(entity)`` bits, and a word supplies their
+pointwise mutual information. The ratio is the word's *disclosure*: 1 if the word occurs only with
+that entity, 0 if it says nothing about it.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.frames import temporary_tables, whole_text
+from reelrank.llm.frames import Stage, temporary_tables, whole_text
 from reelrank.llm.spans import Pattern, located, replace_spans, scan, spans_by_document
 from reelrank.operators.joins import lookup
 
@@ -43,7 +43,7 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
-    """When a word within ``context_chars`` of an entity is generalised or removed.
+    """When a word that shares a document with an entity is generalised or removed.
 
     Every pair is scored, however rare. One document cannot tell a surname from any other word that
     occurs nowhere else, and either singles the entity out, so both go.
@@ -51,24 +51,22 @@ class DisclosurePolicy:
 
     generalise_from: float = 0.7
     remove_from: float = 0.9
-    context_chars: int = 80
 
 
 def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Report each document's ``doc_id``, ``row_key`` and ``spans``, each a ``kind``, ``start`` and ``end``.
 
-    The spans are the :data:`ENTITIES`, and the words beside them that are to be ``generalised``
-    or ``removed``. Probabilities are shares of all rows, repeated ones included. A document
-    without an entity has no spans, nor has a null or empty one. Ids play no part, and other
-    columns are ignored.
+    The spans are the :data:`ENTITIES`, and every occurrence in their documents of a word that is
+    to be ``generalised`` or ``removed``. Probabilities are shares of all rows, repeated ones
+    included. A document without an entity has no spans, nor has a null or empty one. Ids play no
+    part, and other columns are ignored.
     """
     with temporary_tables(docs.sparkSession) as stage:
-        # One more character shows whether the word at the edge of a context is whole.
-        scanned = stage(scan(docs, ENTITIES, policy.context_chars + 1))
+        scanned = stage(scan(docs, ENTITIES, keep_text=True))
         mentions = stage(located(scanned).withColumn("entity", _entity()))
-        words = stage(_context_words(mentions, policy.context_chars))
-        revealing = _revealing_words(words, mentions, _document_counts(docs), scanned.count(), policy)
-        added = lookup(words, revealing, ["entity", "word"])
+        words = stage(_placed_words(scanned))
+        revealing = _revealing_words(words, mentions, _document_counts(docs), scanned.count(), policy, stage)
+        added = lookup(words, revealing, ["row", "word"]).select("row", "kind", F.inline("places"))
         spans = _outside_entities(*(rows.select("row", "kind", "start", "end") for rows in (mentions, added)))
         return spans_by_document(scanned, spans, [*(pattern.kind for pattern in ENTITIES), REMOVED, GENERALISED])
 
@@ -93,54 +91,60 @@ def _entity() -> Column:
     return F.xxhash64("kind", F.when(F.col("kind").isin("card", "phone"), _digits(value)).otherwise(F.lower(value)))
 
 
-def _context_words(mentions: DataFrame, context_chars: int) -> DataFrame:
-    """Every whole word near a mention, with its place."""
-    before, after = F.col("before"), F.col("after")
-    trimmed = {
-        side: F.when(F.length(side) > context_chars, F.regexp_replace(side, cut_word, "")).otherwise(F.col(side))
-        for side, cut_word in {"before": rf"\A{_LETTER}+", "after": rf"{_LETTER}+\z"}.items()
-    }
-    sides = F.array(
-        F.struct((F.col("start") - F.length(before)).alias("origin"), before.alias("context")),
-        F.struct(F.col("end").alias("origin"), after.alias("context")),
-    )
-    contexts = mentions.withColumns(trimmed).select("row", "entity", F.inline(sides))
-    pieces = contexts.withColumn("pieces", F.regexp_extract_all("context", F.lit(f"{_NO_LETTER}*+{_LETTER}++"), 0))
-    word = F.regexp_extract("piece", f"{_LETTER}++", 0)
-    end = F.col("origin") + F.length(F.array_join(F.slice("pieces", 1, F.col("place") + 1), ""))
-    return pieces.select("*", F.posexplode("pieces").alias("place", "piece")).select(
+def _placed_words(scanned: DataFrame) -> DataFrame:
+    """Each distinct ``word`` of every ``row`` that holds an entity, with all its ``places`` there."""
+    # Dealing out whole texts spares the running sum and the grouping a shuffle of single words.
+    texts = scanned.select("row", "text").dropna().repartition("row")
+    pieces = F.regexp_extract_all("text", F.lit(rf"\G{_NO_LETTER}*+{_LETTER}++"), 0)
+    placed = texts.select("row", F.posexplode(pieces).alias("place", "piece")).select(
         "row",
-        "entity",
-        F.lower(word).alias("word"),
-        (end - F.length(word)).alias("start"),
-        end.alias("end"),
+        F.regexp_extract("piece", f"{_LETTER}++", 0).alias("spelling"),
+        F.sum(F.length("piece")).over(Window.partitionBy("row").orderBy("place")).alias("end"),
     )
+    place = F.struct((F.col("end") - F.length("spelling")).alias("start"), "end")
+    return placed.groupBy("row", F.lower("spelling").alias("word")).agg(F.collect_list(place).alias("places"))
 
 
 def _document_counts(docs: DataFrame) -> DataFrame:
     """In how many rows each word of the corpus occurs."""
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(f"{_LETTER}++"), 0)
+    words = F.transform(F.regexp_extract_all(whole_text(), F.lit(f"{_LETTER}++"), 0), lambda word: F.lower(word))
     once_per_row = docs.select(F.explode(F.array_distinct(words)).alias("word"))
     return once_per_row.groupBy("word").agg(F.count("*").alias("n_word"))
 
 
+def _holders(mentions: DataFrame) -> DataFrame:
+    """Each ``row`` with each ``entity`` in it, and the number ``n_entity`` of rows that hold that entity.
+
+    Entities in the very same rows score alike and count as one, so a list of addresses does not
+    pair each of them with each of its words.
+    """
+    held = mentions.select("entity", "row").distinct()
+    entities = held.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("row")).alias("rows"))
+    return lookup(held, entities, ["entity"]).select("row", F.col("rows").alias("entity"), "n_entity").distinct()
+
+
 def _revealing_words(
-    words: DataFrame, mentions: DataFrame, counts: DataFrame, n_rows: int, policy: DisclosurePolicy
+    words: DataFrame, mentions: DataFrame, counts: DataFrame, n_rows: int, policy: DisclosurePolicy, stage: Stage
 ) -> DataFrame:
-    """The pairs of ``entity`` and ``word`` that pass a threshold, with the ``kind`` of treatment."""
-    pairs = words.groupBy("entity", "word").agg(F.count_distinct("row").alias("n_both"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    p_both, p_entity, p_word = (F.try_divide(name, F.lit(n_rows)) for name in ("n_both", "n_entity", "n_word"))
-    disclosure = F.try_divide(F.log(p_both / (p_entity * p_word)), -F.log(p_entity))
-    kind = F.when(disclosure >= policy.remove_from, REMOVED).when(disclosure >= policy.generalise_from, GENERALISED)
-    judged = lookup(lookup(pairs, entities, ["entity"]), counts, ["word"])
-    return judged.select("entity", "word", kind.alias("kind")).dropna()
+    """Each ``row`` and ``word`` that passes a threshold for an entity of that row, with the ``kind`` of treatment."""
+
+    def treatment(n_both: Column) -> Column:
+        rarity = F.lit(float(n_rows)) / F.col("n_entity")
+        disclosure = F.try_divide(F.log(n_both / F.col("n_word") * rarity), F.log(rarity))
+        return F.when(disclosure >= policy.remove_from, REMOVED).when(disclosure >= policy.generalise_from, GENERALISED)
+
+    pairs = lookup(lookup(words.select("row", "word"), counts, ["word"]), _holders(mentions), ["row"])
+    # A pair that would fail even if the rarer of the two never occurred without the other need not be counted.
+    possible = stage(pairs.where(F.isnotnull(treatment(F.least("n_entity", "n_word")))))
+    counted = possible.groupBy("entity", "word", "n_entity", "n_word").agg(F.count("*").alias("n_both"))
+    judged = counted.select("entity", "word", treatment(F.col("n_both")).alias("kind")).dropna()
+    return lookup(possible, judged, ["entity", "word"]).select("row", "word", "kind").distinct()
 
 
 def _outside_entities(mentions: DataFrame, words: DataFrame) -> DataFrame:
-    """The mentions, and the words that do not start inside one. A word with two treatments is removed."""
+    """The mentions, and the words that do not lie wholly inside one. A word with two treatments is removed."""
     is_mention = ~F.col("kind").isin(GENERALISED, REMOVED)
     strictest = F.when(F.bool_or(F.col("kind") == REMOVED), REMOVED).otherwise(GENERALISED)
     spans = mentions.unionByName(words.groupBy("row", "start", "end").agg(strictest.alias("kind")))
     masked_until = F.max(F.when(is_mention, F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
-    return spans.withColumn("until", F.zeroifnull(masked_until)).where(is_mention | (F.col("start") >= F.col("until")))
+    return spans.withColumn("until", F.zeroifnull(masked_until)).where(is_mention | (F.col("end") > F.col("until")))

@@ -29,8 +29,11 @@ class Pattern:
     beside: Sequence[str] = ()
 
 
-def scan(docs: DataFrame, patterns: Sequence[Pattern], context_chars: int = 0) -> DataFrame:
-    """Run all patterns over every text. Each row gets a number ``row``, so the result must be stored before use."""
+def scan(docs: DataFrame, patterns: Sequence[Pattern], context_chars: int = 0, keep_text: bool = False) -> DataFrame:
+    """Run all patterns over every text. Each row gets a number ``row``, so the result must be stored before use.
+
+    With ``keep_text``, the rows with an accepted match keep their ``text``. It is null in the others.
+    """
     text, pieces = F.col("text"), []
     rows = docs.select(row_key(), whole_text().alias("text"))
     for pattern in patterns:
@@ -39,7 +42,9 @@ def scan(docs: DataFrame, patterns: Sequence[Pattern], context_chars: int = 0) -
         rows = rows.withColumn(values, F.regexp_extract_all(searched, F.lit(pattern.regex), 0))
         rows = rows.withColumn(gaps, F.when(F.size(values) > 0, F.split(text, pattern.regex)))
         pieces.append(_described(pattern, F.col(values), F.col(gaps), context_chars))
-    return rows.select(F.monotonically_increasing_id().alias("row"), "row_key", F.concat(*pieces).alias("matches"))
+    rows = rows.withColumn("matches", F.concat(*pieces))
+    kept = [F.when(F.array_contains("matches.is_accepted", True), text).alias("text")] if keep_text else []
+    return rows.select(F.monotonically_increasing_id().alias("row"), "row_key", "matches", *kept)
 
 
 def located(scanned: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def test_words_go_by_how_much_they_reveal(spark):
     village = [(10 + n, f"the Mudwick {prose(10 + n, 5)}") for n in range(4)]
     copies = [(20, "rarely 192.0.2.7 seen")] * 4
     others = [(100 + n, f"the {filler} {prose(100 + n, 5)}") for n in range(114)] + [(None, None), (30, "")]
-    expected = [(n, f"{filler} the   [EMAIL]  [NAME]{', ' * 50}Mudwick") for n in range(4)]
+    expected = [(n, f"{filler} the   [EMAIL]  [NAME]{', ' * 50}[NAME]") for n in range(4)]
     expected += village + [(20, " [IP] ")] * 4 + others
     sanitised = sanitise(with_clashing_columns(documents(spark, about + village + copies + others)))
     assert rows_of(sanitised) == rows_of(with_clashing_columns(documents(spark, expected)))
@@ -38,3 +38,11 @@ def test_an_entity_seen_once_or_only_in_copies_is_protected(spark):
     others = [(100 + n, f"write to us at {prose(n, 3)}") for n in range(60)]
     expected = [(doc_id, "write to  at [EMAIL]") for doc_id, _ in rare] + others
     assert rows_of(sanitise(documents(spark, rare + others)), "doc_id", "text") == expected
+
+
+def test_words_count_and_go_however_far_from_the_entity(spark):
+    filler = f"😀 {prose(0, 200)}"
+    about = [(n, f"Quillfeather {filler} q@example.org {filler} QUILLFEATHER.") for n in range(4)]
+    others = [(100 + n, filler) for n in range(60)]
+    expected = [(n, f" {filler} [EMAIL] {filler} .") for n in range(4)] + others
+    assert rows_of(sanitise(documents(spark, about + others)), "doc_id", "text") == expected
