@@ -5,8 +5,11 @@ first character. At every tick it writes that character down and tosses a coin,
 only on the tick and the character, to stay or move on. After an edit the walkers of two texts
 drift at random until they meet again, and from then on write the same.
 
-A fingerprint is a sample of what several such walkers write on the whole text. Bands of the
-samples bring candidates together, and an explicit edit script verifies each link.
+A fingerprint is a sample of what several such walkers write on the whole text. A long text has
+room for so many edits that its walkers part for good, so candidates are also sought by *landmarks*:
+the pieces of a text with the lowest hashes. How many of those survive depends on the share of
+the text that is edited, not on its length. Bands of samples or of landmarks bring candidates
+together, and an explicit edit script verifies each link.
 """
 
 from itertools import pairwise
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.arrays import as_binaries, code_points, offsets_of, places_in_runs, raw_bytes, scramble
+from reelrank.llm.arrays import as_binaries, code_points, offsets_of, owners_of, places_in_runs, raw_bytes, scramble
 from reelrank.llm.frames import row_key, stored, temporary_tables, text_kernel
 from reelrank.llm.linking import distinct_texts, shared_postings, text_digest, with_classes
 from reelrank.operators.joins import lookup
@@ -30,6 +33,10 @@ _SAMPLE_CHARS = 4
 _COINS = 256
 _SLICE_BYTES = 3 << 20
 _ANCHOR_CHARS = 16
+# Landmarks come in sets as large as a walk's samples, and are banded and compared in the same way.
+_LANDMARKS = 6 * SAMPLES_PER_WALK
+# A piece grows from one character by these steps, to twelve.
+_PIECE_STEPS = (1, 2, 4, 4)
 
 
 def fingerprint(text: Column) -> Column:
@@ -50,37 +57,49 @@ def likeness(left: Column, right: Column) -> Column:
 def edit_classes(docs: DataFrame, max_edit_share: float = 0.1, min_agreement: float = 0.5) -> DataFrame:
     """Report each document's ``doc_id``, ``row_key``, ``fingerprint`` and ``class_id``, the lowest linked id.
 
-    Two texts are linked if their fingerprints share a band, one of the walks agrees in
+    Two texts are linked if they share a band, a walk or a set of landmarks agrees in
     ``min_agreement`` of its samples, and edits to at most ``max_edit_share`` of the longer text
-    are found that turn one into the other. So every link is true. Copies with a few edits are
-    nearly always found, and the chance falls as the edits grow in number and length.
+    are found that turn one into the other. So every link is true. Copies of any length with a few
+    words in a hundred changed are nearly always found, and the chance falls as the edits get denser.
 
     Null and empty texts form one class. Each row is judged by its own text, also where ids
     repeat. A class of rows without ids has a null id. Other columns are ignored.
     """
     with temporary_tables(docs.sparkSession) as stage:
-        nodes = distinct_texts(docs, fingerprint, stage)
+        nodes = distinct_texts(docs, text_kernel(_summaries, "binary", _SLICE_BYTES), stage)
         bands = nodes.select("node", "weight", F.posexplode(_bands(F.col("summary"))))
         used = bands.where(F.col("col") != F.lit(bytes(SAMPLES_PER_BAND * SAMPLE_BYTES)))
         linked = with_classes(
             docs,
             nodes,
             shared_postings(used.select("node", "weight", F.xxhash64("pos", "col").alias("list"))),
-            lambda summaries: _walks_agree(summaries, min_agreement),
+            lambda summaries: _samples_agree(summaries, min_agreement),
             lambda texts: _few_edits_apart(texts, max_edit_share),
             stage,
         )
+        linked = linked.withColumn("fingerprint", F.substring("summary", 1, SAMPLES * SAMPLE_BYTES))
         rows = lookup(docs.select(row_key(), text_digest()), linked, ["digest"])
-        return stored(rows.select("row_key.doc_id", "row_key", F.col("summary").alias("fingerprint"), "class_id"))
+        return stored(rows.select("row_key.doc_id", "row_key", "fingerprint", "class_id"))
 
 
 def within_edits(a: str, b: str, budget: int) -> bool:
     """Whether an edit script of at most ``budget`` edits is found by aligning the texts on pieces that both hold."""
+    return _aligns(a, b, budget, nearby=True) or _aligns(a, b, budget, nearby=False)
+
+
+def _aligns(a: str, b: str, budget: int, nearby: bool) -> bool:
+    """Match each piece of ``a`` to its next occurrence in ``b``, and rewrite what lies between.
+
+    In a long text, an edited piece may recur far ahead and lead the alignment astray. So a
+    ``nearby`` search widens only as pieces keep failing to match.
+    """
     done_a = done_b = 0
     for start in range(0, len(a) - _ANCHOR_CHARS + 1, _ANCHOR_CHARS):
         reach = budget + 2 * _ANCHOR_CHARS
         if budget < 0 or start - done_a > reach:
             return False
+        if nearby:
+            reach = min(reach, 2 * (start - done_a + _ANCHOR_CHARS))
         found = b.find(a[start : start + _ANCHOR_CHARS], done_b, done_b + reach + _ANCHOR_CHARS)
         if found >= 0:
             budget -= _rewrite_cost(a[done_a:start], b[done_b:found])
@@ -96,9 +115,9 @@ def _rewrite_cost(a: str, b: str) -> int:
     return max(len(a), len(b)) - head - len(commonprefix([a[head:][::-1], b[head:][::-1]]))
 
 
-def _bands(fingerprint: Column) -> Column:
-    size = SAMPLES_PER_BAND * SAMPLE_BYTES
-    return F.array(*(F.substring(fingerprint, start + 1, size) for start in range(0, SAMPLES * SAMPLE_BYTES, size)))
+def _bands(summary: Column) -> Column:
+    size, n_bytes = SAMPLES_PER_BAND * SAMPLE_BYTES, (SAMPLES + _LANDMARKS) * SAMPLE_BYTES
+    return F.array(*(F.substring(summary, start + 1, size) for start in range(0, n_bytes, size)))
 
 
 def _samples(fingerprints: pa.Array) -> np.ndarray:
@@ -106,13 +125,16 @@ def _samples(fingerprints: pa.Array) -> np.ndarray:
     return raw_bytes(fingerprints)[0].view("<u2").reshape(-1, SAMPLES)
 
 
-def _walks_agree(fingerprints: pa.Array, min_agreement: float):
-    samples = _samples(fingerprints).reshape(len(fingerprints), WALKS, -1, SAMPLES_PER_BAND)
+def _samples_agree(summaries: pa.Array, min_agreement: float):
+    data = raw_bytes(summaries)[0]
+    samples = data.view("<u2").reshape(len(summaries), -1, SAMPLES_PER_WALK)
+    bands = data.view(f"<u{SAMPLES_PER_BAND * SAMPLE_BYTES}").reshape(len(summaries), -1)
 
     def test(node: int, others: np.ndarray) -> np.ndarray:
-        agrees = samples[others] == samples[node]
-        shares_band = (agrees.all(axis=3) & samples[node].any(axis=2)).any(axis=(1, 2))
-        return shares_band & (agrees.sum(axis=(2, 3)).max(axis=1) >= min_agreement * SAMPLES_PER_WALK)
+        passed = ((bands[others] == bands[node]) & (bands[node] != 0)).any(axis=1)
+        agreeing = (samples[others[passed]] == samples[node]).sum(axis=2).max(axis=1)
+        passed[np.flatnonzero(passed)] = agreeing >= min_agreement * SAMPLES_PER_WALK
+        return passed
 
     return test
 
@@ -127,6 +149,30 @@ def _few_edits_apart(texts: pa.Array, max_edit_share: float):
     return test
 
 
+def _summaries(texts: pa.Array) -> pa.BinaryArray:
+    """Each text's fingerprint, followed by its landmarks."""
+    samples = np.hstack([_samples(_fingerprints(texts)), _landmarks(texts)])
+    return as_binaries(samples.ravel(), samples.shape[1] * np.arange(len(texts) + 1))
+
+
+def _landmarks(texts: pa.Array) -> np.ndarray:
+    """One row of landmarks per text. Pieces are dealt to them by hash. Each takes its lowest, or 0 if none."""
+    chars, offsets = code_points(texts)
+    hashes, unused = chars.copy(), np.uint32(0xFFFFFFFF)
+    for step, factor in zip(_PIECE_STEPS, scramble(np.arange(len(_PIECE_STEPS))).astype(np.uint32) | 1):
+        hashes[:-step] = hashes[:-step] * factor + hashes[step:]
+        hashes *= factor
+        hashes ^= hashes >> 15
+    # The last pieces of a text run over into the next one.
+    overrun = np.minimum(np.diff(offsets), sum(_PIECE_STEPS))
+    hashes[np.repeat(offsets[1:], overrun) - 1 - places_in_runs(overrun)] = unused
+    lowest, cells = np.full(len(texts) * _LANDMARKS, unused), owners_of(offsets)
+    cells *= _LANDMARKS
+    cells += hashes % _LANDMARKS
+    np.minimum.at(lowest, cells, hashes)
+    return np.where(lowest == unused, 0, 1 + scramble(lowest) % np.uint64(0xFFFF)).astype("<u2").reshape(-1, _LANDMARKS)
+
+
 def _fingerprints(texts: pa.Array) -> pa.BinaryArray:
     chars, offsets = code_points(texts)
     stays = stay_lengths(character_classes(chars), offsets)

@@ -10,7 +10,7 @@ from reelrank.llm import edit_fingerprints
 from reelrank.llm.arrays import code_points
 from reelrank.llm.edit_fingerprints import edit_classes, fingerprint, likeness, within_edits
 from tests.llm.brute_force import edit_distance
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, with_clashing_columns, words
 from tests.support import frame, rows_of
 
 
@@ -65,3 +65,21 @@ def test_copies_with_a_few_typos_share_a_class_and_nothing_else_does(spark):
     assert classes[:2] == [(None, None), (None, 7)] and classes[-3:] == [(300, 300), (301, 300), (301, 300)]
     assert all(class_id == doc_id or doc_id == 100 + class_id < 200 for doc_id, class_id in classes[2:-3])
     assert sum(class_id != doc_id for doc_id, class_id in classes[2:-3]) >= 0.95 * len(copies)
+
+
+def test_long_copies_with_few_words_changed_share_a_class(spark):
+    rows = []
+    for n, n_words in enumerate([600, 1500, 5000, 20_000] * 4):
+        text, n_changed = words(n, n_words), n_words // (50 if n < 8 else 100)
+        changes = dict(zip(random.Random(n).sample(range(n_words), n_changed), words(100 + n, n_changed)))
+        rows += [(n, " ".join(text)), (100 + n, " ".join(changes.get(at, word) for at, word in enumerate(text)))]
+    classes = rows_of(edit_classes(documents(spark, rows)), "doc_id", "class_id")
+    assert classes == sorted((doc_id, doc_id % 100) for doc_id, _ in rows)
+
+
+def test_verification_is_not_misled_by_a_phrase_that_recurs():
+    phrase = prose(0, 8)
+    lines = [f"{phrase} {prose(seed, 100)}" for seed in range(1, 101)]
+    edited = [line if n % 3 else f"{line[:20]}é{line[21:]}" for n, line in enumerate(lines)]
+    text = "\n".join(lines)
+    assert within_edits(text, "\n".join(edited), len(text) // 10)
