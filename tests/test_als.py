@@ -1,14 +1,18 @@
 """The distributed fit equals textbook alternating least squares, and learns."""
 
+from uuid import uuid4
+
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from reelrank import runtime
 from reelrank.operators import als, evaluation
 from reelrank.operators.als import Setting
 from reelrank.queries import models
 from tests import brute_force
 from tests.brute_force import as_vectors, table_rows
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, configured, frame, rows_of, shuffle_files
 
 RATINGS = "uid bigint, mid bigint, score double"
 
@@ -30,6 +34,37 @@ def assert_vectors(actual, expected, tolerance):
     np.testing.assert_allclose([actual[key] for key in expected], list(expected.values()), atol=tolerance)
 
 
+def peak_disk(spark, monkeypatch, folder, job):
+    """A job's result, and the most bytes that its tables and shuffle files take after any of its writes."""
+    earlier, write, sizes = shuffle_files(spark), DataFrameWriter.parquet, []
+
+    def measure():
+        shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
+        sizes.append(shuffled + sum(path.stat().st_size for path in folder.rglob("part-*")))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(runtime, "scratch_path", lambda spark, purpose: str(folder / uuid4().hex))
+        patch.setattr(DataFrameWriter, "parquet", lambda writer, path: (write(writer, path), measure()))
+        result = job()
+    measure()
+    return result, max(sizes)
+
+
+def test_more_iterations_take_no_more_disk(spark, monkeypatch, tmp_path):
+    ratings = frame(spark, RATINGS, planted())
+    _, short = peak_disk(spark, monkeypatch, tmp_path / "short", lambda: als.fit(ratings, iterations=1))
+    _, long = peak_disk(spark, monkeypatch, tmp_path / "long", lambda: als.fit(ratings, iterations=3))
+    assert long < 1.2 * short
+
+
+def test_a_fit_in_waves_gives_the_same_vectors(spark, monkeypatch):
+    ratings, setting = frame(spark, RATINGS, planted(600)), Setting(6)
+    at_once = vectors_of(als.fit(ratings, setting, iterations=1).movies, "mid")
+    monkeypatch.setattr(als, "BLOCK_VALUES", 6 * 400 // runtime.core_count(ratings))
+    monkeypatch.setattr(runtime, "WAVE_BYTES", 1000)
+    assert_vectors(vectors_of(als.fit(ratings, setting, iterations=1).movies, "mid"), at_once, 1e-5)
+
+
 @pytest.mark.parametrize("block_rows", [10_000, 25], ids=["whole ids", "split ids"])
 def test_refit_equals_the_textbook_algorithm(spark, monkeypatch, block_rows):
     monkeypatch.setattr(als, "BLOCK_VALUES", block_rows * 6)
