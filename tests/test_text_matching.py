@@ -11,7 +11,7 @@ from reelrank.operators.content import genre_weights
 from reelrank.operators.search import close_terms
 from reelrank.queries import models
 from tests import brute_force
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, bytes_shuffled, frame, rows_of
 
 
 def sparse_vectors(draw, count, most_terms):
@@ -50,6 +50,38 @@ def test_pruning_never_changes_the_best_documents(spark, monkeypatch, k, above):
     assert_rows(rows_of(found), expected)
 
 
+def test_queries_of_common_terms_are_not_shuffled_once_per_document(spark):
+    n_queries, n_documents = 500, 2000
+    terms = "explode(array('a', 'b', 'c', 'd')) AS term"
+    queries = spark.range(n_queries).selectExpr("id AS query", terms, "1 AS min_terms")
+    postings = spark.range(n_documents).selectExpr("id AS mid", terms, f"{n_documents} AS df", "2D AS scale")
+    queries = queries.selectExpr("*", "1 + pmod(hash(query, term), 100) / 100 AS boost")
+    postings = postings.selectExpr("*", "1 + pmod(hash(term, mid), 1000) / 1000 AS weight")
+    before = bytes_shuffled(spark)
+    assert len(rows_of(term_matching.best_documents(queries, postings, 3))) == 3 * n_queries
+    assert 0 < bytes_shuffled(spark) - before < 2 * n_queries * n_documents
+
+
+def test_the_best_documents_are_merged_from_many_tiles(spark, monkeypatch):
+    for name, value in {"SHARD_POSTINGS": 200, "BLOCK_TERMS": 50, "POSTINGS_PER_SALT": 10}.items():
+        monkeypatch.setattr(term_matching, name, value)
+    draw = random.Random(5)
+    documents, queries = sparse_vectors(draw, 200, 12), sparse_vectors(draw, 40, 8)
+    expected = []
+    for query, boosts in queries.items():
+        scores = {mid: sum(w * boosts.get(t, 0) for t, w in terms.items()) for mid, terms in documents.items()}
+        expected += brute_force.ranked(query, scores, query + 1, 0)
+    asked = [(query, term, boost, 1, query + 1) for query, boosts in queries.items() for term, boost in boosts.items()]
+    df = Counter(term for terms in documents.values() for term in terms)
+    postings = [(term, mid, weight, df[term]) for mid, terms in documents.items() for term, weight in terms.items()]
+    found = term_matching.best_documents(
+        frame(spark, "query bigint, term string, boost double, min_terms int, depth int", asked),
+        frame(spark, "term string, mid bigint, weight double, df bigint", postings),
+        len(queries),
+    )
+    assert_rows(rows_of(found), expected)
+
+
 def test_the_edit_distance_join_finds_every_close_term(spark):
     draw = random.Random(3)
     short = ["".join(letters) for length in range(1, 5) for letters in itertools.product("a😀", repeat=length)]
