@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelrank import runtime
-from reelrank.operators import als, evaluation
+from reelrank.operators import als, collaborative, evaluation
 from reelrank.operators.als import Setting
 from reelrank.queries import models
 from tests import brute_force
@@ -151,3 +151,20 @@ def test_tuning_reports_the_true_holdout_error_and_marks_the_lowest(spark):
     users, movies = vectors_of(model.users, "uid"), vectors_of(model.movies, "mid")
     errors = [score - users[uid] @ movies[mid] for uid, mid, score, _ in rows_of(evaluation.side(split, "test"))]
     assert (best.n_scored, best.rmse) == (len(errors), pytest.approx(np.sqrt(np.mean(np.square(errors))), abs=1e-5))
+
+
+def test_predictions_in_waves_are_complete_and_leave_no_vectors_on_disk(spark, monkeypatch):
+    draw, ratings = np.random.default_rng(3), [*planted(), (None, 1, 2.0), (5, 1, 2.0), (-9, 99, 2.0)]
+    users, movies = ({row[side]: draw.normal(size=200) for row in planted()} for side in (0, 1))
+    tables = (
+        frame(spark, f"{name} bigint, features array<double>", [(key, list(v)) for key, v in vectors.items()])
+        for name, vectors in [("uid", users), ("mid", movies)]
+    )
+    monkeypatch.setattr(runtime, "WAVE_BYTES", 2_000_000)
+    earlier = shuffle_files(spark)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        predicted = collaborative.predict(frame(spark, RATINGS, ratings), als.FactorModel(*tables))
+        found = rows_of(predicted)
+    assert sum(size for path, size in shuffle_files(spark).items() if path not in earlier) < 100 * len(ratings)
+    products = {(uid, mid): float(users[uid] @ movies[mid]) for uid in users for mid in movies}
+    assert_rows(found, [(*row, products.get(row[:2])) for row in ratings])
