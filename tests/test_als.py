@@ -168,3 +168,16 @@ def test_predictions_in_waves_are_complete_and_leave_no_vectors_on_disk(spark, m
     assert sum(size for path, size in shuffle_files(spark).items() if path not in earlier) < 100 * len(ratings)
     products = {(uid, mid): float(users[uid] @ movies[mid]) for uid in users for mid in movies}
     assert_rows(found, [(*row, products.get(row[:2])) for row in ratings])
+
+
+def test_tuning_in_groups_gives_the_same_errors_from_less_disk(spark, monkeypatch, tmp_path):
+    ratings, grid = frame(spark, RATINGS, planted()), [Setting(200, 1.0), Setting(200, 0.1)]
+
+    def tune():
+        return rows_of(evaluation.tune(ratings, grid, iterations=1))
+
+    together, wide = peak_disk(spark, monkeypatch, tmp_path / "together", tune)
+    monkeypatch.setattr(evaluation, "PASS_VALUES", 1)
+    apart, narrow = peak_disk(spark, monkeypatch, tmp_path / "apart", tune)
+    assert_rows(apart, together, 1e-6)
+    assert narrow < 0.8 * wide
