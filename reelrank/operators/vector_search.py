@@ -1,10 +1,11 @@
 """The best-scoring movie vectors for each of many query vectors, without forming the pairs.
 
-Queries meet movies in *tiles*: a bounded block of queries and a bounded shard of one cell
-of movies, brought together by a shuffle and scored as one matrix product. Only the winners
-leave the task. A crowded cell is cut into more shards and blocks, never into larger ones.
+Queries meet movies in *tiles*: a bounded block of queries and a bounded shard of movies,
+brought together by a shuffle and scored by matrix products. Only the winners leave the task.
+Tiles are as large as a task can comfortably hold, since every query is sent to every shard
+that it needs. Small cells of movies share a shard, and a crowded one is cut into several.
 
-With more movies than fit one shard, a query first visits its most promising cell. Its k-th
+With more movies than fit a few shards, a query first visits its most promising cell. Its k-th
 score there is a floor, and it goes on only to cells that could reach that floor. This is
 exact, and saves work as far as the vectors are clustered. An approximate search also limits
 the cells per query, to the number that a sample of queries proves enough for the wanted recall.
@@ -21,29 +22,34 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.scores import DECIMALS, FULL_DECIMALS, TIE_MARGIN
-from reelrank.functions.vectors import is_nonzero
+from reelrank.functions.scores import DECIMALS
+from reelrank.functions.vectors import is_nonzero, to_matrix
 from reelrank.operators.joins import lookup, stack
 from reelrank.operators.ranking import PAGE_SIZE
 from reelrank.operators.vector_cells import Cells, cell_ranks, cluster, points, route, seeded_sample, single_cell
+from reelrank.operators.vector_shards import HELD_MATCHES, Queries, Shard
 from reelrank.runtime import MAX_TASKS_PER_CORE, core_count, deal, materialise
 
 _RECS = "recs array<struct<mid:bigint,score:double>>"
 _QUERY = ["qid", "features", "depth", "floor"]
 _UNCUT = 2**31 - 1
-_TILE_QUERIES = 16_384
+# The vector elements on either side of a tile: 64 MiB in single precision.
+_TILE_VALUES = 2**24
+# Up to so many shards, sending a query to all of them costs less than finding out where it need not go.
+_FEW_SHARDS = 4
 # The pairs that a task should score in all.
 _TASK_PAIRS = 2**30
-# The scores that a task holds at one time.
-_CHUNK_PAIRS = 2**19
+# The queries that a task scores at one time, at first and at most.
+_FIRST_CHUNK, _LARGEST_CHUNK = 256, 4096
 # The sample grows through these sizes until it proves the recall, with a margin of so many standard errors.
 SAMPLE_SIZES, _MARGIN = (1024, 4096, 16_384), 2.0
 # Lists that may outgrow a page travel in bands of scores, so that only one band at a time is held for merging.
 _BANDS_PER_UNIT = 256
-# An exact search may send a query to every cell, so its cells are large enough to be worth the trip.
+# An exact search may list every cell for a query, so its cells are few.
 _CELLS_PER_SHARD = 8
 
 
@@ -58,7 +64,7 @@ class VectorSearch:
         recall: None for an exact search. Otherwise, per score level, the share of matches above it to find.
         decimals: Scores that agree to this many decimals tie. It is at least six.
         seed: Fixes the clustering and the calibration sample.
-        shard_size: The most movies in one tile, and the most matches in one output row.
+        shard_size: The most movies in one tile. By default it follows from the length of the vectors.
     """
 
     above: float = 0.0
@@ -67,12 +73,17 @@ class VectorSearch:
     recall: Mapping[float, float] | None = None
     decimals: int = DECIMALS
     seed: int = 42
-    shard_size: int = PAGE_SIZE
+    shard_size: int | None = None
 
     def __post_init__(self) -> None:
         if self.above < 0 or self.decimals < DECIMALS or (self.k is not None and self.k < 1):
             raise ValueError("A search needs a threshold of at least 0, six or more decimals and a k of at least 1.")
 
+    @property
+    def page_size(self) -> int:
+        """The most matches in one output row."""
+        return min(self.shard_size or PAGE_SIZE, PAGE_SIZE)
+
 
 def find_matches(
     queries: DataFrame | None, movies: DataFrame, search: VectorSearch, hidden: DataFrame | None = None
@@ -101,14 +112,18 @@ def _partial_lists(
     """Lists that together hold all matches, and whether there is just one per query, which is then sorted."""
     is_symmetric = queries is None and hidden is None and not (search.k or search.recall)
     queries = movies.select(F.col("mid").alias("qid"), "features") if queries is None else queries
-    depth = (F.col("depth") if "depth" in queries.columns else F.lit(search.k or _UNCUT)).cast("int").alias("depth")
-    queries = queries.where(is_nonzero(F.col("features"))).select(F.col("qid").cast("bigint"), "features", depth)
+    longest = _UNCUT if "depth" in queries.columns else search.k or _UNCUT
+    depth = (F.col("depth") if "depth" in queries.columns else F.lit(longest)).cast("int").alias("depth")
+    queries = queries.select(F.col("qid").cast("bigint"), "features", depth)
+    queries = queries.where(is_nonzero(F.col("features")) & (F.col("depth") > 0))
     movies = movies.where(is_nonzero(F.col("features"))).select(F.col("mid").cast("bigint"), "features")
     if hidden is not None:
-        hidden = hidden.select(F.col("qid").cast("bigint"), F.col("mid").cast("bigint")).distinct()
-    n_movies = movies.count()
-    if (search.recall is None and n_movies <= search.shard_size) or n_movies == 0 or queries.isEmpty():
-        return _search_everywhere(queries, movies, n_movies, search, hidden), True
+        hidden = hidden.select(F.col("qid").cast("bigint"), F.col("mid").cast("bigint")).dropna()
+    n_movies, width = movies.agg(F.count("*"), F.max(F.size("features"))).first()
+    search = replace(search, shard_size=search.shard_size or max(PAGE_SIZE, _TILE_VALUES // (width or 1)))
+    if (search.recall is None and n_movies <= _FEW_SHARDS * search.shard_size) or n_movies == 0 or queries.isEmpty():
+        are_whole = n_movies <= search.shard_size and min(n_movies, longest) <= search.page_size
+        return _search_everywhere(queries, movies, n_movies, search, hidden), are_whole
     samples = (seeded_sample(queries, "qid", size, search.seed + 1).sort_by("qid") for size in SAMPLE_SIZES)
     first = next(samples)
     n_cells = math.isqrt(n_movies) if search.recall else math.ceil(_CELLS_PER_SHARD * n_movies / search.shard_size)
@@ -131,7 +146,7 @@ def _search_cells(
     queries: DataFrame, cells: Cells, probes: int | None, search: VectorSearch, hidden: DataFrame | None
 ) -> DataFrame:
     queries = queries.withColumn("floor", F.lit(float(search.above)))
-    if queries.where(F.col("depth") < _UNCUT).isEmpty():
+    if cells.sizes.sum() <= _FEW_SHARDS * search.shard_size or queries.where(F.col("depth") < _UNCUT).isEmpty():
         return _score_tiles(materialise(route(queries, cells.shapes, search.cosine, probes)), cells, search, hidden)
     at_home = materialise(route(queries, cells.shapes, search.cosine, probes=1))
     first_lists = materialise(_score_tiles(at_home, cells, search, hidden))
@@ -184,68 +199,120 @@ def _lower_bound(share: float, matches_per_query: np.ndarray) -> float:
 
 def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden: DataFrame | None) -> DataFrame:
     """One partial list per query and tile in which it has a match."""
-    is_mutual = (F.col("cell") != F.col("home") if "home" in routed.columns else F.lit(False)).alias("is_mutual")
-    visits = routed.withColumn("cell", F.explode("cells")).select(*_QUERY, "cell", is_mutual)
-    visitors = np.zeros_like(cells.sizes)
-    for cell, count in visits.groupBy("cell").count().collect():
-        visitors[cell] = count
-    cores = core_count(routed)
-    block_size = min(_TILE_QUERIES, visitors.sum() // cores + 1)
-    n_blocks, n_shards = -(-visitors // block_size), -(-cells.sizes // search.shard_size)
+    group_of = _pack(cells.sizes, search.shard_size)
+    sizes, group = np.bincount(group_of, cells.sizes).astype(np.int64), F.col("group")
+    group_of = _as_array(group_of)
+    visits = routed.withColumn("group", F.explode(F.array_distinct(F.transform("cells", lambda cell: group_of[cell]))))
+    wanted = F.filter("cells", lambda cell: group_of[cell] == group).alias("cells")
+    visits = visits.select(*_QUERY, "group", wanted, *(["home"] if "home" in routed.columns else []))
+    members = cells.members.withColumns({"group": group_of[F.col("cell")], "hidden": F.lit(None).cast("array<bigint>")})
+    visitors = np.zeros_like(sizes)
+    for number, count in visits.groupBy("group").count().collect():
+        visitors[number] = count
+    cores, n_shards = core_count(routed), -(-sizes // search.shard_size)
+    block_size = min(max(PAGE_SIZE, search.shard_size), visitors @ n_shards // cores + 1)
+    n_blocks = -(-visitors // block_size)
     n_tiles = n_blocks * n_shards
-    waves = np.clip(visitors @ cells.sizes.astype(float) // (_TASK_PAIRS * cores), 1, MAX_TASKS_PER_CORE)
+    waves = np.clip(visitors @ sizes.astype(float) // (_TASK_PAIRS * cores), 1, MAX_TASKS_PER_CORE)
     n_tasks = int(np.clip(n_tiles.sum(), 1, waves * cores))
 
-    blocks, shards, first_tile = map(_of_cell, (n_blocks, n_shards, np.cumsum(n_tiles) - n_tiles))
+    blocks, shards, first_tile = (_as_array(n)[group] for n in (n_blocks, n_shards, np.cumsum(n_tiles) - n_tiles))
     own_block, own_shard = F.pmod(F.xxhash64("qid"), blocks), F.pmod(F.xxhash64("mid"), shards)
 
     def in_tiles(rows: DataFrame, block: Column, shard: Column) -> DataFrame:
         placed = rows.where(blocks * shards > 0).withColumn("block", block).withColumn("shard", shard)
         tile = first_tile + F.col("block") * shards + F.col("shard")
-        return placed.withColumn("tile", tile).drop("cell", "block", "shard")
+        return placed.withColumn("tile", tile).drop("group", "block", "shard")
 
     parts = [
         in_tiles(visits, own_block, F.explode(F.sequence(F.lit(0), shards - 1))),
-        in_tiles(cells.members, F.explode(F.sequence(F.lit(0), blocks - 1)), own_shard),
+        in_tiles(members, F.explode(F.sequence(F.lit(0), blocks - 1)), own_shard),
     ]
     if hidden is not None:
-        parts.append(in_tiles(lookup(hidden, cells.members.select("mid", "cell"), ["mid"]), own_block, own_shard))
-    has_pages = bool(cells.sizes.sum() > search.shard_size)
+        pairs = in_tiles(lookup(hidden, members.select("mid", "group"), ["mid"]), own_block, own_shard)
+        parts.append(pairs.groupBy("tile", "qid").agg(F.collect_set("mid").alias("hidden")))
+    n_cells, has_pages = len(cells.sizes), bool(sizes.sum() > search.page_size)
 
     def score(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _score_tile(pa.Table.from_batches(tile), search, has_pages)
+        yield from _score_tile(tile, search, n_cells, has_pages)
 
     tiles = deal(stack(*parts), "tile", n_tasks).groupBy("task", "tile")
     return tiles.applyInArrow(score, f"qid bigint, depth int, band bigint, {_RECS}")
 
 
-def _of_cell(values: np.ndarray) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[cell]")
+def _pack(sizes: np.ndarray, shard_size: int) -> np.ndarray:
+    """The group of each cell. A group is as many consecutive cells as fit one shard, or a single larger one."""
+    groups, group, filled = [], 0, 0
+    for size in sizes:
+        if filled and filled + size > shard_size:
+            group, filled = group + 1, 0
+        groups.append(group)
+        filled += size
+    return np.array(groups)
+
+
+def _as_array(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
+def _split_tile(tile: Iterator[pa.RecordBatch]) -> list[pa.Table]:
+    """A tile's queries, movies and lists of hidden movies. A vector that is not finite matches nothing."""
+
+    def having(batch: pa.RecordBatch, *names: str) -> pa.RecordBatch:
+        return batch.select([name for name in names if name in batch.column_names]).drop_null()
 
+    def finite(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.filter(np.isfinite(to_matrix(rows["features"])).all(axis=1)) if rows.num_rows else rows
 
-def _score_tile(tile: pa.Table, search: VectorSearch, has_pages: bool) -> Iterator[pa.RecordBatch]:
-    """Score a tile a few queries at a time. A row is a query, a movie or, if it has both ids, a hidden pair."""
-    queries = tile.select([*_QUERY, "is_mutual"]).drop_null().sort_by("qid")
-    movies = tile.select(["mid", "features"]).drop_null().sort_by("mid")
+    queries, movies, hidden = [], [], []
+    for batch in tile:
+        queries.append(finite(having(batch, *_QUERY, "cells", "home")))
+        movies.append(finite(having(batch, "mid", "cell", "features")))
+        hidden.append(having(batch, "qid", "hidden"))
+    return [_in_order(queries, "qid"), _in_order(movies, "mid"), pa.Table.from_batches(hidden)]
+
+
+def _in_order(batches: list[pa.RecordBatch], key: str) -> pa.Table:
+    """The batches as one sorted piece. The list is emptied, so that the rows are never held three times."""
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    batches.clear()
+    pa.default_memory_pool().release_unused()
+    rows = rows.sort_by(key)
+    pa.default_memory_pool().release_unused()
+    return rows
+
+
+def _score_tile(
+    tile: Iterator[pa.RecordBatch], search: VectorSearch, n_cells: int, has_pages: bool
+) -> Iterator[pa.RecordBatch]:
+    """Score a tile, as many queries at a time as there is room for the matches of."""
+    queries, movies, hidden = _split_tile(tile)
     if not queries.num_rows or not movies.num_rows:
         return
-    mids = movies["mid"].to_numpy()
-    qids, depths, floors, is_mutual = (queries[name].to_numpy() for name in ("qid", "depth", "floor", "is_mutual"))
-    left, right = points(queries["features"], search.cosine), points(movies["features"], search.cosine)
-    barred_rows, barred_columns = _barred_pairs(tile.select(["qid", "mid"]).drop_null(), qids, mids, search.cosine)
-    step = max(64, _CHUNK_PAIRS // len(mids))
-    buffer = np.empty((min(step, len(qids)), len(mids)))
-    for start in range(0, len(qids), step):
-        chunk = slice(start, start + step)
-        scores = np.matmul(left[chunk], right.T, out=buffer[: len(qids[chunk])])
-        barred = slice(*np.searchsorted(barred_rows, [start, start + step]))
-        scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
-        rows, columns, values = _winners(scores, floors[chunk], depths[chunk], search)
-        qid, mid, depth = qids[chunk][rows], mids[columns], depths[chunk][rows]
-        is_long = has_pages & (depth > search.shard_size)
+    mids, cells = movies["mid"].to_numpy(), movies["cell"].to_numpy()
+    sample = points(queries["features"][:_LARGEST_CHUNK], search.cosine)
+    shard = Shard(to_matrix(movies["features"]), cells, sample, search.cosine)
+    barred_rows, barred_columns = _barred_pairs(hidden, queries["qid"].to_numpy(), mids, search.cosine)
+    start, step = 0, _FIRST_CHUNK
+    while start < queries.num_rows:
+        (chunk,) = queries.slice(start, step).to_batches()
+        qids, depths, floors = (chunk[name].to_numpy() for name in ("qid", "depth", "floor"))
+        visits = np.zeros((len(qids), n_cells), bool, "F")
+        visits[np.repeat(np.arange(len(qids)), chunk["cells"].value_lengths()), chunk["cells"].flatten()] = True
+        in_chunk = slice(*np.searchsorted(barred_rows, [start, start + step]))
+        barred = barred_rows[in_chunk] - start, barred_columns[in_chunk]
+        asked = Queries(points(chunk["features"], search.cosine), depths, floors, visits, barred)
+        if (found := shard.winners(asked, search.above, search.decimals)) is None:
+            step = max(1, len(qids) // 4)
+            continue
+        rows, columns, values = found
+        start, step = start + step, min(2 * step, _LARGEST_CHUNK) if 3 * len(rows) < HELD_MATCHES else step
+        qid, mid, depth = qids[rows], mids[columns], depths[rows]
+        is_long = has_pages & (depth > search.page_size)
         bands = np.where(is_long, _keys(values, search) // (10**search.decimals // _BANDS_PER_UNIT), 0).astype(np.int64)
         yield _as_lists({"qid": qid, "depth": depth, "band": bands}, mid, values)
-        if len(back := np.flatnonzero(is_mutual[chunk][rows])):
+        if "home" in chunk.column_names:
+            back = np.flatnonzero(chunk["home"].to_numpy()[rows] != cells[columns])
             back = back[np.lexsort((bands[back], mid[back]))]
             yield _as_lists({"qid": mid[back], "depth": depth[back], "band": bands[back]}, qid[back], values[back])
 
@@ -276,9 +343,9 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], search: VectorSearch) -> Ite
         is_due = place < entries["depth"]
         if batch is not None:
             unsettled = np.flatnonzero((qid == qid[-1]) & (entries["band"] == entries["band"][-1]))[0]
-            held_from = unsettled - place[unsettled] % search.shard_size
+            held_from = unsettled - place[unsettled] % search.page_size
             waiting, n_passed_on, is_due[held_from:] = [entries[held_from:]], place[held_from], False
-        first_rank, due = (place - place % search.shard_size + 1).astype(np.int32)[is_due], entries[is_due]
+        first_rank, due = (place - place % search.page_size + 1).astype(np.int32)[is_due], entries[is_due]
         yield _as_lists({"qid": due["qid"], "first_rank": first_rank}, due["mid"].copy(), due["score"].copy())
 
 
@@ -291,30 +358,12 @@ def _entries(lists: pa.RecordBatch) -> np.ndarray:
 def _barred_pairs(hidden: pa.Table, qids: np.ndarray, mids: np.ndarray, own_id: bool) -> tuple[np.ndarray, np.ndarray]:
     """The matrix positions, in row order, of hidden pairs and, if ``own_id``, of pairs with equal ids."""
     own = qids if own_id else qids[:0]
-    qid, mid = np.append(own, hidden["qid"].to_numpy()), np.append(own, hidden["mid"].to_numpy())
+    qid = np.append(own, np.repeat(hidden["qid"].to_numpy(), pc.list_value_length(hidden["hidden"]).to_numpy()))
+    mid = np.append(own, pc.list_flatten(hidden["hidden"]).to_numpy())
     present = np.flatnonzero(np.isin(qid, qids) & np.isin(mid, mids))
     present = present[np.argsort(qid[present])]
     return np.searchsorted(qids, qid[present]), np.searchsorted(mids, mid[present])
 
 
-def _winners(scores: np.ndarray, floors: np.ndarray, depths: np.ndarray, search: VectorSearch) -> list[np.ndarray]:
-    """The rows, columns and scores of each row's matches, best first and with ties in column order."""
-    width, floors = scores.shape[1], floors.copy()
-    if len(cut := np.flatnonzero(depths < width)):
-        # The k-th highest maximum of some stretches of a row is a cheap floor for its k-th highest score.
-        stretches = np.arange(0, width, max(1, width // (4 * depths[cut].max())))
-        peaks = np.sort(np.maximum.reduceat(scores, stretches, axis=1), axis=1)
-        floors[cut] = np.maximum(floors[cut], peaks[cut, -depths[cut]])
-    rows, columns = np.divmod(np.flatnonzero(scores >= floors[:, None] - TIE_MARGIN), width)
-    # The last bits of a matrix product depend on its shape, so they are not passed on.
-    values = scores[rows, columns].round(FULL_DECIMALS)
-    keys = _keys(values, search)
-    order = np.lexsort((-keys, rows))
-    order = order[keys[order] > round(search.above * 10.0**search.decimals)]
-    if len(cut):
-        order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < depths[rows[order]]]
-    return [rows[order], columns[order], values[order]]
-
-
 def _keys(scores: np.ndarray, search: VectorSearch) -> np.ndarray:
     return np.rint(scores * 10.0**search.decimals)
