@@ -32,7 +32,7 @@ from reelrank.runtime import MAX_TASKS_PER_CORE, cached, core_count, deal, mater
 ITERATIONS = 5
 SEED = 42
 
-# The vector elements that one block may need: 128 MiB in single precision.
+# The vector elements that one block may need in single precision, and half as many in double: 128 MiB.
 BLOCK_VALUES = 2**25
 # How many parts of a split id's equations one task adds up.
 FAN_IN = 32
@@ -231,7 +231,7 @@ class _Blocks:
 def _blocks(pairs: DataFrame, own: str, other: str, settings: Sequence[Setting], vector_type: str) -> Iterator[_Blocks]:
     """Shuffle the ratings into their blocks once, and keep them cached there while the fit lasts."""
     width, dtype = spans(settings)[-1].stop, _PRECISIONS[vector_type]
-    block_rows = max(2, BLOCK_VALUES // width)
+    block_rows = max(2, 4 * BLOCK_VALUES // (width * dtype.itemsize))
     pairs = pairs.select(
         F.col(own).cast("bigint").alias("id"), F.col(other).cast("bigint").alias("other"), "weight", "score"
     )
@@ -289,23 +289,32 @@ def _solve_block(rows: pa.Table, vectors: pa.Table, settings: Sequence[Setting],
     n_ratings, parts = np.add.reduceat(weights, starts), rows["part"].take(starts)
     is_split = parts.is_valid().to_numpy()
 
-    def problems(members: np.ndarray, span: slice) -> tuple[np.ndarray, np.ndarray]:
-        """Stacked design matrices and targets of ids with equally many partners."""
-        at = starts[members, None] + np.arange(lengths[members[0]])
+    def problems(at: np.ndarray, span: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The design matrix and target of some ratings, or a stack of them."""
         root = np.sqrt(weights[at])[..., None]
         return fixed[partner[at], span] * root, scores[at][..., None] * root
 
+    def normal_equations(member: int, span: slice, chunk_rows: int) -> np.ndarray:
+        """Added up a chunk at a time, so that the design matrix of a much-rated id is never held whole."""
+        chunks = np.split(starts[member] + np.arange(lengths[member]), range(chunk_rows, lengths[member], chunk_rows))
+        pieces = (problems(at, span) for at in chunks)
+        return sum(np.hstack([design.T @ design, design.T @ target]) for design, target in pieces).ravel()
+
     solved = np.zeros((len(ids), fixed.shape[1]), dtype=fixed.dtype)
     equations: list[list[np.ndarray]] = [[] for _ in np.flatnonzero(is_split)]
     for setting, span in zip(settings, spans(settings)):
-        for length in np.unique(lengths[~is_split]):
-            alike = np.flatnonzero((lengths == length) & ~is_split)
-            per_chunk = max(1, _CHUNK_VALUES // (length * setting.factors))
+        chunk_rows = max(setting.factors, _CHUNK_VALUES // setting.factors)
+        is_long = lengths > chunk_rows
+        for length in np.unique(lengths[~is_split & ~is_long]):
+            alike, per_chunk = np.flatnonzero((lengths == length) & ~is_split), chunk_rows // length
             for members in np.split(alike, range(per_chunk, len(alike), per_chunk)):
-                solved[members, span] = _ridge(*problems(members, span), setting.reg * n_ratings[members])
+                at = starts[members, None] + np.arange(length)
+                solved[members, span] = _ridge(*problems(at, span), setting.reg * n_ratings[members])
+        for member in np.flatnonzero(is_long & ~is_split):
+            summed = normal_equations(member, span, chunk_rows)
+            solved[member, span] = _solve_equations(summed, n_ratings[member], [setting])
         for collected, member in zip(equations, np.flatnonzero(is_split)):
-            design, target = (stacked[0] for stacked in problems(member[None], span))
-            collected.append((design.T @ np.hstack([design, target])).ravel())
+            collected.append(normal_equations(member, span, chunk_rows))
     packed = iter(equations)
     per_id = [np.concatenate(next(packed)) if split else None for split in is_split]
     return pa.table(

@@ -1,12 +1,15 @@
 """The distributed fit equals textbook alternating least squares, and learns."""
 
+import tracemalloc
 from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelrank import runtime
+from reelrank.functions.vectors import from_bytes, to_bytes
 from reelrank.operators import als, collaborative, evaluation
 from reelrank.operators.als import Setting
 from reelrank.queries import models
@@ -181,3 +184,19 @@ def test_tuning_in_groups_gives_the_same_errors_from_less_disk(spark, monkeypatc
     apart, narrow = peak_disk(spark, monkeypatch, tmp_path / "apart", tune)
     assert_rows(apart, together, 1e-6)
     assert narrow < 0.8 * wide
+
+
+def test_a_much_rated_movie_is_solved_without_copying_its_raters_vectors():
+    count, draw = 200_000, np.random.default_rng(4)
+    raters, scores, ones = draw.normal(size=(count, 48)), draw.uniform(1, 5, count), np.ones(count, np.int64)
+    rows = pa.table({"id": ones, "other": np.arange(count), "weight": ones, "score": scores, "part": pa.nulls(count)})
+    vectors = pa.table({"needed": np.arange(count), "features": to_bytes(raters)})
+    tracemalloc.start()
+    try:
+        solved = als._solve_block(rows, vectors, [Setting(48)], raters.dtype)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = np.linalg.solve(raters.T @ raters + 0.1 * count * np.eye(48), raters.T @ scores)
+    np.testing.assert_allclose(from_bytes(solved["features"], raters.dtype)[0], expected, atol=1e-12)
+    assert peak < raters.nbytes
