@@ -1,5 +1,6 @@
 """The distributed fit equals textbook alternating least squares, and learns."""
 
+import time
 import tracemalloc
 from uuid import uuid4
 
@@ -42,6 +43,10 @@ def peak_disk(spark, monkeypatch, folder, job):
     earlier, write, sizes = shuffle_files(spark), DataFrameWriter.parquet, []
 
     def measure():
+        # Spark removes released files in the background.
+        seen = None
+        while seen != (seen := shuffle_files(spark)):
+            time.sleep(0.3)
         shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in earlier)
         sizes.append(shuffled + sum(path.stat().st_size for path in folder.rglob("part-*")))
 
