@@ -82,6 +82,29 @@ def test_the_best_documents_are_merged_from_many_tiles(spark, monkeypatch):
     assert_rows(rows_of(found), expected)
 
 
+def one_term_tables(spark, n_queries, weight):
+    queries = spark.range(n_queries).selectExpr("id AS query", "'a' AS term", "1 + id / 7 AS boost", "1 AS min_terms")
+    return queries, spark.range(2000).selectExpr("id AS mid", "'a' AS term", "2000 AS df", f"{weight} AS weight")
+
+
+def test_twenty_shards_do_not_return_twenty_whole_lists(spark, monkeypatch):
+    def search(shard_postings):
+        monkeypatch.setattr(term_matching, "SHARD_POSTINGS", shard_postings)
+        before = bytes_shuffled(spark)
+        found = rows_of(term_matching.best_documents(*one_term_tables(spark, 300, "1 + sqrt(id)"), 100))
+        return found, bytes_shuffled(spark) - before
+
+    (expected, by_one), (found, by_twenty) = search(2001), search(101)
+    assert found == expected and by_twenty < 6 * by_one
+
+
+def test_a_list_is_whole_when_one_shard_holds_all_its_winners(spark, monkeypatch):
+    monkeypatch.setattr(term_matching, "SHARD_POSTINGS", 201)
+    queries, postings = one_term_tables(spark, 1, "1 + id / 2000 + if(pmod(xxhash64(id), 10) = 3, 5, 0)")
+    expected = brute_force.ranked(0, dict(rows_of(postings, "mid", "weight")), 100, 0)
+    assert_rows(rows_of(term_matching.best_documents(queries, postings, 100)), expected)
+
+
 def test_the_edit_distance_join_finds_every_close_term(spark):
     draw = random.Random(3)
     short = ["".join(letters) for length in range(1, 5) for letters in itertools.product("a😀", repeat=length)]
