@@ -13,7 +13,6 @@ together, and an explicit edit script verifies each link.
 """
 
 from itertools import pairwise
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +83,8 @@ def edit_classes(docs: DataFrame, max_edit_share: float = 0.1, min_agreement: fl
 
 def within_edits(a: str, b: str, budget: int) -> bool:
     """Whether an edit script of at most ``budget`` edits is found by aligning the texts on pieces that both hold."""
+    if abs(len(a) - len(b)) > budget:
+        return False
     return _aligns(a, b, budget, nearby=True) or _aligns(a, b, budget, nearby=False)
 
 
@@ -95,24 +96,31 @@ def _aligns(a: str, b: str, budget: int, nearby: bool) -> bool:
     """
     done_a = done_b = 0
     for start in range(0, len(a) - _ANCHOR_CHARS + 1, _ANCHOR_CHARS):
-        reach = budget + 2 * _ANCHOR_CHARS
-        if budget < 0 or start - done_a > reach:
+        end = start + _ANCHOR_CHARS
+        piece, unmatched = a[start:end], start - done_a
+        # Most pieces of a copy follow right on the last match, and need neither a search nor an edit.
+        if not unmatched and b.startswith(piece, done_b):
+            done_a, done_b = end, done_b + _ANCHOR_CHARS
+            continue
+        reach = (2 * unmatched if nearby and 2 * unmatched < budget else budget) + 2 * _ANCHOR_CHARS
+        if budget < 0 or unmatched > reach:
             return False
-        if nearby:
-            reach = min(reach, 2 * (start - done_a + _ANCHOR_CHARS))
-        found = b.find(a[start : start + _ANCHOR_CHARS], done_b, done_b + reach + _ANCHOR_CHARS)
+        found = b.find(piece, done_b, done_b + reach + _ANCHOR_CHARS)
         if found >= 0:
             budget -= _rewrite_cost(a[done_a:start], b[done_b:found])
-            done_a, done_b = start + _ANCHOR_CHARS, found + _ANCHOR_CHARS
+            done_a, done_b = end, found + _ANCHOR_CHARS
     return _rewrite_cost(a[done_a:], b[done_b:]) <= budget
 
 
 def _rewrite_cost(a: str, b: str) -> int:
     """The edits it takes to rewrite all of a text but the start and end that it has in common with another."""
-    if a == b:
-        return 0
-    head = len(commonprefix([a, b]))
-    return max(len(a), len(b)) - head - len(commonprefix([a[head:][::-1], b[head:][::-1]]))
+    shorter, longer = (len(a), len(b)) if len(a) < len(b) else (len(b), len(a))
+    head, tail = 0, -1
+    while head < shorter and a[head] == b[head]:
+        head += 1
+    while head - tail <= shorter and a[tail] == b[tail]:
+        tail -= 1
+    return longer - head + tail + 1
 
 
 def _bands(summary: Column) -> Column:

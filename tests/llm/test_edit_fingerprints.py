@@ -83,3 +83,11 @@ def test_verification_is_not_misled_by_a_phrase_that_recurs():
     edited = [line if n % 3 else f"{line[:20]}é{line[21:]}" for n, line in enumerate(lines)]
     text = "\n".join(lines)
     assert within_edits(text, "\n".join(edited), len(text) // 10)
+
+
+def test_verification_costs_only_the_places_where_texts_differ(monkeypatch):
+    costed, cost = [], edit_fingerprints._rewrite_cost
+    monkeypatch.setattr(edit_fingerprints, "_rewrite_cost", lambda a, b: costed.append((a, b)) or cost(a, b))
+    text = prose(1, 2000)
+    assert not within_edits(text, text[: len(text) // 2], len(text) // 10) and not costed
+    assert within_edits(text, with_typos(text, 3, seed=1), len(text) // 10) and len(costed) <= 4
