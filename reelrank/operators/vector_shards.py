@@ -21,6 +21,9 @@ HELD_MATCHES = 2**20
 _CHUNK_VALUES = 2**18
 # If one pair in so many is wanted, a matrix product is cheaper than picking them out.
 _DENSE = 8
+# BLAS does a product of up to so many multiplications in place, without first copying both sides.
+_SMALL_PRODUCT = 10**6
+_FEW_ROWS = 16
 
 
 @dataclass(frozen=True)
@@ -82,14 +85,18 @@ class Shard:
         """The rows, columns and rough scores of the pairs that reach their row's bar, which may rise meanwhile."""
         along, left = left @ self.axis, left.astype(np.float32)
         barred_rows, barred_columns = queries.barred
-        barred_strips = self.strip_of[barred_columns]
+        barred_strips, room = self.strip_of[barred_columns], np.empty(_CHUNK_VALUES, np.float32)
         for number in self.best_first:
             strip, barred = self.strips[number], np.flatnonzero(barred_strips == number)
             in_reach = _ceilings(along, *self.extents[number]) >= bars
             active, step = np.flatnonzero(queries.visits[:, self.cells[number]] & in_reach), _CHUNK_VALUES // len(strip)
             for start in range(0, len(active), step):
                 rows = active[start : start + step]
-                rough = left[rows] @ self.screens[number]
+                rough = _product(left[rows], self.screens[number], room)
+                # Most queries have no match in a given strip, which their best score there shows at little cost.
+                if not len(hopeful := np.flatnonzero(_reach(rough.max(axis=1, keepdims=True), bars[rows]))):
+                    continue
+                rows, rough = rows[hopeful], rough[hopeful]
                 at = rows.searchsorted(barred_rows[barred])
                 is_here = rows.take(at, mode="clip") == barred_rows[barred]
                 rough[at[is_here], self.place_of[barred_columns[barred[is_here]]]] = -np.inf
@@ -143,6 +150,16 @@ def _ceilings(along: np.ndarray, lowest: float, highest: float, radius: float) -
     return np.maximum(along * lowest, along * highest) + _across(1.0, along) * radius
 
 
+def _product(left: np.ndarray, right: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """A matrix product, written into ``room``. Short vectors go a few rows at a time, which is faster for them."""
+    out = room[: len(left) * right.shape[1]].reshape(len(left), -1)
+    stacked = len(left) - len(left) % _FEW_ROWS if _FEW_ROWS * right.size <= _SMALL_PRODUCT else 0
+    stacks, results = (side[:stacked].reshape(-1, _FEW_ROWS, side.shape[1]) for side in (left, out))
+    np.matmul(stacks, right, out=results)
+    np.matmul(left[stacked:], right, out=out[stacked:])
+    return out
+
+
 def _reach(rough: np.ndarray, bars: np.ndarray) -> np.ndarray:
     return rough >= np.maximum(bars, -1).astype(np.float32)[:, None]
 
