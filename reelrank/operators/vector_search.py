@@ -33,7 +33,7 @@ from reelrank.operators.joins import lookup, stack
 from reelrank.operators.ranking import PAGE_SIZE
 from reelrank.operators.vector_cells import Cells, cell_ranks, cluster, points, route, seeded_sample, single_cell
 from reelrank.operators.vector_shards import HELD_MATCHES, Queries, Shard
-from reelrank.runtime import MAX_TASKS_PER_CORE, core_count, deal, in_waves, materialise, wave_count
+from reelrank.runtime import MAX_TASKS_PER_CORE, core_count, deal, in_waves, materialise, shuffles_released, wave_count
 
 _RECS = "recs array<struct<mid:bigint,score:double>>"
 _QUERY = ["qid", "features", "depth", "floor"]
@@ -229,17 +229,25 @@ def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden:
         in_tiles(visits, own_block, F.explode(F.sequence(F.lit(0), shards - 1))),
         in_tiles(members, F.explode(F.sequence(F.lit(0), blocks - 1)), own_shard),
     ]
+    n_copies = visitors @ n_shards + sizes @ n_blocks
+    n_waves = 1 if n_tiles.sum() <= cores else wave_count(n_copies * vector_bytes(members))
     if hidden is not None:
-        pairs = in_tiles(lookup(hidden, members.select("mid", "group"), ["mid"]), own_block, own_shard)
-        parts.append(pairs.groupBy("tile", "qid").agg(F.collect_set("mid").alias("hidden")))
+        if len(sizes) == 1:
+            grouped = hidden.withColumn("group", F.lit(0))
+        else:
+            grouped = lookup(hidden, members.select("mid", "group"), ["mid"])
+        # A query's pairs are scattered over the input, so gathering them before the shuffle would only spill.
+        pairs = in_tiles(grouped, own_block, own_shard).repartition("tile", "qid")
+        lists = pairs.groupBy("tile", "qid").agg(F.collect_set("mid").alias("hidden"))
+        if n_waves > 1:
+            with shuffles_released(lists.sparkSession):
+                lists = materialise(lists)
+        parts.append(lists)
     n_cells, has_pages = len(cells.sizes), bool(sizes.sum() > search.page_size)
 
     def score(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _score_tile(tile, search, n_cells, has_pages)
 
-    n_copies = visitors @ n_shards + sizes @ n_blocks
-    n_waves = 1 if n_tiles.sum() <= cores else wave_count(n_copies * vector_bytes(members))
-
     def wave(number: int) -> DataFrame:
         due = stack(*parts).where(F.lit(n_waves == 1) | (F.floor(F.col("tile") / cores) % n_waves == number))
         tiles = deal(due, "tile", n_tasks).groupBy("task", "tile")
