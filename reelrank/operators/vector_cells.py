@@ -66,6 +66,13 @@ def single_cell(movies: DataFrame, n_movies: int) -> Cells:
     return Cells(movies.withColumn("cell", F.lit(0)), np.array([n_movies]))
 
 
+def even_cells(movies: DataFrame, n_cells: int) -> Cells:
+    """Cells of about equal size and no shape, by a hash of the id."""
+    members = movies.withColumn("cell", F.pmod(F.hash("mid"), F.lit(n_cells)))
+    sizes = dict(members.groupBy("cell").count().collect())
+    return Cells(members, np.array([sizes.get(cell, 0) for cell in range(n_cells)]))
+
+
 def cluster(movies: DataFrame, n_cells: int, queries: np.ndarray, unit: bool, seed: int) -> Cells:
     """Group ``(mid, features)`` by a few passes of k-means.
 

@@ -11,6 +11,9 @@ exact, and saves work as far as the vectors are clustered. An approximate search
 the cells per query, to the number that a sample of queries proves enough for the wanted recall.
 Where even a large sample has too few matches to prove anything, it searches exactly.
 
+When a large catalogue is searched against itself, each pair is scored once and counts for both
+movies. Lists can then be cut only at the end, so cut lists go this way only if matches are few.
+
 A query's lists from all its tiles meet in one shuffle, and are merged into pages.
 """
 
@@ -31,7 +34,16 @@ from reelrank.functions.vectors import is_nonzero, to_matrix
 from reelrank.operators.als import vector_bytes
 from reelrank.operators.joins import lookup, stack
 from reelrank.operators.ranking import PAGE_SIZE
-from reelrank.operators.vector_cells import Cells, cell_ranks, cluster, points, route, seeded_sample, single_cell
+from reelrank.operators.vector_cells import (
+    Cells,
+    cell_ranks,
+    cluster,
+    even_cells,
+    points,
+    route,
+    seeded_sample,
+    single_cell,
+)
 from reelrank.operators.vector_shards import HELD_MATCHES, Queries, Shard
 from reelrank.runtime import MAX_TASKS_PER_CORE, core_count, deal, in_waves, materialise, shuffles_released, wave_count
 
@@ -52,6 +64,10 @@ SAMPLE_SIZES, _MARGIN = (1024, 4096, 16_384), 2.0
 _BANDS_PER_UNIT = 256
 # An exact search may list every cell for a query, so its cells are few.
 _CELLS_PER_SHARD = 8
+# Beyond so many movies, scoring each pair once repays the merging of lists. Only pairs within a cell are scored twice.
+_MANY_MOVIES, _EVEN_CELLS = 2**16, 32
+# Up to so many matches per movie, as judged from a sample of this size, cost little to pass on uncut.
+_FEW_MATCHES, _DENSITY_SAMPLE = 256, 2048
 
 
 @dataclass(frozen=True)
@@ -92,7 +108,7 @@ def find_matches(
     """Lists ``(qid, first_rank, recs)`` of the best ``(mid, features)`` for each ``(qid, features)``.
 
     ``hidden`` holds ``(qid, mid)`` pairs that are taken out before the cut to ``k``. Without
-    ``queries`` the movies are their own, and for complete lists two cells then meet only once.
+    ``queries`` the movies are their own, so that two cells may need to meet only once.
     """
     lists, are_whole = _partial_lists(queries, movies, search, hidden)
     if are_whole:
@@ -111,7 +127,7 @@ def _partial_lists(
     queries: DataFrame | None, movies: DataFrame, search: VectorSearch, hidden: DataFrame | None
 ) -> tuple[DataFrame, bool]:
     """Lists that together hold all matches, and whether there is just one per query, which is then sorted."""
-    is_symmetric = queries is None and hidden is None and not (search.k or search.recall)
+    is_symmetric = queries is None and hidden is None and not search.recall
     queries = movies.select(F.col("mid").alias("qid"), "features") if queries is None else queries
     longest = _UNCUT if "depth" in queries.columns else search.k or _UNCUT
     depth = (F.col("depth") if "depth" in queries.columns else F.lit(longest)).cast("int").alias("depth")
@@ -122,7 +138,11 @@ def _partial_lists(
         hidden = hidden.select(F.col("qid").cast("bigint"), F.col("mid").cast("bigint")).dropna()
     n_movies, width = movies.agg(F.count("*"), F.max(F.size("features"))).first()
     search = replace(search, shard_size=search.shard_size or max(PAGE_SIZE, _TILE_VALUES // (width or 1)))
+    if is_symmetric and search.k:
+        is_symmetric = n_movies > _MANY_MOVIES and _matching_share(movies, search) * n_movies <= _FEW_MATCHES
     if (search.recall is None and n_movies <= _FEW_SHARDS * search.shard_size) or n_movies == 0 or queries.isEmpty():
+        if is_symmetric and n_movies > _MANY_MOVIES:
+            return _search_later_cells(even_cells(movies, _EVEN_CELLS), search), False
         are_whole = n_movies <= search.shard_size and min(n_movies, longest) <= search.page_size
         return _search_everywhere(queries, movies, n_movies, search, hidden), are_whole
     samples = (seeded_sample(queries, "qid", size, search.seed + 1).sort_by("qid") for size in SAMPLE_SIZES)
@@ -136,6 +156,12 @@ def _partial_lists(
     return _search_cells(queries, cells, next(filter(None, proven), None), search, hidden), False
 
 
+def _matching_share(movies: DataFrame, search: VectorSearch) -> float:
+    """About what share of all pairs of movies exceeds the threshold."""
+    vectors = points(seeded_sample(movies, "mid", _DENSITY_SAMPLE, search.seed)["features"], search.cosine)
+    return np.triu(vectors @ vectors.T > search.above, 1).sum() / math.comb(len(vectors), 2)
+
+
 def _search_everywhere(
     queries: DataFrame, movies: DataFrame, n_movies: int, search: VectorSearch, hidden: DataFrame | None = None
 ) -> DataFrame:
@@ -162,8 +188,12 @@ def _search_cells(
 
 def _search_later_cells(cells: Cells, search: VectorSearch) -> DataFrame:
     """Every movie visits its ``home`` and the cells after it. What it finds in those also counts the other way."""
-    queries = cells.members.selectExpr("mid AS qid", "features", f"{_UNCUT} AS depth", "cell AS home")
-    routed = route(queries.withColumn("floor", F.lit(float(search.above))), cells.shapes, search.cosine, probes=None)
+    queries = cells.members.selectExpr("mid AS qid", "features", f"{search.k or _UNCUT} AS depth", "cell AS home")
+    queries = queries.withColumn("floor", F.lit(float(search.above)))
+    if cells.shapes is None:
+        onward = queries.withColumn("cells", F.sequence("home", F.lit(len(cells.sizes) - 1)))
+        return _score_tiles(onward, cells, search, hidden=None)
+    routed = route(queries, cells.shapes, search.cosine, probes=None)
     onward = routed.withColumn("cells", F.filter("cells", lambda cell: cell >= F.col("home")))
     return _score_tiles(materialise(onward), cells, search, hidden=None)
 
@@ -317,7 +347,9 @@ def _score_tile(
         visits[np.repeat(np.arange(len(qids)), chunk["cells"].value_lengths()), chunk["cells"].flatten()] = True
         in_chunk = slice(*np.searchsorted(barred_rows, [start, start + step]))
         barred = barred_rows[in_chunk] - start, barred_columns[in_chunk]
-        asked = Queries(points(chunk["features"], search.cosine), depths, floors, visits, barred)
+        # A match that is too weak for the query's own list may still belong on the other movie's.
+        wanted = np.full_like(depths, _UNCUT) if "home" in chunk.column_names else depths
+        asked = Queries(points(chunk["features"], search.cosine), wanted, floors, visits, barred)
         if (found := shard.winners(asked, search.above, search.decimals)) is None:
             step = max(1, len(qids) // 4)
             continue
