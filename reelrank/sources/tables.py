@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 class Table:
     """A table's name, file format and column types.
 
-    Files are sorted by ``key`` and updates address rows by it; it need not be unique.
+    Updates address rows by ``key``, which need not be unique. If the table ``is_sorted``, so is each file by it.
     A writer may leave out the ``optional`` columns, which then read as null. A large table
     is cut into buckets by its first key column, or by ``bucket_by`` where that has few values.
     """
@@ -23,6 +23,7 @@ class Table:
     optional: Mapping[str, str] = field(default_factory=dict)
     format: str = "parquet"
     bucket_by: str | None = None
+    is_sorted: bool = True
 
     @property
     def bucket_column(self) -> str:
@@ -95,8 +96,9 @@ API_REQUESTS = Table("api_requests", ("request_id",), _REQUEST)
 APP_LOG = Table("app_log", ("seq",), {"seq": "bigint", "line": "string"})
 RATING_PAYLOADS = Table("rating_payloads", ("seq",), {"seq": "bigint", "payload": "string"})
 RATING_EVENTS = Table("rating_events", ("seq",), {"seq": "bigint", **_RATING, "ts": "timestamp"})
+# An event becomes a row per neighbour just before it is written, and sorting all those would spill them.
 ENRICHED_EVENTS = Table(
-    "enriched_events", ("seq",), {"seq": "bigint", **_PAIR, "neighbour_mid": "bigint", "sim": "double"}
+    "enriched_events", ("seq",), {"seq": "bigint", **_PAIR, "neighbour_mid": "bigint", "sim": "double"}, is_sorted=False
 )
 RATING_LOG = Table("rating_log", (), {"line": "string"}, format="text")
 

@@ -265,7 +265,8 @@ class Warehouse:
         name, group = f"v{last:08d}-from{first}-in{n_buckets}-{uuid.uuid4().hex[:8]}", self._group_path(table, last)
         buckets = ["_bucket"] if n_buckets > 1 else []
         if table.key:
-            rows = rows.sortWithinPartitions(*buckets, *table.key)
+            if table.is_sorted:
+                rows = rows.sortWithinPartitions(*buckets, *table.key)
             if first > 0:
                 rows = rows.withColumn("_version", F.lit(last).cast("bigint"))
         if self.label:
