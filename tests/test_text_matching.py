@@ -10,6 +10,7 @@ from reelrank.operators import term_matching
 from reelrank.operators.content import genre_weights
 from reelrank.operators.search import close_terms
 from reelrank.queries import models
+from reelrank.runtime import materialise
 from tests import brute_force
 from tests.support import assert_rows, bytes_shuffled, frame, rows_of
 
@@ -84,7 +85,8 @@ def test_the_best_documents_are_merged_from_many_tiles(spark, monkeypatch):
 
 def one_term_tables(spark, n_queries, weight):
     queries = spark.range(n_queries).selectExpr("id AS query", "'a' AS term", "1 + id / 7 AS boost", "1 AS min_terms")
-    return queries, spark.range(2000).selectExpr("id AS mid", "'a' AS term", "2000 AS df", f"{weight} AS weight")
+    postings = spark.range(2000).selectExpr("id AS mid", "'a' AS term", "2000 AS df", f"{weight} AS weight")
+    return queries, materialise(postings)
 
 
 def test_twenty_shards_do_not_return_twenty_whole_lists(spark, monkeypatch):
