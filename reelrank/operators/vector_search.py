@@ -45,7 +45,7 @@ from reelrank.operators.vector_cells import (
     single_cell,
 )
 from reelrank.operators.vector_shards import HELD_MATCHES, Queries, Shard
-from reelrank.runtime import MAX_TASKS_PER_CORE, core_count, deal, in_waves, materialise, shuffles_released, wave_count
+from reelrank.runtime import MAX_TASKS_PER_CORE, core_count, deal, in_waves, materialise, wave_count
 
 _RECS = "recs array<struct<mid:bigint,score:double>>"
 _QUERY = ["qid", "features", "depth", "floor"]
@@ -269,10 +269,7 @@ def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden:
         # A query's pairs are scattered over the input, so gathering them before the shuffle would only spill.
         pairs = in_tiles(grouped, own_block, own_shard).repartition("tile", "qid")
         lists = pairs.groupBy("tile", "qid").agg(F.collect_set("mid").alias("hidden"))
-        if n_waves > 1:
-            with shuffles_released(lists.sparkSession):
-                lists = materialise(lists)
-        parts.append(lists)
+        parts.append(materialise(lists) if n_waves > 1 else lists)
     n_cells, has_pages = len(cells.sizes), bool(sizes.sum() > search.page_size)
 
     def score(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,10 +110,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a table in the shared checkpoint folder, and read it back.
 
     The result has no lineage and outlives any executor. Being a file, it also has a
-    measured size, so Spark's choice to broadcast it does not rest on a guess.
+    measured size, so Spark's choice to broadcast it does not rest on a guess. Nothing
+    can need the shuffle files behind it again, so they go at once.
     """
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    with shuffles_released(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -134,12 +136,7 @@ def wave_count(shuffled_bytes: int) -> int:
 
 def in_waves(wave: Callable[[int], DataFrame], n_waves: int) -> DataFrame:
     """The rows of all numbered waves. Several are stored one by one, so that only one has shuffle files at a time."""
-
-    def stored(rows: DataFrame) -> DataFrame:
-        with shuffles_released(rows.sparkSession):
-            return materialise(rows)
-
-    return wave(0) if n_waves == 1 else reduce(DataFrame.unionByName, [stored(wave(n)) for n in range(n_waves)])
+    return wave(0) if n_waves == 1 else reduce(DataFrame.unionByName, [materialise(wave(n)) for n in range(n_waves)])
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, suppress
@@ -72,6 +73,17 @@ def shuffle_files(spark: SparkSession) -> dict[Path, int]:
     return sizes
 
 
+@contextmanager
+def leaving_no_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Expect the shuffle files of a block to go with it. Spark removes them in the background."""
+    earlier = shuffle_files(spark).keys()
+    yield
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark).keys() - earlier:
+        assert time.monotonic() < deadline, "Shuffle files were left on disk."
+        time.sleep(0.1)
+
+
 def bytes_shuffled(spark: SparkSession) -> int:
     """How much a local session has written to shuffles so far."""
     context = spark._jsc.sc()

@@ -16,6 +16,7 @@ from reelrank.runtime import (
     tidy_job,
 )
 from reelrank.sources import files
+from tests.support import leaving_no_shuffle_files
 
 
 def session_like(master, folder=None):
@@ -42,6 +43,12 @@ def test_lineage_is_cut(spark, cut):
     assert "Range" not in rows._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_an_intermediate_table_leaves_no_shuffle_files(spark):
+    with leaving_no_shuffle_files(spark):
+        rows = materialise(spark.range(1000).repartition(3))
+    assert rows.count() == 1000
+
+
 def test_a_scratch_folder_goes_with_its_block_and_takes_nothing_else_along(spark):
     other = materialise(spark.range(3))
     with pytest.raises(ZeroDivisionError), scratch_folder(spark, "trial") as folder:
