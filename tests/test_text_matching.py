@@ -100,6 +100,17 @@ def test_twenty_shards_do_not_return_twenty_whole_lists(spark, monkeypatch):
     assert found == expected and by_twenty < 6 * by_one
 
 
+def test_a_posting_takes_few_bytes_in_each_block_that_it_is_copied_to(spark, monkeypatch):
+    n_blocks, n_documents = 16, 20_000
+    monkeypatch.setattr(term_matching, "core_count", lambda rows: n_blocks)
+    queries, _ = one_term_tables(spark, 200, "1D")
+    weight = "ln(2 + pmod(hash(id), 500)) AS weight"
+    postings = materialise(spark.range(n_documents).selectExpr("id AS mid", "'a' AS term", "20000 AS df", weight))
+    before = bytes_shuffled(spark)
+    assert len(rows_of(term_matching.best_documents(queries, postings, 1))) == 200
+    assert bytes_shuffled(spark) - before < 7 * n_blocks * n_documents
+
+
 def test_a_list_is_whole_when_one_shard_holds_all_its_winners(spark, monkeypatch):
     monkeypatch.setattr(term_matching, "SHARD_POSTINGS", 201)
     queries, postings = one_term_tables(spark, 1, "1 + id / 2000 + if(pmod(xxhash64(id), 10) = 3, 5, 0)")
