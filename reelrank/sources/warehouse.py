@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.times import instant
 from reelrank.operators.joins import KeyFilter, bucket_of
-from reelrank.runtime import run_together, scratch_path
+from reelrank.runtime import run_together, scratch_path, shuffles_released
 from reelrank.sources import files
 from reelrank.sources.tables import Table
 
@@ -273,12 +273,13 @@ class Warehouse:
             files.make_folder(self.spark, f"{self.path(table)}/_steps/{self.label}/{name}")
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **_WRITE_OPTIONS.get(table.format, {})}
         writer = rows.write.format(table.format).options(**options).partitionBy(buckets)
-        if table.format == "text":
-            # A stream does not wait for the marker, so the lines stay out of its sight until all are there.
-            writer.save(f"{group}/_{name}")
-            files.rename(self.spark, f"{group}/_{name}", f"{group}/{name}")
-        else:
-            writer.save(f"{group}/{name}")
+        with shuffles_released(rows.sparkSession):
+            if table.format == "text":
+                # A stream does not wait for the marker, so the lines stay out of its sight until all are there.
+                writer.save(f"{group}/_{name}")
+                files.rename(self.spark, f"{group}/_{name}", f"{group}/{name}")
+            else:
+                writer.save(f"{group}/{name}")
         return _Folder(f"{group}/{name}", last, first, n_buckets)
 
     def _net_effect(

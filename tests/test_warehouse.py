@@ -11,7 +11,7 @@ from reelrank.operators.joins import ids_in, keys_in
 from reelrank.sources import files, warehouse
 from reelrank.sources.tables import Table
 from reelrank.sources.warehouse import Warehouse
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, leaving_no_shuffle_files, rows_of
 
 NOTES = Table("notes", ("id",), {"id": "bigint", "text": "string"})
 
@@ -151,3 +151,10 @@ def test_any_sequence_of_changes_reads_back_right_from_few_folders(store, monkey
         assert len(store.live_paths(table)) <= 5
     store.compact(table)
     assert_rows(rows_of(store.spark.read.load(*store.live_paths(table), file_format, table.schema)), expected)
+
+
+@pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.append, Warehouse.upsert])
+def test_a_write_leaves_no_shuffle_files(store, write):
+    with leaving_no_shuffle_files(store.spark):
+        write(store, NOTES, notes(store, (1, "a"), (2, "b")).repartition(3))
+    assert rows_of(store.read(NOTES)) == [(1, "a"), (2, "b")]
