@@ -23,7 +23,8 @@ _CHUNK_VALUES = 2**18
 _DENSE = 8
 # BLAS does a product of up to so many multiplications in place, without first copying both sides.
 _SMALL_PRODUCT = 10**6
-_FEW_ROWS = 16
+# A strip is multiplied in panels of so many movies, each of which stays in the processor's fastest cache.
+_PANEL_MOVIES, _FEW_ROWS = 64, 64
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class Shard:
         self.strips = list(_strips(cells, along, across))
         self.cells = [cells[strip[0]] for strip in self.strips]
         self.extents = [(along[strip].min(), along[strip].max(), across[strip].max()) for strip in self.strips]
-        self.screens = [(vectors[strip] * shrink[strip, None]).T.astype(np.float32, "C") for strip in self.strips]
+        self.screens = [_panels(vectors[strip] * shrink[strip, None]) for strip in self.strips]
         self.best_first = np.argsort([-_ceilings(sample @ self.axis, *extent).mean() for extent in self.extents])
         self.strip_of, self.place_of = np.empty((2, len(vectors)), np.intp)
         for number, strip in enumerate(self.strips):
@@ -86,26 +87,33 @@ class Shard:
         along, left = left @ self.axis, left.astype(np.float32)
         barred_rows, barred_columns = queries.barred
         barred_strips, room = self.strip_of[barred_columns], np.empty(_CHUNK_VALUES, np.float32)
+        most_rows = max(_FEW_ROWS, _SMALL_PRODUCT // (_PANEL_MOVIES * left.shape[1]))
         for number in self.best_first:
-            strip, barred = self.strips[number], np.flatnonzero(barred_strips == number)
+            strip, panels, barred = self.strips[number], self.screens[number], np.flatnonzero(barred_strips == number)
             in_reach = _ceilings(along, *self.extents[number]) >= bars
-            active, step = np.flatnonzero(queries.visits[:, self.cells[number]] & in_reach), _CHUNK_VALUES // len(strip)
+            active = np.flatnonzero(queries.visits[:, self.cells[number]] & in_reach)
+            step = min(most_rows, _CHUNK_VALUES // (len(panels) * _PANEL_MOVIES))
             for start in range(0, len(active), step):
                 rows = active[start : start + step]
-                rough = _product(left[rows], self.screens[number], room)
-                # Most queries have no match in a given strip, which their best score there shows at little cost.
-                if not len(hopeful := np.flatnonzero(_reach(rough.max(axis=1, keepdims=True), bars[rows]))):
-                    continue
-                rows, rough = rows[hopeful], rough[hopeful]
-                at = rows.searchsorted(barred_rows[barred])
-                is_here = rows.take(at, mode="clip") == barred_rows[barred]
-                rough[at[is_here], self.place_of[barred_columns[barred[is_here]]]] = -np.inf
-                reached, depth = _reach(rough, bars[rows]), int(queries.depths[rows].max())
-                if np.count_nonzero(reached) > 2 * depth * len(rows):
-                    bars[rows] = np.maximum(bars[rows], np.partition(rough, -depth, axis=1)[:, -depth] - doubt[rows])
-                    reached = _reach(rough, bars[rows])
-                row, place = np.divmod(np.flatnonzero(reached), len(strip))
-                yield rows[row], strip[place], rough[row, place]
+                rough = room[: len(panels) * len(rows) * _PANEL_MOVIES].reshape(len(panels), len(rows), -1)
+                np.matmul(left[rows], panels, out=rough)
+                rough[-1, :, (len(strip) - 1) % _PANEL_MOVIES + 1 :] = -np.inf
+                if len(barred):
+                    at = rows.searchsorted(barred_rows[barred])
+                    is_here = rows.take(at, mode="clip") == barred_rows[barred]
+                    panel, lane = np.divmod(self.place_of[barred_columns[barred[is_here]]], _PANEL_MOVIES)
+                    rough[panel, at[is_here], lane] = -np.inf
+                # A lane is the same place in every panel. Most hold no match, which their best score shows.
+                best, depth = rough.max(axis=0), int(queries.depths[rows].max())
+                hopeful = np.flatnonzero(_reach(best, bars[rows]))
+                if 2 * depth < len(strip) and len(hopeful) > min(2 * depth, _PANEL_MOVIES - 1) * len(rows):
+                    last = np.partition(np.hstack(rough), -depth, axis=1)[:, -depth]
+                    bars[rows] = np.maximum(bars[rows], last - doubt[rows])
+                    hopeful = np.flatnonzero(_reach(best, bars[rows]))
+                row, lane = np.divmod(hopeful, _PANEL_MOVIES)
+                lanes = rough.reshape(len(panels), -1).take(hopeful, axis=1).T
+                hit, panel = np.nonzero(_reach(lanes, bars[rows[row]]))
+                yield rows[row[hit]], strip[panel * _PANEL_MOVIES + lane[hit]], lanes[hit, panel]
 
     def _ranked(
         self, queries: Queries, rows: np.ndarray, columns: np.ndarray, above: float, decimals: int
@@ -150,14 +158,10 @@ def _ceilings(along: np.ndarray, lowest: float, highest: float, radius: float) -
     return np.maximum(along * lowest, along * highest) + _across(1.0, along) * radius
 
 
-def _product(left: np.ndarray, right: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """A matrix product, written into ``room``. Short vectors go a few rows at a time, which is faster for them."""
-    out = room[: len(left) * right.shape[1]].reshape(len(left), -1)
-    stacked = len(left) - len(left) % _FEW_ROWS if _FEW_ROWS * right.size <= _SMALL_PRODUCT else 0
-    stacks, results = (side[:stacked].reshape(-1, _FEW_ROWS, side.shape[1]) for side in (left, out))
-    np.matmul(stacks, right, out=results)
-    np.matmul(left[stacked:], right, out=out[stacked:])
-    return out
+def _panels(vectors: np.ndarray) -> np.ndarray:
+    """Vectors as the columns of a stack of panels in single precision. The last panel is filled up with zeros."""
+    filled = np.pad(vectors, [(0, -len(vectors) % _PANEL_MOVIES), (0, 0)])
+    return filled.reshape(-1, _PANEL_MOVIES, vectors.shape[1]).transpose(0, 2, 1).astype(np.float32, "C")
 
 
 def _reach(rough: np.ndarray, bars: np.ndarray) -> np.ndarray:
