@@ -140,10 +140,10 @@ def _partial_lists(
     search = replace(search, shard_size=search.shard_size or max(PAGE_SIZE, _TILE_VALUES // (width or 1)))
     if is_symmetric and search.k:
         is_symmetric = n_movies > _MANY_MOVIES and _matching_share(movies, search) * n_movies <= _FEW_MATCHES
+    are_whole = n_movies <= search.shard_size and min(n_movies, longest) <= search.page_size
     if (search.recall is None and n_movies <= _FEW_SHARDS * search.shard_size) or n_movies == 0 or queries.isEmpty():
         if is_symmetric and n_movies > _MANY_MOVIES:
             return _search_later_cells(even_cells(movies, _EVEN_CELLS), search), False
-        are_whole = n_movies <= search.shard_size and min(n_movies, longest) <= search.page_size
         return _search_everywhere(queries, movies, n_movies, search, hidden), are_whole
     samples = (seeded_sample(queries, "qid", size, search.seed + 1).sort_by("qid") for size in SAMPLE_SIZES)
     first = next(samples)
@@ -153,7 +153,7 @@ def _partial_lists(
         return _search_later_cells(cells, search), False
     trials = zip(chain([first], samples), SAMPLE_SIZES) if search.recall else ()
     proven = (_calibrate(sample, len(sample) < size, cells, search) for sample, size in trials)
-    return _search_cells(queries, cells, next(filter(None, proven), None), search, hidden), False
+    return _search_cells(queries, cells, next(filter(None, proven), None), search, hidden), are_whole
 
 
 def _matching_share(movies: DataFrame, search: VectorSearch) -> float:
@@ -230,7 +230,8 @@ def _lower_bound(share: float, matches_per_query: np.ndarray) -> float:
 
 def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden: DataFrame | None) -> DataFrame:
     """One partial list per query and tile in which it has a match."""
-    group_of = _pack(cells.sizes, search.shard_size)
+    demand = _demand(routed, cells) if search.recall and cells.shapes else np.ones_like(cells.sizes)
+    group_of = _pack(cells.sizes, demand, search.shard_size)
     sizes, group = np.bincount(group_of, cells.sizes).astype(np.int64), F.col("group")
     group_of = _as_array(group_of)
     visits = routed.withColumn("group", F.explode(F.array_distinct(F.transform("cells", lambda cell: group_of[cell]))))
@@ -283,15 +284,25 @@ def _score_tiles(routed: DataFrame, cells: Cells, search: VectorSearch, hidden:
     return in_waves(wave, n_waves)
 
 
-def _pack(sizes: np.ndarray, shard_size: int) -> np.ndarray:
-    """The group of each cell. A group is as many consecutive cells as fit one shard, or a single larger one."""
-    groups, group, filled = [], 0, 0
-    for size in sizes:
-        if filled and filled + size > shard_size:
+def _demand(routed: DataFrame, cells: Cells) -> np.ndarray:
+    """How many queries visit each cell."""
+    counts = dict(routed.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(len(cells.sizes))])
+
+
+def _pack(sizes: np.ndarray, demand: np.ndarray, shard_size: int) -> np.ndarray:
+    """The group of each cell. A group is as many cells as fit one shard, or a single larger one.
+
+    Cells are taken in order of ``demand``, so that a query finds the much-visited ones in few groups.
+    Those that nobody visits have groups of their own, which are sent nowhere.
+    """
+    groups, group, filled = np.empty(len(sizes), np.int64), 0, 0
+    for place, cell in enumerate(np.argsort(-demand, kind="stable")):
+        if filled and (filled + sizes[cell] > shard_size or place == np.count_nonzero(demand)):
             group, filled = group + 1, 0
-        groups.append(group)
-        filled += size
-    return np.array(groups)
+        groups[cell] = group
+        filled += sizes[cell]
+    return groups
 
 
 def _as_array(values: np.ndarray) -> Column:
