@@ -38,6 +38,28 @@ def test_a_failed_write_leaves_the_old_table(store):
     assert rows_of(store.read(NOTES)) == [(1, "new")]
 
 
+def test_a_table_in_parts_counts_only_once_all_are_written(store):
+    store.replace(NOTES, notes(store, (1, "old")))
+    folder = Path(store.path(NOTES))
+    n_markers = F.udf(lambda: str(len(list(folder.rglob("_SUCCESS")))))
+    parts = [store.spark.range(number, number + 1).withColumn("text", n_markers()) for number in range(3)]
+    store.replace(NOTES, *parts)
+    assert rows_of(store.read(NOTES)) == [(0, "1"), (1, "1"), (2, "1")]
+    assert store.version(NOTES) == 2
+
+
+def test_a_failed_part_leaves_the_old_table_and_none_of_the_earlier_parts(store):
+    store.replace(NOTES, notes(store, (1, "old")))
+    earlier = set(Path(store.path(NOTES)).rglob("*.parquet"))
+    failing = store.spark.range(1).withColumn("text", F.when(F.col("id") == 0, F.raise_error("stop")).otherwise("x"))
+    with pytest.raises(SparkRuntimeException):
+        store.step("job").replace(NOTES, notes(store, (1, "lost")), failing)
+    assert rows_of(store.read(NOTES)) == [(1, "old")]
+    assert set(Path(store.path(NOTES)).rglob("*.parquet")) == earlier
+    store.step("job").replace(NOTES, notes(store, (1, "a")), notes(store, (2, "b")), notes(store))
+    assert rows_of(store.read(NOTES)) == [(1, "a"), (2, "b")]
+
+
 def test_a_folder_without_its_marker_is_not_part_of_the_table(store):
     store.replace(NOTES, notes(store, (1, "old")))
     store.step("job").upsert(NOTES, notes(store, (1, "half written")))
