@@ -5,12 +5,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from reelrank import runtime
-from reelrank.operators import vector_search
+from reelrank.operators import collaborative, vector_search
 from reelrank.operators.collaborative import similar_movies_in_waves
 from reelrank.operators.ranking import unnest
-from reelrank.plans.models import publish_neighbour_lists
+from reelrank.plans.models import publish_neighbour_lists, read_movie_vectors
+from reelrank.plans.rebuild import full_rebuild
 from reelrank.sources import tables
 from tests import brute_force
 from tests.support import assert_rows, frame, leaving_no_shuffle_files, rows_of
@@ -65,3 +68,29 @@ def test_the_ids_of_a_large_catalogue_take_under_four_bytes_each(store):
     (path,) = stored_files(store)
     assert len(pq.read_table(path)["recs"].combine_chunks().flatten()) == 2_000_000
     assert path.stat().st_size < 4 * 2_000_000
+
+
+def test_a_rebuild_that_fails_in_its_last_wave_frees_the_disk_and_resumes(store, small_waves, tmp_path, monkeypatch):
+    # This delivery is made up for the test.
+    lines = {
+        "movies": [f"{mid}^Movie {mid}^A story^90 minutes^May 1, 1995^1995^English^Drama^A^B" for mid in range(1, 91)],
+        "ratings": [f"{uid},{mid},{3 + (uid + mid) % 3}.0,1000000000" for uid in range(1, 6) for mid in range(1, 91)],
+        "tags": ["1,1,long,1000000000"],
+    }
+    for kind, text in lines.items():
+        (tmp_path / kind).write_text("\n".join(text), encoding="utf-8")
+    paths = {kind: str(tmp_path / kind) for kind in lines}
+
+    def failing_at_the_end(movies, k):
+        *earlier, last = similar_movies_in_waves(movies, k)
+        assert earlier
+        return [*earlier, last.where(F.assert_true(F.col("first_rank") < 1, "planned failure").isNull())]
+
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="planned failure"):
+        patch.setattr(collaborative, "similar_movies_in_waves", failing_at_the_end)
+        full_rebuild(store, paths, "night-1")
+    assert not stored_files(store)
+    full_rebuild(store, paths, "night-1")
+    assert {store.version(table) for table in (tables.RATINGS, tables.MOVIE_FACTORS, tables.NEIGHBOUR_LISTS)} == {1}
+    vectors = brute_force.as_vectors(rows_of(read_movie_vectors(store), "mid", "features"))
+    assert_rows(rows_of(unnest(store.read(tables.NEIGHBOUR_LISTS))), brute_force.neighbours(vectors))
